@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import adlogs as A
 from adtally.operators.urls import url_params
+from adtally.plans import sql_snippets as S
 from adtally.sources import read_table
 
 LOG_TABLES = {
@@ -82,3 +83,93 @@ def hourly_counts(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 
 def hourly_complete_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hourly_event_counts(_log(spark, data_dir, "events"))
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what each report returns.
+
+PARSE_AD_REQUESTS_SQL = f"""WITH {S.REQUESTS_CTE}
+SELECT ts, zoneId, bannerId, intervalStart FROM req"""
+
+
+def _hourly_counts_sql(cte: str, name: str) -> str:
+    return f"""WITH {cte}
+SELECT intervalStart, zoneId, bannerId, COUNT(*) AS count
+FROM {name} GROUP BY 1, 2, 3"""
+
+
+HOURLY_REQUEST_COUNTS_SQL = _hourly_counts_sql(S.REQUESTS_CTE, "req")
+HOURLY_CLICK_COUNTS_SQL = _hourly_counts_sql(S.CLICKS_CTE, "clk")
+HOURLY_IMPRESSION_COUNTS_SQL = _hourly_counts_sql(S.IMPRESSIONS_CTE, "imp")
+HOURLY_EVENT_COUNTS_SQL = _hourly_counts_sql(S.EVENTS_CTE, "evt")
+
+HOURLY_COMPLETE_EVENT_COUNTS_SQL = f"""WITH {S.EVENTS_CTE}
+SELECT intervalStart, zoneId, bannerId, eventType, COUNT(*) AS count
+FROM evt WHERE eventType = 'complete'
+GROUP BY 1, 2, 3, 4"""
+
+HOURLY_CTR_BY_BANNER_SQL = f"""WITH {S.IMPRESSIONS_CTE}, {S.CLICKS_CTE},
+u AS (SELECT 'i' AS log, intervalStart, zoneId, bannerId FROM imp
+      UNION ALL SELECT 'c', intervalStart, zoneId, bannerId FROM clk),
+g AS (SELECT intervalStart, zoneId, bannerId,
+             COUNT(*) FILTER (WHERE log = 'i') AS impressions,
+             COUNT(*) FILTER (WHERE log = 'c') AS clicks
+      FROM u GROUP BY 1, 2, 3)
+SELECT *, {S.ratio('clicks', 'impressions')} AS ctr FROM g"""
+
+DAILY_CTR_BY_ZONE_SQL = f"""WITH {S.IMPRESSIONS_CTE}, {S.CLICKS_CTE},
+u AS (SELECT 'i' AS log, day, zoneId FROM imp
+      UNION ALL SELECT 'c', day, zoneId FROM clk),
+g AS (SELECT day, zoneId,
+             COUNT(*) FILTER (WHERE log = 'i') AS impressions,
+             COUNT(*) FILTER (WHERE log = 'c') AS clicks
+      FROM u GROUP BY 1, 2)
+SELECT *, {S.ratio('clicks', 'impressions')} AS ctr FROM g"""
+
+REQUEST_FILL_RATE_HOURLY_SQL = f"""WITH {S.REQUESTS_CTE}, {S.IMPRESSIONS_CTE},
+u AS (SELECT 'r' AS log, intervalStart, zoneId FROM req
+      UNION ALL SELECT 'i', intervalStart, zoneId FROM imp),
+g AS (SELECT intervalStart, zoneId,
+             COUNT(*) FILTER (WHERE log = 'r') AS requests,
+             COUNT(*) FILTER (WHERE log = 'i') AS impressions
+      FROM u GROUP BY 1, 2)
+SELECT *, {S.ratio('impressions', 'requests')} AS fill_rate FROM g"""
+
+VIDEO_COMPLETION_RATE_DAILY_SQL = f"""WITH {S.EVENTS_CTE},
+g AS (SELECT day, bannerId,
+             COUNT(*) FILTER (WHERE eventType = 'start') AS starts,
+             COUNT(*) FILTER (WHERE eventType = 'complete') AS completes
+      FROM evt WHERE eventType IN ('start', 'complete') GROUP BY 1, 2)
+SELECT *, {S.ratio('completes', 'starts')} AS completion_rate FROM g"""
+
+DAILY_EVENT_COUNTS_SQL = f"""WITH {S.EVENTS_CTE}
+SELECT day, zoneId, bannerId, eventType, COUNT(*) AS count
+FROM evt GROUP BY 1, 2, 3, 4"""
+
+HOURLY_COUNTS_ALL_LOGS_SQL = f"""WITH {S.REQUESTS_CTE}, {S.CLICKS_CTE}, {S.IMPRESSIONS_CTE},
+{S.EVENTS_CTE},
+u AS (SELECT 'requests' AS log, intervalStart, zoneId, bannerId FROM req
+      UNION ALL SELECT 'clicks', intervalStart, zoneId, bannerId FROM clk
+      UNION ALL SELECT 'impressions', intervalStart, zoneId, bannerId FROM imp
+      UNION ALL SELECT 'events', intervalStart, zoneId, bannerId FROM evt)
+SELECT log, intervalStart, zoneId, bannerId, COUNT(*) AS count FROM u GROUP BY 1, 2, 3, 4"""
+
+
+def _quarantine_sql(log: str, table: str, own_id: str, zone: str, banner: str) -> str:
+    zone_ok = f"COALESCE({S.lenient_int(S.trimmed(zone))} > 0, false)"
+    banner_ok = f"COALESCE({S.lenient_int(S.trimmed(banner))} > 0, false)"
+    return f"""SELECT '{log}' AS log, {S.trimmed(own_id)} AS line_id,
+       CASE WHEN NOT {zone_ok} THEN 'bad_zone' ELSE 'bad_banner' END AS reason
+FROM {table} WHERE NOT ({zone_ok} AND {banner_ok})"""
+
+
+AD_LOG_QUARANTINE_SQL = "\nUNION ALL\n".join([
+    _quarantine_sql("requests", "ad_requests", "request_id", "zone_id", "banner_id"),
+    _quarantine_sql("clicks", "ad_clicks", "click_id", "zone_id", "banner_id"),
+    _quarantine_sql("impressions", "ad_impressions", "impression_id", "zone_id", "banner_id"),
+    _quarantine_sql("events", "ad_events", "event_id", "zone_id", "banner_id"),
+])
+
+UNIQUE_USERS_DAILY_REQUESTS_SQL = f"""SELECT {S.compact_day(S.trimmed('ts'))} AS day,
+       COUNT(*) AS requests, COUNT(DISTINCT {S.trimmed('user_id')}) AS users
+FROM ad_requests GROUP BY 1"""

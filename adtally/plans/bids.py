@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import bids as B
+from adtally.plans import sql_snippets as S
 from adtally.sources import read_table
 
 
@@ -99,3 +100,133 @@ def deal_spend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrer_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.referrer_url_params(_bids(spark, data_dir))
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what each report returns; tests compare them with Spark.
+
+_ROLLUP_MEASURES = """SUM(CASE WHEN resp THEN bid ELSE 0.0 END) AS accumulatingPrice,
+       banner AS bannerId,
+       CAST(COUNT(result) AS INTEGER) AS totalRequests,
+       CAST(COUNT(*) FILTER (WHERE resp) AS INTEGER) AS totalResponses"""
+
+DEAL_ROLLUP_SQL = f"""WITH {S.BIDS_CTE}
+SELECT deal AS thirdPartyDealId, {_ROLLUP_MEASURES}
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY deal, banner"""
+
+DEAL_ROLLUP_DAILY_SQL = f"""WITH {S.BIDS_CTE}
+SELECT dt, deal AS thirdPartyDealId, {_ROLLUP_MEASURES}
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY dt, deal, banner"""
+
+DEAL_ROLLUP_BY_FILE_SQL = f"""WITH {S.BIDS_CTE}
+SELECT src_file, deal AS thirdPartyDealId, {_ROLLUP_MEASURES}
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY src_file, deal, banner"""
+
+VALID_DEAL_BIDS_SQL = f"""WITH {S.BIDS_CTE}
+SELECT rawid, deal AS deal_id, banner AS banner_id, bid, result
+FROM b WHERE {S.VALID_DEAL}"""
+
+_TRAFFIC = """COUNT(result) AS requests,
+       COUNT(*) FILTER (WHERE resp) AS responses"""
+_SPEND = "COALESCE(SUM(bid) FILTER (WHERE resp), 0.0) AS spend"
+
+DSP_DAILY_SUMMARY_SQL = f"""WITH {S.BIDS_CTE}
+SELECT dt, dsp, {_TRAFFIC},
+       {S.ratio('COUNT(*) FILTER (WHERE resp)', 'COUNT(result)')} AS response_rate,
+       {_SPEND}
+FROM b GROUP BY dt, dsp"""
+
+PUBLISHER_DAILY_REVENUE_SQL = f"""WITH {S.BIDS_CTE}
+SELECT dt, publisher_id, {_TRAFFIC}, {_SPEND}
+FROM b GROUP BY dt, publisher_id"""
+
+DEAL_SPEND_BY_COUNTRY_SQL = f"""WITH {S.BIDS_CTE}
+SELECT deal AS deal_id, {S.country_bucket('country')} AS country_bucket, {_TRAFFIC}, {_SPEND}
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY 1, 2"""
+
+DEAL_SPEND_HOURLY_SQL = f"""WITH {S.BIDS_CTE}
+SELECT hour_start, deal AS deal_id, {_TRAFFIC}, {_SPEND}
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY 1, 2"""
+
+TOP_DEALS_BY_SPEND_DAILY_SQL = f"""WITH {S.BIDS_CTE},
+s AS (
+  SELECT dt, deal AS deal_id, ROUND(COALESCE(SUM(bid) FILTER (WHERE resp), 0.0), 2) AS spend
+  FROM b WHERE {S.VALID_DEAL} AND dt IS NOT NULL
+  GROUP BY 1, 2),
+r AS (
+  SELECT dt, deal_id, spend,
+         CAST(RANK() OVER (PARTITION BY dt ORDER BY spend DESC) AS INTEGER) AS rank
+  FROM s WHERE spend <> 0)
+SELECT * FROM r WHERE rank <= 10"""
+
+BIDS_BELOW_FLOOR_SQL = f"""WITH {S.BIDS_CTE}
+SELECT deal AS deal_id, COUNT(*) AS responses,
+       COUNT(*) FILTER (WHERE floor_price IS NOT NULL AND bid < floor_price) AS below_floor,
+       COALESCE(SUM(floor_price - bid)
+                FILTER (WHERE floor_price IS NOT NULL AND bid < floor_price), 0.0) AS shortfall
+FROM b WHERE {S.VALID_DEAL} AND resp
+GROUP BY 1"""
+
+DEAL_WIN_RATE_DAILY_SQL = f"""WITH {S.BIDS_CTE}
+SELECT dt, deal AS deal_id,
+       COUNT(*) FILTER (WHERE resp) AS responses,
+       COUNT(*) FILTER (WHERE resp AND auction_win = 1) AS wins,
+       {S.ratio('COUNT(*) FILTER (WHERE resp AND auction_win = 1)',
+                'COUNT(*) FILTER (WHERE resp)')} AS win_rate
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY 1, 2"""
+
+DISTINCT_USERS_PER_DEAL_SQL = f"""WITH {S.BIDS_CTE}
+SELECT deal AS deal_id, COUNT(*) AS lines, COUNT(DISTINCT NULLIF(user_id, '')) AS users
+FROM b WHERE {S.VALID_DEAL}
+GROUP BY 1"""
+
+LATE_BID_ROWS_SQL = f"""WITH {S.BIDS_CTE},
+l AS (
+  SELECT rawid, src_file, dt, {S.path_day('src_file')} AS file_dt FROM b)
+SELECT rawid, src_file, dt, file_dt,
+       CAST(date_diff('day', strptime(dt, '%Y%m%d'), try_strptime(file_dt, '%Y%m%d'))
+            AS INTEGER) AS days_late
+FROM l
+WHERE dt IS NOT NULL
+  AND date_diff('day', strptime(dt, '%Y%m%d'), try_strptime(file_dt, '%Y%m%d')) >= 1"""
+
+_ALL_BID_COLUMNS = ", ".join(
+    ["rawid", "time_stamp", "request_id", "user_id", "publisherid", "domain", "banner_id",
+     "variant_id", "client_ip_address", "country", "user_agent_string", "referrer_url",
+     "width", "height", "score", "deal_id", "dsp", "original_price", "bid", "advertiser",
+     "deal_type", "floor_price", "dsp_user_id", "sever_location", "auction_type",
+     "auction_win", "result", "status", "system", "no_bid_message", "dsp_request_id",
+     "dsp_response_time", "ttd_id", "request_type", "traffic_type", "device_type", "dma",
+     "city", "browser", "open_market_floor_price", "iiq_status_code", "src_file"])
+
+DUPLICATE_BID_LINES_SQL = f"""SELECT rawid, COUNT(*) AS copies
+FROM bid_log
+GROUP BY {_ALL_BID_COLUMNS}
+HAVING COUNT(*) > 1"""
+
+_INT_FIELDS = {"publisherid", "variant_id", "width", "height", "auction_win",
+               "device_type", "dma", "iiq_status_code"}
+_DOUBLE_FIELDS = {"original_price", "bid", "floor_price", "open_market_floor_price"}
+
+
+def _typed(name: str) -> str:
+    if name == "banner_id":
+        return f"{S.digits_int(S.unmark(name))} AS {name}"
+    if name in _INT_FIELDS:
+        return f"{S.lenient_int(S.clean(name))} AS {name}"
+    if name in _DOUBLE_FIELDS:
+        return f"{S.dbl(S.clean(name))} AS {name}"
+    return f"{S.clean(name)} AS {name}"
+
+
+# The typed table without hash_partition (DuckDB has no Murmur3 row hash).
+PARSE_BID_LOG_SQL = "SELECT " + ",\n       ".join(
+    [_typed(n) for n in _ALL_BID_COLUMNS.split(", ") if n != "src_file"]
+    + [f"{S.bid_day(S.clean('time_stamp'))} AS dt"]) + "\nFROM bid_log"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import ledger as L
+from adtally.plans import sql_snippets as S
 from adtally.sources import (
     malformed_notifications as _malformed,
     notifications_to_manifest,
@@ -59,3 +60,54 @@ def duplicate_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollup batches that re-processed files an earlier batch had already marked."""
     return L.duplicate_batches(read_table(spark, data_dir, "file_ledger"),
                                read_table(spark, data_dir, "bid_log"))
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what each report returns.
+
+# Created-object records of each notification (json_extract_string unwraps the
+# Message string; malformed JSON yields NULL through try-style casts).
+_RECORDS_CTE = """m AS (
+  SELECT message_id,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Message') END AS msg
+  FROM storage_notifications),
+r AS (
+  SELECT message_id, unnest(CAST(json_extract(msg, '$.Records') AS JSON[])) AS rec
+  FROM m WHERE json_valid(msg)),
+p AS (
+  SELECT 's3://' || json_extract_string(rec, '$.s3.bucket.name') || '/'
+         || CASE WHEN NOT regexp_matches(json_extract_string(rec, '$.s3.object.key'),
+                                         '%([^0-9A-Fa-f]|.[^0-9A-Fa-f]|.?$)')
+                 THEN url_decode(replace(json_extract_string(rec, '$.s3.object.key'), '+', ' '))
+            END AS path,
+         TRY_CAST(json_extract(rec, '$.s3.object.size') AS BIGINT) AS size
+  FROM r WHERE json_extract_string(rec, '$.eventName') = 'ObjectCreated:Put')"""
+
+NOTIFICATION_FILE_MANIFEST_SQL = f"WITH {_RECORDS_CTE}\nSELECT path, size FROM p WHERE path IS NOT NULL"
+
+NEW_FILES_SQL = f"""WITH {_RECORDS_CTE}
+SELECT path, MAX(size) AS size FROM p
+WHERE path IS NOT NULL
+  AND path NOT IN (SELECT path FROM file_ledger WHERE job = 'deal_rollup')
+GROUP BY path"""
+
+BATCH_STATS_SQL = f"""WITH n AS ({NEW_FILES_SQL}),
+s AS (SELECT COUNT(*) AS file_count, CAST(COALESCE(SUM(size), 0) AS BIGINT) AS total_bytes
+      FROM n)
+SELECT file_count, total_bytes, total_bytes / 1073741824.0 AS gib,
+       CAST(CASE WHEN total_bytes / 1073741824.0 <= {NORMAL_BATCH_GB} THEN 200
+                 ELSE floor(total_bytes / 1073741824.0 / ({NORMAL_BATCH_GB} / 200)) END
+            AS INTEGER) AS buckets
+FROM s"""
+
+FILES_PENDING_BY_DAY_SQL = f"""WITH f AS (SELECT DISTINCT src_file AS path FROM bid_log),
+d AS (SELECT DISTINCT path FROM file_ledger WHERE job = 'deal_rollup')
+SELECT {S.path_day('f.path')} AS file_day, COUNT(*) AS files,
+       COUNT(d.path) AS done, COUNT(*) - COUNT(d.path) AS pending
+FROM f LEFT JOIN d ON f.path = d.path
+GROUP BY 1"""
+
+STALE_LEDGER_ENTRIES_SQL = """SELECT path, job, COUNT(*) AS marks, MAX(version) AS last_version
+FROM file_ledger
+WHERE path NOT IN (SELECT src_file FROM bid_log WHERE src_file IS NOT NULL)
+GROUP BY path, job"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import privacy as P
+from adtally.plans import sql_snippets as S
 from adtally.sources import name_request_cells, read_table
 
 # Request days acted on by the actionable-requests report.
@@ -55,3 +56,50 @@ def privacy_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         "click_lines": (read_table(spark, data_dir, "ad_clicks"), P.ad_user("user_id")),
     }
     return P.user_activity(ids, logs)
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what each report returns.
+
+ACCESS_REQUEST_IDS_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}
+SELECT Id FROM pr WHERE Action = 'access'"""
+
+ACTIONABLE_REQUESTS_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}
+SELECT Id FROM pr
+WHERE Action = 'access' AND Id IS NOT NULL AND Id <> 'N/A'
+  AND {S.iso_day('Date')} IN ({", ".join(f"'{d}'" for d in ACTION_DAYS)})"""
+
+PRIVACY_DEVICE_MATCH_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}
+SELECT device_id FROM devices
+WHERE device_id IN (SELECT Id FROM pr WHERE Action = 'access' AND Id IS NOT NULL)"""
+
+UNMATCHED_ACCESS_REQUESTS_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}, {S.ACCESS_IDS_CTE}
+SELECT id FROM ids WHERE id NOT IN (SELECT device_id FROM devices WHERE device_id IS NOT NULL)"""
+
+PRIVACY_REQUESTS_DAILY_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}
+SELECT {S.iso_day('Date')} AS day, trim(Action) AS action,
+       COUNT(*) AS lines, COUNT(DISTINCT Id) AS ids
+FROM pr GROUP BY 1, 2"""
+
+PRIVACY_USER_BID_ROWS_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}, {S.ACCESS_IDS_CTE}
+SELECT {S.clean('user_id')} AS user_id, rawid, src_file, NULLIF(time_stamp, '') AS time_stamp
+FROM bid_log WHERE {S.clean('user_id')} IN (SELECT id FROM ids)"""
+
+
+def _lines(table: str, user: str, name: str) -> str:
+    return (f"(SELECT u AS id, COUNT(*) AS {name} FROM "
+            f"(SELECT NULLIF({user}, '') AS u FROM {table}) t GROUP BY 1)")
+
+
+PRIVACY_USER_ACTIVITY_SQL = f"""WITH {S.REQUESTS_TABLE_CTE}, {S.ACCESS_IDS_CTE}
+SELECT ids.id,
+       COALESCE(b.bid_lines, 0) AS bid_lines,
+       COALESCE(r.request_lines, 0) AS request_lines,
+       COALESCE(i.impression_lines, 0) AS impression_lines,
+       COALESCE(c.click_lines, 0) AS click_lines
+FROM ids
+LEFT JOIN {_lines('bid_log', S.clean('user_id'), 'bid_lines')} b ON b.id = ids.id
+LEFT JOIN {_lines('ad_requests', S.trimmed('user_id'), 'request_lines')} r ON r.id = ids.id
+LEFT JOIN {_lines('ad_impressions', S.trimmed('user_id'), 'impression_lines')} i
+  ON i.id = ids.id
+LEFT JOIN {_lines('ad_clicks', S.trimmed('user_id'), 'click_lines')} c ON c.id = ids.id"""
