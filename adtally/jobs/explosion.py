@@ -34,10 +34,16 @@ def _sql_type(dtype) -> str:
 
 def ensure_partitioned_table(spark: SparkSession, table: str, schema_df: DataFrame,
                              location: str, partition_col: str = "dt") -> None:
-    """Create an external Parquet table partitioned by ``partition_col`` if it is missing."""
+    """Create an external Parquet table partitioned by ``partition_col`` if it is missing.
+
+    A table created over a folder that already holds partitions registers them.
+    """
+    if spark.catalog.tableExists(table):
+        return
     cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema_df.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
               f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def publish_partitions(spark: SparkSession, table: str, days: Sequence[str],
