@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adtally.jobs.ledgers import DAY_LEDGER_SCHEMA, mark_days, read_ledger
 from adtally.operators.funnel import drop_reason, explode_funnel_deals
 from adtally.operators.ledger import EXPLOSION_JOB, UPSTREAM_JOB, dirty_dates
+from adtally.storage import path_exists
 
 
 @dataclass
@@ -43,7 +44,8 @@ def ensure_partitioned_table(spark: SparkSession, table: str, schema_df: DataFra
     cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema_df.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
               f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def publish_partitions(spark: SparkSession, table: str, days: Sequence[str],

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from adtally.jobs.ledgers import (
     FILE_LEDGER_SCHEMA,
+    MAX_BROADCAST_FILES,
     lines_of_files,
     mark_files,
     read_ledger,
@@ -104,19 +105,35 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
                    run_time: _dt.datetime | None = None, job: str = ROLLUP_JOB) -> BatchResult:
     """Work through the backlog in rounds of at most ``round_size`` files.
 
-    Pending paths are sorted and cut into consecutive rounds (1, 2, ...). Each
-    round's rollup is written to ``output_root/round=N`` and its files are
-    marked done before the next round starts; the run stops when none is left.
+    Pending paths are sorted and cut into consecutive rounds (1, 2, ...). The
+    backlog is read once: its per-file partial rollups (additive, and far
+    smaller than the lines) are staged as a table partitioned by round under
+    ``output_root/_staged``. Each round then sums only its own partition,
+    writes ``output_root/round=N`` and marks its files done before the next
+    round starts; the run stops when no file is left.
     """
     run_time = run_time or _now()
     base = int(run_time.timestamp())
     ledger = read_ledger(spark, ledger_paths, FILE_LEDGER_SCHEMA)
     paths = pending_file_list(bids, ledger, job)
     result = BatchResult(paths, base)
-    for n, start in enumerate(range(0, len(paths), round_size), start=1):
-        chunk = paths[start:start + round_size]
+    if not paths:
+        return result
+    chunks = [paths[i:i + round_size] for i in range(0, len(paths), round_size)]
+    rounds = spark.createDataFrame(
+        [(p, n) for n, chunk in enumerate(chunks, start=1) for p in chunk],
+        "src_file string, round int")
+    staged = f"{output_root.rstrip('/')}/_staged"
+    per_file = deal_rollup(lines_of_files(spark, bids, paths), by=["src_file"])
+    (per_file.join(F.broadcast(rounds) if len(paths) <= MAX_BROADCAST_FILES else rounds,
+                   "src_file")
+     .write.mode("overwrite").partitionBy("round").parquet(staged))
+    staged_schema = T.StructType([T.StructField("src_file", T.StringType()),
+                                  *ROLLUP_SCHEMA.fields, T.StructField("round", T.IntegerType())])
+    for n, chunk in enumerate(chunks, start=1):
         out = f"{output_root.rstrip('/')}/round={n}"
-        deal_rollup(lines_of_files(spark, bids, chunk)).write.mode("overwrite").parquet(out)
+        part = spark.read.schema(staged_schema).parquet(staged).where(F.col("round") == n)
+        sum_rollups(part.drop("src_file", "round")).write.mode("overwrite").parquet(out)
         mark_files(spark, chunk, ledger_out, job, base + n - 1)
         result.outputs.append(out)
     return result
@@ -124,7 +141,10 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
 
 def read_rounds(spark: SparkSession, output_root: str) -> DataFrame:
     """All rounds written by ``rollup_catchup``, with their round number."""
-    return spark.read.schema(ROUND_SCHEMA).parquet(output_root).select(*ROUND_SCHEMA.fieldNames())
+    root = output_root.rstrip("/")
+    return (spark.read.schema(ROUND_SCHEMA).option("basePath", root)
+            .parquet(f"{root}/round=*")
+            .select(*ROUND_SCHEMA.fieldNames()))
 
 
 def current_totals(spark: SparkSession, totals_root: str) -> DataFrame:

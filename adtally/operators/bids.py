@@ -311,13 +311,18 @@ def late_bid_rows(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_bid_lines(raw: DataFrame) -> DataFrame:
-    """Groups of byte-identical lines (all columns, NULL equal to NULL) seen more than once.
+    """Groups of identical lines (all columns, NULL equal to NULL) seen more than once.
 
-    Grouping uses every column, so lines differing only by a space or by case
-    stay apart; partial aggregation collapses copies inside each task first.
+    Lines differing only by a space or by case stay apart. Only lines whose
+    ``rawid`` occurs more than once can have copies, so the full-row grouping
+    runs on those candidates alone: the first shuffle carries just ``rawid``
+    and a count, and whole rows are shuffled only for the few repeated ids.
     """
     cols = list(raw.columns)
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = (raw.groupBy("rawid").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(F.col("rawid").alias("_rawid")))
+    candidates = raw.join(repeated, raw["rawid"].eqNullSafe(repeated["_rawid"]), "left_semi")
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("rawid", "copies"))
 
