@@ -10,6 +10,7 @@ sort-merge join otherwise.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,23 +72,21 @@ def user_bid_rows(bids: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(ids, rows["user_id"] == ids["id"], "left_semi")
 
 
-def log_user_lines(log: DataFrame, user: Column, ids: DataFrame) -> DataFrame:
-    """Lines per requested id in one log (the log is semi-joined before aggregating)."""
-    users = log.select(user.alias("id"))
-    return users.join(ids, "id", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
-
-
 def user_activity(ids: DataFrame, logs: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     """Per requested id, how many lines of each log hold it (0 when none).
 
-    ``logs`` maps an output column name to ``(log, user_id expression)``. Each
-    log is reduced to per-id counts before the (small) joins back to the ids.
+    ``logs`` maps an output column name to ``(log, user_id expression)``. The
+    logs' user ids are unioned with a label, semi-joined to the (small) id set,
+    and counted per id and log in one aggregation, so each log is scanned once
+    for one column and only matching lines reach the shuffle.
     """
-    out = ids
-    for name, (log, user) in logs.items():
-        counts = log_user_lines(log, user, ids).withColumnRenamed("lines", name)
-        out = out.join(counts, "id", "left")
-    return out.select("id", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in logs])
+    parts = [log.select(F.lit(name).alias("_log"), user.alias("id"))
+             for name, (log, user) in logs.items()]
+    lines = reduce(DataFrame.unionByName, parts).join(ids, "id", "left_semi")
+    counts = lines.groupBy("id").agg(
+        *[F.count_if(F.col("_log") == name).alias(name) for name in logs])
+    return (ids.join(counts, "id", "left")
+            .select("id", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in logs]))
 
 
 def bid_user(c: str = "user_id") -> Column:
