@@ -111,3 +111,34 @@ STALE_LEDGER_ENTRIES_SQL = """SELECT path, job, COUNT(*) AS marks, MAX(version)
 FROM file_ledger
 WHERE path NOT IN (SELECT src_file FROM bid_log WHERE src_file IS NOT NULL)
 GROUP BY path, job"""
+
+RECENT_FILE_MANIFEST_SQL = f"""WITH {_RECORDS_CTE}
+SELECT path, MAX(size) AS size FROM p
+WHERE starts_with(path, '{BID_FILE_PREFIX}') AND ends_with(path, '{BID_FILE_SUFFIX}')
+  AND regexp_extract(path, '(^|/)dt=([0-9]{{8}})(/|$)', 2)
+      BETWEEN strftime(strptime('{RECENT_RUN_DATE}', '%Y%m%d')
+                       - INTERVAL {RECENT_HISTORY_DEPTH} DAY, '%Y%m%d')
+          AND '{RECENT_RUN_DATE}'
+GROUP BY path"""
+
+MALFORMED_NOTIFICATIONS_SQL = """WITH m AS (
+  SELECT message_id, body,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Message') END AS msg
+  FROM storage_notifications),
+r AS (
+  SELECT message_id, body, msg,
+         CASE WHEN json_valid(msg) THEN json_extract(msg, '$.Records') END AS recs
+  FROM m)
+SELECT message_id,
+       CASE WHEN NOT json_valid(body) OR msg IS NULL OR NOT json_valid(msg) THEN 'bad_json'
+            WHEN recs IS NULL OR json_type(recs) <> 'ARRAY' OR json_array_length(recs) = 0
+              THEN 'no_records'
+            WHEN NOT list_bool_or(list_transform(CAST(recs AS JSON[]),
+                   lambda x: COALESCE(json_extract_string(x, '$.eventName') = 'ObjectCreated:Put',
+                                      false)))
+              THEN 'no_put' END AS reason
+FROM r
+WHERE NOT json_valid(body) OR msg IS NULL OR NOT json_valid(msg)
+   OR recs IS NULL OR json_type(recs) <> 'ARRAY' OR json_array_length(recs) = 0
+   OR NOT list_bool_or(list_transform(CAST(recs AS JSON[]),
+          lambda x: COALESCE(json_extract_string(x, '$.eventName') = 'ObjectCreated:Put', false)))"""

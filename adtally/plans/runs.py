@@ -26,6 +26,7 @@ from adtally.jobs.quarantine import read_quarantine
 from adtally.operators import adlogs as A
 from adtally.operators.funnel import explode_funnel_deals
 from adtally.plans.adlogs import LOG_TABLES
+from adtally.plans import sql_snippets as SQL
 from adtally.plans.funnel import HISTORY_DEPTH, RUN_DATE
 from adtally.sources import name_request_cells, read_table, table_path
 from adtally.storage import run_dir
@@ -192,3 +193,34 @@ def privacy_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     S.run_until_done(q)
     return S.read_access_ids(spark, f"{run}/ids")
 
+
+
+# --------------------------------------------------------- reference SQL
+# What the rollup jobs return, stated over the raw tables (DuckDB).
+
+_PENDING_CTE = """pending AS (
+  SELECT DISTINCT src_file AS path FROM bid_log
+  WHERE src_file NOT IN (SELECT path FROM file_ledger WHERE job = 'deal_rollup'))"""
+
+PENDING_FILES_ROLLUP_SQL = f"""WITH {_PENDING_CTE}, {SQL.BIDS_CTE}
+SELECT deal AS thirdPartyDealId,
+       SUM(CASE WHEN resp THEN bid ELSE 0.0 END) AS accumulatingPrice,
+       banner AS bannerId,
+       CAST(COUNT(result) AS INTEGER) AS totalRequests,
+       CAST(COUNT(*) FILTER (WHERE resp) AS INTEGER) AS totalResponses
+FROM b WHERE {SQL.VALID_DEAL} AND src_file IN (SELECT path FROM pending)
+GROUP BY deal, banner"""
+
+ROLLUP_CATCHUP_SQL = f"""WITH {_PENDING_CTE},
+rounds AS (
+  SELECT path, CAST((ROW_NUMBER() OVER (ORDER BY path) - 1) // 20 + 1 AS INTEGER) AS round
+  FROM pending),
+{SQL.BIDS_CTE}
+SELECT r.round, deal AS thirdPartyDealId,
+       SUM(CASE WHEN resp THEN bid ELSE 0.0 END) AS accumulatingPrice,
+       banner AS bannerId,
+       CAST(COUNT(result) AS INTEGER) AS totalRequests,
+       CAST(COUNT(*) FILTER (WHERE resp) AS INTEGER) AS totalResponses
+FROM b JOIN rounds r ON b.src_file = r.path
+WHERE {SQL.VALID_DEAL}
+GROUP BY r.round, deal, banner"""

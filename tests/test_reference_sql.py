@@ -81,6 +81,12 @@ PAIRS = {
                                      files.NOTIFICATION_FILE_MANIFEST_SQL),
     "privacy_access_stream": (runs.privacy_access_stream, privacy.ACCESS_REQUEST_IDS_SQL),
     "deal_rollup_stream": (runs.deal_rollup_stream, bids.DEAL_ROLLUP_SQL),
+    "recent_file_manifest": (files.recent_file_manifest, files.RECENT_FILE_MANIFEST_SQL),
+    "malformed_notifications": (files.malformed_notifications,
+                                files.MALFORMED_NOTIFICATIONS_SQL),
+    "deal_rollup_job": (runs.deal_rollup_job, runs.PENDING_FILES_ROLLUP_SQL),
+    "deal_totals_upsert": (runs.deal_totals_upsert, runs.PENDING_FILES_ROLLUP_SQL),
+    "rollup_catchup": (runs.rollup_catchup, runs.ROLLUP_CATCHUP_SQL),
 }
 
 
