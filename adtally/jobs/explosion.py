@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adtally.jobs.ledgers import DAY_LEDGER_SCHEMA, mark_days, read_ledger
 from adtally.operators.funnel import drop_reason, explode_funnel_deals
 from adtally.operators.ledger import EXPLOSION_JOB, UPSTREAM_JOB, dirty_dates
+from adtally.sinks import overwrite_partitions, publish_partitions
 from adtally.storage import path_exists
 
 
@@ -48,15 +49,6 @@ def ensure_partitioned_table(spark: SparkSession, table: str, schema_df: DataFra
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
-def publish_partitions(spark: SparkSession, table: str, days: Sequence[str],
-                       partition_col: str = "dt") -> None:
-    """Make the written day partitions visible in the catalog table."""
-    if days:
-        specs = " ".join(f"PARTITION (`{partition_col}`='{d}')" for d in days)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
-    spark.catalog.refreshTable(table)
-
-
 def clear_partitions(spark: SparkSession, table: str, rows: DataFrame, days: Sequence[str],
                      partition_col: str = "dt") -> None:
     """Replace each listed partition with no rows (a static-partition overwrite)."""
@@ -84,8 +76,7 @@ def daily_deal_explosion_job(spark: SparkSession, funnel: DataFrame,
     ensure_partitioned_table(spark, table, rows, location)
     if not days:
         return RebuildResult([], [], version)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(location))
+    overwrite_partitions(rows, location, "dt")
     # Days with at least one kept row; reads only dt and the deal arrays.
     present = {r["dt"] for r in funnel.where(F.col("dt").isin(days) & drop_reason().isNull())
                .select("dt").distinct().collect()}

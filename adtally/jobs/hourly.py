@@ -18,6 +18,7 @@ from adtally.operators.adlogs import (
     hourly_event_counts,
     parse_ad_log,
 )
+from adtally.sinks import write_json_ranged
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("intervalStart", T.LongType()),
@@ -35,9 +36,7 @@ EVENT_COUNT_SCHEMA = T.StructType([
 def write_hour_ranges(counts: DataFrame, path: str, mode: str = "overwrite",
                       files: int | None = None) -> None:
     """Range-partition on ``intervalStart`` and write gzip JSON lines."""
-    parts = counts.repartitionByRange(files, "intervalStart") if files else \
-        counts.repartitionByRange("intervalStart")
-    parts.write.mode(mode).json(path, compression="gzip")
+    write_json_ranged(counts, path, "intervalStart", mode, files)
 
 
 def hourly_counts_job(raw: DataFrame, layout: LogLayout, path: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.privacy import request_ids
+from adtally.sinks import save_table
 
 
 def privacy_access_job(spark: SparkSession, requests: DataFrame, table: str) -> DataFrame:
@@ -12,5 +13,5 @@ def privacy_access_job(spark: SparkSession, requests: DataFrame, table: str) ->
 
     The save fails rather than overwrite when the table already exists.
     """
-    requests.write.mode("errorifexists").saveAsTable(table)
+    save_table(requests, table)
     return request_ids(spark.table(table))

@@ -32,6 +32,7 @@ from adtally.jobs.ledgers import (
 )
 from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
 from adtally.operators.ledger import ROLLUP_JOB, pending_source_files
+from adtally.sinks import append_json_batch, run_time_path
 from adtally.storage import read_parquet_if_exists
 
 ROLLUP_SCHEMA = T.StructType([
@@ -63,8 +64,7 @@ def _now() -> _dt.datetime:
 
 def batch_output_path(root: str, run_time: _dt.datetime, prefix: str = "deal_rollup") -> str:
     """``root/prefix/yyyy/MM/dd/HH/mm``: zero-padded from the run time (not event time)."""
-    t = run_time.astimezone(_dt.timezone.utc)
-    return f"{root.rstrip('/')}/{prefix}/{t:%Y}/{t:%m}/{t:%d}/{t:%H}/{t:%M}"
+    return run_time_path(root, run_time, prefix)
 
 
 def pending_file_list(bids: DataFrame, ledger: DataFrame, job: str = ROLLUP_JOB) -> list[str]:
@@ -92,10 +92,8 @@ def deal_rollup_job(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence
     paths = pending_file_list(bids, ledger, job)
     if not paths:
         return BatchResult([], version)
-    out = batch_output_path(output_root, run_time)
-    (deal_rollup(lines_of_files(spark, bids, paths))
-     .repartition(1)
-     .write.mode("append").json(out, compression="gzip"))
+    out = append_json_batch(deal_rollup(lines_of_files(spark, bids, paths)), output_root,
+                            "deal_rollup", run_time)
     mark_files(spark, paths, ledger_out, job, version)
     return BatchResult(paths, version, [out])
 

@@ -105,11 +105,17 @@ def hourly_counts(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def filter_event_type(parsed: DataFrame, value: str = COMPLETE_EVENT,
+                      col: str = "eventType") -> DataFrame:
+    """Keeps lines whose trimmed event type equals ``value`` exactly (case-sensitive)."""
+    return parsed.where(F.col(col) == value)
+
+
 def hourly_event_counts(raw: DataFrame, layout: LogLayout = EVENTS,
                         event_type: str = COMPLETE_EVENT) -> DataFrame:
     """Hourly counts of one event type, matched exactly after trimming."""
     parsed = parse_ad_log(raw, layout, {"eventType": layout.event_type})
-    return hourly_counts(parsed.where(F.col("eventType") == event_type), ["eventType"])
+    return hourly_counts(filter_event_type(parsed, event_type), ["eventType"])
 
 
 def with_day(parsed: DataFrame) -> DataFrame:

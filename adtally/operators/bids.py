@@ -82,6 +82,27 @@ def is_valid_deal(banner: Column, deal: Column) -> Column:
     return (banner > 0) & deal.isNotNull() & (deal != "")
 
 
+# ------------------------------------------------------------ row transforms
+
+def blank_null_markers(df: DataFrame) -> DataFrame:
+    """In every string column, a cell equal to ``\\N`` becomes ``''`` (not NULL)."""
+    cols = [F.when(F.col(f.name) == "\\N", F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string" else F.col(f.name)
+            for f in df.schema.fields]
+    return df.select(*cols)
+
+
+def with_day_key(df: DataFrame, col: str = "time_stamp", out: str = "dt") -> DataFrame:
+    """Adds the ``yyyyMMdd`` key of the leading ``M/d/yyyy`` date of ``col``."""
+    return df.withColumn(out, bid_day_key(clean_text(col)))
+
+
+def with_hash_bucket(df: DataFrame, col: str = "request_id", n: int = DEFAULT_BUCKETS,
+                     out: str = "hash_partition") -> DataFrame:
+    """Adds the Murmur3 bucket of the untrimmed ``col`` (after the cell rules)."""
+    return df.withColumn(out, hash_bucket(unmark(col), n))
+
+
 # ------------------------------------------------------------------- typing
 
 def parse_bid_log(raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -8,7 +8,9 @@ deals double count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions import (
@@ -20,6 +22,7 @@ from adtally.functions import (
     utc_date,
     utc_day_start,
 )
+from adtally.sources.tables import scan_dates
 
 # Placeholder token that marks a request without real deals.
 PLACEHOLDER_DEAL = "N/A"
@@ -52,6 +55,11 @@ def drop_reason(deals: Column | str = "request_deals") -> Column:
             .when(F.exists(d, lambda x: x == PLACEHOLDER_DEAL), F.lit("na_deal")))
 
 
+def drop_placeholder_deals(funnel: DataFrame) -> DataFrame:
+    """Drops whole rows whose deal array is NULL or empty, or holds NULL or the placeholder."""
+    return funnel.where(drop_reason().isNull())
+
+
 def resolve_floor(token: Column, request_floor: Column) -> Column:
     """The token's second ``__`` part as a floor; 0 defers to the request's floor.
 
@@ -68,7 +76,7 @@ def explode_funnel_deals(funnel: DataFrame) -> DataFrame:
     deal type becomes a programmatic flag, three ids are renamed and the floor
     is resolved per token.
     """
-    kept = funnel.where(drop_reason().isNull())
+    kept = drop_placeholder_deals(funnel)
     exploded = kept.select("*", F.explode("request_deals").alias("_token"))
     measures = [F.coalesce(F.col(m), F.lit(0)).alias(m) if m == ZERO_FILLED else F.col(m)
                 for m in MEASURES]
@@ -155,3 +163,8 @@ def funnel_late_loads(funnel: DataFrame) -> DataFrame:
 def request_day_key(ts: Column | str) -> Column:
     """UTC ``yyyyMMdd`` of a request timestamp."""
     return date_to_day_key(utc_date(ts))
+
+
+def explode_days(spark: SparkSession, table: str, dates: Sequence[str]) -> DataFrame:
+    """Exploded deals of the listed day partitions of a catalog funnel table."""
+    return explode_funnel_deals(scan_dates(spark, table, dates))

@@ -16,3 +16,8 @@ def url_params(df: DataFrame, id_col: str, url_col: str) -> DataFrame:
     """
     return (df.select(F.col(id_col), F.inline(query_params(F.col(url_col))))
             .select(id_col, "name", "value"))
+
+
+def with_url_params(df: DataFrame, url_col: str, out: str = "params") -> DataFrame:
+    """Adds ``array<struct<name, value>>`` of the URL's decoded parameters."""
+    return df.withColumn(out, query_params(F.col(url_col)))
