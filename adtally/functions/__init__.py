@@ -26,7 +26,7 @@ from adtally.functions.dates import (
 )
 from adtally.functions.hashing import DEFAULT_BUCKETS, hash_bucket
 from adtally.functions.markets import MAJOR_MARKETS, country_bucket, programmatic_flag
-from adtally.functions.urls import query_params, query_text
+from adtally.functions.urls import form_decode, query_params, query_text
 
 __all__ = [
     "NULL_MARKER",
@@ -43,6 +43,7 @@ __all__ = [
     "day_of_hour",
     "empty_cell",
     "first_digits_int",
+    "form_decode",
     "hash_bucket",
     "iso_day_key",
     "lenient_double",

@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 _QUERY = r"^[^?#]*\?([^#]*)"
 
 
+# A '%' that does not start a two-hex-digit escape.
+_BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+
+
+def form_decode(text: Column | str) -> Column:
+    """Form-decode text (``+`` is a space, ``%XX`` a UTF-8 byte); NULL on a bad escape.
+
+    The explicit check rejects escapes such as ``%+0`` that the JVM decoder
+    would read as a signed hex number.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(~text.rlike(_BAD_ESCAPE), F.try_url_decode(text))
+
+
 def query_text(url: Column | str) -> Column:
     """The query part of a URL, NULL when it has no ``?``."""
     url = F.col(url) if isinstance(url, str) else url
@@ -34,10 +48,10 @@ def query_params(url: Column | str) -> Column:
     decoded = F.transform(
         pieces,
         lambda p, i: F.struct(
-            F.try_url_decode(F.substring_index(p, "=", 1)).alias("name"),
+            form_decode(F.substring_index(p, "=", 1)).alias("name"),
             F.when(
                 F.instr(p, "=") > 0,
-                F.try_url_decode(F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1)),
+                form_decode(F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1)),
             ).alias("value"),
             i.alias("pos"),
         ),

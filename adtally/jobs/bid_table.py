@@ -29,13 +29,13 @@ def write_bid_table(raw: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
                     mode: str = "overwrite") -> None:
     """Parse and write Parquet partitioned by ``dt``; ``hash_partition`` stays a data column.
 
-    Rows are shuffled on ``(dt, hash_partition)`` first, so a day holding a large
-    share of the lines is spread over ``buckets`` tasks instead of one, and each
-    task writes few files. Lines without a day go to the null partition.
+    No shuffle: each scan task sorts its rows by day and writes one file per day
+    it holds. Raw files arrive per hour, so a task's split covers one or two
+    days and files stay large; a day holding a large share of the lines is
+    spread over as many tasks as its input splits. Lines without a day go to
+    the null partition.
     """
-    typed = parse_bid_log(raw, buckets)
-    (typed.repartition("dt", "hash_partition")
-     .write.mode(mode).partitionBy("dt").parquet(path))
+    parse_bid_log(raw, buckets).write.mode(mode).partitionBy("dt").parquet(path)
 
 
 def read_bid_table(spark: SparkSession, path: str) -> DataFrame:

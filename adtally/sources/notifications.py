@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtally.functions.urls import form_decode
+
 # The one event that announces a newly created object.
 CREATED_EVENT = "ObjectCreated:Put"
 
@@ -40,7 +42,7 @@ def records(body: Column | str) -> Column:
 
 
 def _record_path(r: Column) -> Column:
-    key = F.try_url_decode(r["s3"]["object"]["key"])
+    key = form_decode(r["s3"]["object"]["key"])
     return F.concat(F.lit("s3://"), r["s3"]["bucket"]["name"], F.lit("/"), key)
 
 

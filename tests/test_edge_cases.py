@@ -251,7 +251,7 @@ def test_privacy_cases(spark):
 
 def test_url_params_example(spark):
     df = _one_col(spark, ["/x?a=1&b=p+q%2Fr&a=2&flag&e=&s=ab==&l=1|2#f", "/x", None,
-                          "/y?%zz=1&v=%zz&;&k=1;k=", "/z#frag?a=1"], "u")
+                          "/y?%zz=1&v=%zz&;&k=1;k=", "/z#frag?a=1", "/s?a=%+0&%-1=2"], "u")
     got = [r[0] for r in df.select(query_params("u")).collect()]
     as_dicts = [None if g is None else [(e["name"], e["value"]) for e in g] for g in got]
     assert sorted(as_dicts[0]) == sorted([("a", "2"), ("b", "p q/r"), ("flag", None), ("e", ""),
@@ -259,6 +259,7 @@ def test_url_params_example(spark):
     assert not as_dicts[1] and not as_dicts[2]
     assert sorted(as_dicts[3]) == [("k", ""), ("v", None)]
     assert not as_dicts[4]
+    assert as_dicts[5] == [("a", None)]
 
 
 def _notifications(spark):
