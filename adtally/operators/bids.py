@@ -374,6 +374,21 @@ def with_bid_problem(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", bid_problem())
 
 
+def bid_file_summary(raw: DataFrame) -> DataFrame:
+    """Per source file: lines, lines arriving after their bid day, lines failing
+    validation, and the first and last bid day, to size batches and spot bad files."""
+    dt = day_col()
+    file_dt = path_day_key("src_file")
+    late = F.coalesce(F.datediff(day_key_to_date(file_dt), day_key_to_date(dt)) >= 1,
+                      F.lit(False))
+    return (raw.select("src_file", file_dt.alias("file_day"), dt.alias("dt"),
+                       late.alias("late"), bid_problem().isNotNull().alias("bad"))
+            .groupBy("src_file", "file_day")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("late").alias("late_lines"),
+                 F.count_if("bad").alias("quarantined_lines"),
+                 F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")))
+
+
 # --------------------------------------------------------------- referrers
 
 def referrer_url_params(raw: DataFrame) -> DataFrame:

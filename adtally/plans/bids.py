@@ -102,6 +102,11 @@ def referrer_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.referrer_url_params(_bids(spark, data_dir))
 
 
+def bid_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: lines, late lines, lines failing validation, span of bid days."""
+    return B.bid_file_summary(_bids(spark, data_dir))
+
+
 # --------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what each report returns; tests compare them with Spark.
@@ -230,3 +235,28 @@ def _typed(name: str) -> str:
 PARSE_BID_LOG_SQL = "SELECT " + ",\n       ".join(
     [_typed(n) for n in _ALL_BID_COLUMNS.split(", ") if n != "src_file"]
     + [f"{S.bid_day(S.clean('time_stamp'))} AS dt"]) + "\nFROM bid_log"
+
+BID_FILE_SUMMARY_SQL = f"""WITH {S.BIDS_CTE},
+q AS (
+  SELECT src_file, {S.path_day('src_file')} AS file_day, dt,
+         COALESCE(date_diff('day', try_strptime(dt, '%Y%m%d'),
+                            try_strptime({S.path_day('src_file')}, '%Y%m%d')) >= 1,
+                  false) AS late,
+         (dt IS NULL OR banner IS NULL OR banner = 0 OR deal IS NULL OR deal = ''
+          OR (bid_text IS NOT NULL AND bid_text <> '' AND bid IS NULL)
+          OR result IS NULL) AS bad
+  FROM b)
+SELECT src_file, file_day, COUNT(*) AS lines, COUNT(*) FILTER (WHERE late) AS late_lines,
+       COUNT(*) FILTER (WHERE bad) AS quarantined_lines, MIN(dt) AS first_dt, MAX(dt) AS last_dt
+FROM q GROUP BY 1, 2"""
+
+BID_LOG_QUARANTINE_SQL = f"""WITH {S.BIDS_CTE},
+q AS (
+  SELECT rawid, src_file,
+         CASE WHEN dt IS NULL THEN 'bad_date'
+              WHEN banner IS NULL OR banner = 0 THEN 'bad_banner'
+              WHEN deal IS NULL OR deal = '' THEN 'no_deal'
+              WHEN bid_text IS NOT NULL AND bid_text <> '' AND bid IS NULL THEN 'bad_bid'
+              WHEN result IS NULL THEN 'no_result' END AS reason
+  FROM b)
+SELECT * FROM q WHERE reason IS NOT NULL"""

@@ -29,7 +29,7 @@ from adtally.plans.adlogs import LOG_TABLES
 from adtally.plans import sql_snippets as SQL
 from adtally.plans.funnel import HISTORY_DEPTH, RUN_DATE
 from adtally.sources import name_request_cells, read_table, table_path
-from adtally.storage import run_dir
+from adtally.storage import run_database, run_dir
 from adtally.streaming import jobs as S
 from adtally.streaming.sources import parquet_stream, table_schema
 
@@ -86,7 +86,7 @@ def daily_deal_explosion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "daily_deal_explosion")
     ledgers, own = _ledger_sources(data_dir, run, "day_ledger")
     funnel = read_table(spark, data_dir, "request_funnel")
-    table = f"deal_explosion_{uuid.uuid4().hex[:12]}"
+    table = f"{run_database(spark)}.deal_explosion_{uuid.uuid4().hex[:12]}"
     result = _explosion_job(spark, funnel, ledgers, own, table, f"{run}/deal_explosion",
                             RUN_DATE, HISTORY_DEPTH)
     columns = explode_funnel_deals(funnel).columns
@@ -153,8 +153,8 @@ def ad_log_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def privacy_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the request file as a new managed table; return the ids asking for access."""
-    table = f"privacy_requests_{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}_" \
-            f"{uuid.uuid4().hex[:8]}"
+    stamp = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
+    table = f"{run_database(spark)}.privacy_requests_{stamp}"
     requests = name_request_cells(read_table(spark, data_dir, "privacy_requests"))
     return _privacy_job(spark, requests, table)
 

@@ -87,6 +87,7 @@ BIDS_CTE = f"""b AS (
          {clean('deal_id')} AS deal,
          {digits_int(unmark('banner_id'))} AS banner,
          {dbl(clean('bid'))} AS bid,
+         {clean('bid')} AS bid_text,
          {clean('result')} AS result,
          {bid_day(clean('time_stamp'))} AS dt,
          {clean('dsp')} AS dsp,

@@ -49,3 +49,12 @@ def read_parquet_if_exists(spark: SparkSession, path: str,
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+RUN_DATABASE = "adtally_runs"
+
+
+def run_database(spark: SparkSession, name: str = RUN_DATABASE) -> str:
+    """A catalog database stored under the shared folder, for tables that runs create."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{shared_dir(spark)}/{name}.db'")
+    return name

@@ -87,6 +87,8 @@ PAIRS = {
     "deal_rollup_job": (runs.deal_rollup_job, runs.PENDING_FILES_ROLLUP_SQL),
     "deal_totals_upsert": (runs.deal_totals_upsert, runs.PENDING_FILES_ROLLUP_SQL),
     "rollup_catchup": (runs.rollup_catchup, runs.ROLLUP_CATCHUP_SQL),
+    "bid_file_summary": (bids.bid_file_summary, bids.BID_FILE_SUMMARY_SQL),
+    "bid_log_quarantine": (runs.bid_log_quarantine, bids.BID_LOG_QUARANTINE_SQL),
 }
 
 
