@@ -7,6 +7,8 @@ JSON record by the writer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,6 +21,7 @@ from adtally.operators.adlogs import (
     parse_ad_log,
 )
 from adtally.sinks import write_json_ranged
+from adtally.sources.tsv import read_tsv
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("intervalStart", T.LongType()),
@@ -52,6 +55,29 @@ def hourly_event_counts_job(raw: DataFrame, path: str, layout: LogLayout = EVENT
     write_hour_ranges(hourly_event_counts(raw, layout, event_type), path, mode, files)
 
 
+def layout_width(layout: LogLayout) -> int:
+    """The number of leading fields a job must read to reach every position it uses."""
+    positions = [layout.time, layout.zone, layout.banner, layout.own_id]
+    positions += [p for p in (layout.event_type, layout.user) if p is not None]
+    return max(positions) + 1
+
+
+def hourly_counts_from_files(spark: SparkSession, paths: str | Sequence[str],
+                             layout: LogLayout, out: str, mode: str = "overwrite",
+                             event_type: str | None = None) -> None:
+    """Read headerless log files by position, count per hour, zone and banner, write.
+
+    Only the leading fields the layout uses are declared; trailing fields of
+    wider lines are not read. With ``event_type`` only lines of that exact
+    (trimmed) type are counted and the type is a fourth key.
+    """
+    raw = read_tsv(spark, paths, layout_width(layout))
+    if event_type is None:
+        hourly_counts_job(raw, layout, out, mode)
+    else:
+        hourly_event_counts_job(raw, out, layout, event_type, mode)
+
+
 def read_counts(spark: SparkSession, path: str, with_event_type: bool = False) -> DataFrame:
     """Read written counts back with their declared schema."""
     return spark.read.schema(EVENT_COUNT_SCHEMA if with_event_type else COUNT_SCHEMA).json(path)

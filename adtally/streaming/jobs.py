@@ -24,6 +24,7 @@ from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
 from adtally.operators.privacy import request_ids
 from adtally.sources.notifications import notifications_to_manifest
 from adtally.sources.privacy import REQUEST_COLUMNS, name_request_cells
+from adtally.streaming.sources import bid_tsv_stream
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -51,6 +52,20 @@ def deal_rollup_stream(lines: DataFrame, out_root: str, checkpoint: str):
             .trigger(availableNow=True).start())
 
 
+def incremental_deal_rollup(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
+                            file_glob: str | None = "*.tsv*",
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Roll up the bid files that landed since the last run, then stop.
+
+    Reads new TSV files under ``landing`` (gzip included), writes one rollup
+    per micro-batch under its batch id and returns all batches summed per deal
+    and banner.
+    """
+    lines = bid_tsv_stream(spark, landing, file_glob, max_files_per_trigger)
+    run_until_done(deal_rollup_stream(lines, out_root, checkpoint))
+    return read_stream_rollup(spark, out_root)
+
+
 def read_stream_rollup(spark: SparkSession, out_root: str) -> DataFrame:
     """The batch outputs summed per deal and banner."""
     schema = T.StructType([*ROLLUP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])

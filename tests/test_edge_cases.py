@@ -263,6 +263,7 @@ def test_url_params_example(spark):
 
 
 def _notifications(spark):
+    # Made-up queue messages; m4 and m6 are deliberately malformed JSON.
     def body(msg):
         import json
         return json.dumps({"Type": "Notification", "Message": json.dumps(msg)})

@@ -190,3 +190,18 @@ def test_bid_tsv_reader(spark, tmp_path):
     assert {r["src_file"].rsplit("/", 1)[-1] for r in raw.collect()} == {"f1.tsv"}
     got = _rows(deal_rollup(raw))
     assert got == rows_of([("D1", 1.5, 5, 2, 1)])
+
+
+def test_hourly_counts_from_positional_files(spark, tmp_path):
+    # Made-up impression lines: 20 tab-separated fields, zone at 15 and banner at 16.
+    def line(ts, zone, banner):
+        cells = ["x"] * 20
+        cells[0], cells[15], cells[16] = ts, zone, banner
+        return "\t".join(cells)
+    (tmp_path / "imp.tsv").write_text("\n".join([
+        line("20240102101500", "12", "7"), line("20240102105959", " 12 ", "7"),
+        line("20240102110000", "z12", "7"), line("junk", "12", "7")]) + "\n")
+    out = str(tmp_path / "counts")
+    H.hourly_counts_from_files(spark, str(tmp_path / "imp.tsv"), A.IMPRESSIONS, out)
+    assert _rows(H.read_counts(spark, out)) == rows_of(
+        [(1704189600000, 12, 7, 2), (None, 12, 7, 1)])

@@ -118,3 +118,16 @@ def test_privacy_stream_restart(spark, sf_small, tmp_path):
     want = request_ids(name_request_cells(raw))
     assert _rows(S.read_access_ids(spark, ids)) == _rows(want)
 
+
+
+def test_incremental_deal_rollup_over_gzip_landing(spark, tmp_path):
+    import gzip as _gzip
+    landing = tmp_path / "landing" / "dt=20240302"
+    _write_bid_file(landing, "a.tsv", FILE_ROWS[0])
+    with open(landing / "a.tsv", "rb") as src, _gzip.open(landing / "b.tsv.gz", "wb") as dst:
+        dst.write(src.read().replace(b"a.tsv-", b"b.tsv-"))
+    got = S.incremental_deal_rollup(spark, str(tmp_path / "landing"), str(tmp_path / "out"),
+                                    str(tmp_path / "cp"))
+    whole = deal_rollup(read_bid_tsv(spark, str(tmp_path / "landing")))
+    assert _rows(got) == _rows(whole)
+    assert read_bid_tsv(spark, str(tmp_path / "landing")).count() == 2 * len(FILE_ROWS[0])
