@@ -83,6 +83,7 @@ def day_key_to_date(key: Column | str) -> Column:
 
 
 def date_to_day_key(d: Column | str) -> Column:
+    """A date as ``yyyyMMdd`` text."""
     return F.date_format(_col(d), "yyyyMMdd")
 
 

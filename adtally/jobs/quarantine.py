@@ -34,4 +34,5 @@ def ad_log_quarantine_job(logs: Mapping[str, DataFrame], quarantine_path: str,
 
 
 def read_quarantine(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a quarantine table back with the given columns."""
     return spark.read.parquet(path).select(*columns)

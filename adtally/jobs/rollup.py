@@ -74,6 +74,7 @@ def pending_file_list(bids: DataFrame, ledger: DataFrame, job: str = ROLLUP_JOB)
 
 
 def read_rollup_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read rollup JSON lines back with the rollup schema."""
     return spark.read.schema(ROLLUP_SCHEMA).json(path)
 
 

@@ -64,10 +64,12 @@ def _field(raw: DataFrame, pos: int) -> Column:
 
 
 def zone_ok(raw: DataFrame, layout: LogLayout) -> Column:
+    """True when the zone field reads as an integer above 0."""
     return F.coalesce(lenient_int(_field(raw, layout.zone)) > 0, F.lit(False))
 
 
 def banner_ok(raw: DataFrame, layout: LogLayout) -> Column:
+    """True when the banner field reads as an integer above 0."""
     return F.coalesce(lenient_int(_field(raw, layout.banner)) > 0, F.lit(False))
 
 

@@ -53,22 +53,27 @@ ROLLUP_COLUMNS = ("thirdPartyDealId", "accumulatingPrice", "bannerId",
 # ---------------------------------------------------------------- expressions
 
 def deal_col() -> Column:
+    """The cleaned deal id."""
     return clean_text("deal_id")
 
 
 def banner_col() -> Column:
+    """The banner id: first run of digits of the cell."""
     return first_digits_int(unmark("banner_id"))
 
 
 def bid_col() -> Column:
+    """The cleaned bid as a double, NULL when not numeric."""
     return lenient_double(clean_text("bid"))
 
 
 def result_col() -> Column:
+    """The cleaned result text."""
     return clean_text("result")
 
 
 def day_col() -> Column:
+    """The bid day ``yyyyMMdd`` of the time stamp."""
     return bid_day_key(clean_text("time_stamp"))
 
 
@@ -371,6 +376,7 @@ def bid_problem() -> Column:
 
 
 def with_bid_problem(raw: DataFrame) -> DataFrame:
+    """Adds ``reason``, the first failing validation check (NULL when clean)."""
     return raw.withColumn("reason", bid_problem())
 
 

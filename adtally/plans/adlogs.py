@@ -32,29 +32,35 @@ def parse_ad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_ctr_by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks and click-through rate per hour, zone and banner."""
     return A.hourly_ctr_by_banner(_log(spark, data_dir, "impressions"),
                                   _log(spark, data_dir, "clicks"))
 
 
 def daily_ctr_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks and click-through rate per UTC day and zone."""
     return A.daily_ctr_by_zone(_log(spark, data_dir, "impressions"),
                                _log(spark, data_dir, "clicks"))
 
 
 def request_fill_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, impressions and fill rate per hour and zone."""
     return A.request_fill_rate_hourly(_log(spark, data_dir, "requests"),
                                       _log(spark, data_dir, "impressions"))
 
 
 def video_completion_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video starts, completions and completion rate per UTC day and banner."""
     return A.video_completion_rate_daily(_log(spark, data_dir, "events"))
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player events of every type per UTC day, zone, banner and event type."""
     return A.daily_event_counts(_log(spark, data_dir, "events"))
 
 
 def hourly_counts_all_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly line counts per zone and banner for all four ad logs, labelled by log."""
     return A.hourly_counts_all_logs(_all_logs(spark, data_dir))
 
 
@@ -64,10 +70,12 @@ def ad_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_users_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request lines and exact distinct users per request day."""
     return A.unique_users_daily(_log(spark, data_dir, "requests"))
 
 
 def approx_unique_users_per_zone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per UTC day and zone, from impressions."""
     return A.approx_unique_users_per_zone_daily(_log(spark, data_dir, "impressions"))
 
 
@@ -82,6 +90,7 @@ def hourly_counts(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 
 
 def hourly_complete_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed-view events per hour, zone and banner."""
     return A.hourly_event_counts(_log(spark, data_dir, "events"))
 
 

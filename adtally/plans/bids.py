@@ -43,62 +43,77 @@ def deal_rollup_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dsp_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, responses, response rate and spend per day and buyer platform."""
     return B.dsp_daily_summary(_bids(spark, data_dir))
 
 
 def top_deals_by_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten deals with the highest spend, ties kept."""
     return B.top_deals_by_spend_daily(_bids(spark, data_dir), k=10)
 
 
 def deal_spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, requests and responses per deal and country bucket."""
     return B.deal_spend_by_country(_bids(spark, data_dir))
 
 
 def bids_below_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deal, responses that bid under the floor price and the total shortfall."""
     return B.bids_below_floor(_bids(spark, data_dir))
 
 
 def publisher_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, responses and spend per day and publisher."""
     return B.publisher_daily_revenue(_bids(spark, data_dir))
 
 
 def late_bid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose bid day is before the day their file arrived, with days late."""
     return B.late_bid_rows(_bids(spark, data_dir))
 
 
 def duplicate_bid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines delivered more than once, with the number of copies."""
     return B.duplicate_bid_lines(_bids(spark, data_dir))
 
 
 def bid_hash_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts per day and hash bucket, to size and balance partitions."""
     return B.bid_hash_bucket_counts(_bids(spark, data_dir))
 
 
 def distinct_users_per_deal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users and line count per deal."""
     return B.distinct_users_per_deal(_bids(spark, data_dir))
 
 
 def approx_distinct_users_per_deal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per deal (HyperLogLog++)."""
     return B.approx_distinct_users_per_deal(_bids(spark, data_dir))
 
 
 def bid_price_quantiles_by_dsp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of response bids per buyer platform."""
     return B.bid_price_quantiles_by_dsp(_bids(spark, data_dir))
 
 
 def dsp_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of response time per buyer platform and day."""
     return B.dsp_response_time_quantiles(_bids(spark, data_dir))
 
 
 def deal_win_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, auctions won and win rate per day and deal."""
     return B.deal_win_rate_daily(_bids(spark, data_dir))
 
 
 def deal_spend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, requests and responses per UTC hour and deal."""
     return B.deal_spend_hourly(_bids(spark, data_dir))
 
 
 def referrer_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded referrer-URL query parameters, one row per line and parameter."""
     return B.referrer_url_params(_bids(spark, data_dir))
 
 

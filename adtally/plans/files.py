@@ -34,25 +34,30 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_stats(spark: SparkSession, data_dir: str, normal_gb: float = NORMAL_BATCH_GB) -> DataFrame:
+    """Size of the next batch of new files and the hash-bucket count it calls for."""
     return L.batch_stats(new_files(spark, data_dir), normal_gb)
 
 
 def recent_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced bid-log files of recent day partitions, by prefix and suffix."""
     return recent_files(notification_file_manifest(spark, data_dir), RECENT_RUN_DATE,
                         RECENT_HISTORY_DEPTH, BID_FILE_PREFIX, BID_FILE_SUFFIX)
 
 
 def files_pending_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file day: files in the log, files the rollup has done, files pending."""
     return L.files_pending_by_day(read_table(spark, data_dir, "bid_log"),
                                   read_table(spark, data_dir, "file_ledger"))
 
 
 def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger entries for files that no longer appear in the bid log."""
     return L.stale_ledger_entries(read_table(spark, data_dir, "file_ledger"),
                                   read_table(spark, data_dir, "bid_log"))
 
 
 def malformed_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications that announce no created file, with the reason."""
     return _malformed(read_table(spark, data_dir, "storage_notifications"))
 
 

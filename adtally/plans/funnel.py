@@ -30,26 +30,32 @@ def dirty_dates(spark: SparkSession, data_dir: str,
 
 
 def deal_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers, impressions, clicks and cost per day and deal."""
     return Fn.deal_daily_delivery(Fn.explode_funnel_deals(_funnel(spark, data_dir)))
 
 
 def deal_floor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deal: offers, unresolved floors and the range of resolved floors."""
     return Fn.deal_floor_summary(Fn.explode_funnel_deals(_funnel(spark, data_dir)))
 
 
 def viewability_by_deal_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-view and measured impressions and viewable rate per day and deal."""
     return Fn.viewability_by_deal_daily(Fn.explode_funnel_deals(_funnel(spark, data_dir)))
 
 
 def programmatic_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and impressions per day, country bucket and programmatic flag."""
     return Fn.programmatic_share_daily(_funnel(spark, data_dir))
 
 
 def funnel_late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: rows, rows of earlier request days and the largest delay."""
     return Fn.funnel_late_loads(_funnel(spark, data_dir))
 
 
 def dropped_funnel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel rows the explosion drops, per load day and reason."""
     return Fn.dropped_funnel_requests(_funnel(spark, data_dir))
 
 

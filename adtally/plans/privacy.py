@@ -24,6 +24,7 @@ def access_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actionable_requests(spark: SparkSession, data_dir: str,
                         days: tuple[str, ...] = ACTION_DAYS) -> DataFrame:
+    """Access requests of the given days with a real id."""
     return P.actionable_requests(requests(spark, data_dir), days)
 
 
@@ -33,10 +34,12 @@ def privacy_device_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested ids that match no known device."""
     return P.unmatched_requests(read_table(spark, data_dir, "devices"), requests(spark, data_dir))
 
 
 def privacy_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request lines and distinct ids per request day and action."""
     return P.privacy_requests_daily(requests(spark, data_dir))
 
 

@@ -103,22 +103,27 @@ def _hourly(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 
 
 def hourly_request_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hourly request counts as range-split gzip JSON; return them read back."""
     return _hourly(spark, data_dir, "requests")
 
 
 def hourly_click_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hourly click counts as range-split gzip JSON; return them read back."""
     return _hourly(spark, data_dir, "clicks")
 
 
 def hourly_impression_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hourly impression counts as range-split gzip JSON; return them read back."""
     return _hourly(spark, data_dir, "impressions")
 
 
 def hourly_event_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hourly event counts (all types) as range-split gzip JSON; return them."""
     return _hourly(spark, data_dir, "events")
 
 
 def hourly_complete_event_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hourly completed-view counts as range-split gzip JSON; return them."""
     run = run_dir(spark, "hourly_complete_event_counts")
     H.hourly_event_counts_job(read_table(spark, data_dir, "ad_events"), f"{run}/counts")
     return H.read_counts(spark, f"{run}/counts", with_event_type=True)
@@ -171,6 +176,7 @@ def deal_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream request lines into hourly counts kept current; return the counts."""
     run = run_dir(spark, "hourly_request_counts_stream")
     q = S.hourly_counts_stream(_stream_of(spark, data_dir, "ad_requests", 1), f"{run}/out",
                                f"{run}/checkpoint")
@@ -179,6 +185,7 @@ def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def notification_manifest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream notifications into manifest rows; return the rows written."""
     run = run_dir(spark, "notification_manifest_stream")
     q = S.notification_manifest_stream(_stream_of(spark, data_dir, "storage_notifications", 1),
                                        f"{run}/out", f"{run}/checkpoint")
@@ -187,6 +194,7 @@ def notification_manifest_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def privacy_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream request lines into the request table; return the access ids emitted."""
     run = run_dir(spark, "privacy_access_stream")
     q = S.privacy_access_stream(_stream_of(spark, data_dir, "privacy_requests", 1),
                                 f"{run}/requests", f"{run}/ids", f"{run}/checkpoint")

@@ -24,60 +24,72 @@ def trimmed(c: str) -> str:
 
 
 def lenient_int(x: str) -> str:
+    """Integer from a sign, digits and a dropped fraction; else NULL."""
     return (f"TRY_CAST(NULLIF(regexp_extract(trim({x}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '')"
             f" AS INTEGER)")
 
 
 def digits_int(x: str) -> str:
+    """The first run of digits as an integer."""
     return f"TRY_CAST(NULLIF(regexp_extract({x}, '([0-9]+)', 1), '') AS INTEGER)"
 
 
 def dbl(x: str) -> str:
+    """A double, NULL when not numeric."""
     return f"TRY_CAST({x} AS DOUBLE)"
 
 
 def bid_day(ts: str) -> str:
+    """``yyyyMMdd`` of a leading ``M/d/yyyy`` date."""
     prefix = f"NULLIF(regexp_extract({ts}, '^([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})', 1), '')"
     return f"strftime(try_strptime({prefix}, '%m/%d/%Y'), '%Y%m%d')"
 
 
 def bid_hour(ts: str) -> str:
+    """Epoch ms of the hour of a leading ``M/d/yyyy H:mm:ss``."""
     prefix = (f"NULLIF(regexp_extract({ts}, "
               f"'^([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}})', 1), '')")
     return f"epoch_ms(date_trunc('hour', try_strptime({prefix}, '%m/%d/%Y %H:%M:%S')))"
 
 
 def compact_hour(ts: str) -> str:
+    """Epoch ms of the first 10 characters read as ``yyyyMMddHH``."""
     head = f"substr({ts}, 1, 10)"
     return (f"(CASE WHEN regexp_full_match({head}, '[0-9]{{10}}') "
             f"THEN epoch_ms(try_strptime({head}, '%Y%m%d%H')) END)")
 
 
 def compact_day(ts: str) -> str:
+    """The first 8 characters when they form a real ``yyyyMMdd`` date."""
     head = f"substr({ts}, 1, 8)"
     return (f"(CASE WHEN regexp_full_match({head}, '[0-9]{{8}}') "
             f"AND try_strptime({head}, '%Y%m%d') IS NOT NULL THEN {head} END)")
 
 
 def iso_day(ts: str) -> str:
+    """First 10 characters read as ``yyyy-MM-dd``, written ``yyyyMMdd``."""
     head = f"substr({ts}, 1, 10)"
     return (f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN strftime(try_strptime({head}, '%Y-%m-%d'), '%Y%m%d') END)")
 
 
 def path_day(path: str) -> str:
+    """The eight digits after ``dt=`` in a path."""
     return f"NULLIF(regexp_extract({path}, 'dt=([0-9]{{8}})', 1), '')"
 
 
 def country_bucket(c: str) -> str:
+    """The country when it is a major market, else 'N/A'."""
     return f"(CASE WHEN {c} IN ('uk', 'us', 'mx', 'ca') THEN {c} ELSE 'N/A' END)"
 
 
 def programmatic(c: str) -> str:
+    """0 for deal type 'Direct', else 1."""
     return f"(CASE WHEN {c} = 'Direct' THEN 0 ELSE 1 END)"
 
 
 def ratio(num: str, den: str) -> str:
+    """A division that is NULL when the denominator is 0."""
     return f"(CASE WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / {den} END)"
 
 

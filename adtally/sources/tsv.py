@@ -26,6 +26,7 @@ BID_LOG_COLUMNS = (
 
 
 def string_schema(names: Sequence[str]) -> T.StructType:
+    """An all-string schema with the given column names."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 

@@ -117,6 +117,7 @@ def notification_manifest_stream(notifications: DataFrame, out_path: str, checkp
 
 
 def read_manifest(spark: SparkSession, out_path: str) -> DataFrame:
+    """Read the streamed manifest back."""
     return spark.read.schema("path string, size bigint").parquet(out_path)
 
 
@@ -138,9 +139,11 @@ def privacy_access_stream(raw_requests: DataFrame, table_root: str, ids_root: st
 
 
 def read_request_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """Read the streamed request table back."""
     schema = ", ".join(f"{c} string" for c in REQUEST_COLUMNS)
     return spark.read.schema(schema).parquet(table_root).select(*REQUEST_COLUMNS)
 
 
 def read_access_ids(spark: SparkSession, ids_root: str) -> DataFrame:
+    """Read the streamed access ids back."""
     return spark.read.schema("Id string").parquet(ids_root).select("Id")
