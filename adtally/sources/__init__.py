@@ -1,6 +1,6 @@
 """Readers for raw logs, request files, notifications and file listings."""
 
-from adtally.sources.files import day_window, list_files, recent_files
+from adtally.sources.files import day_window, list_files, list_recent_files, recent_files
 from adtally.sources.notifications import (
     malformed_notifications,
     notification_problem,
@@ -14,6 +14,7 @@ __all__ = [
     "BID_LOG_COLUMNS",
     "day_window",
     "list_files",
+    "list_recent_files",
     "malformed_notifications",
     "name_request_cells",
     "notification_problem",

@@ -27,6 +27,35 @@ def day_window(run_date: str, history_depth: int) -> list[str]:
             for d in range(history_depth, -1, -1)]
 
 
+def list_recent_files(spark: SparkSession, root: str, run_date: str, history_depth: int,
+                      partition_prefix: str = "dt=", suffix: str = "",
+                      partitioned: bool = True) -> DataFrame:
+    """A ``(path, size)`` manifest of files in the day folders of the history window.
+
+    With ``partitioned`` only the folders ``root/<prefix><yyyyMMdd>`` of the
+    window are listed (one glob, so older partitions are never touched);
+    otherwise the whole of ``root`` is listed. ``suffix`` filters file names.
+    An empty window gives an empty manifest.
+    """
+    glob = f"*{suffix}" if suffix else None
+    if not partitioned:
+        return list_files(spark, root, glob)
+    days = ",".join(day_window(run_date, history_depth))
+    pattern = f"{root.rstrip('/')}/{partition_prefix}{{{days}}}"
+    if not path_exists_glob(spark, pattern):
+        return spark.createDataFrame([], "path string, size bigint")
+    return list_files(spark, pattern, glob)
+
+
+def path_exists_glob(spark: SparkSession, pattern: str) -> bool:
+    """Whether a Hadoop glob pattern matches at least one path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def recent_files(manifest: DataFrame, run_date: str, history_depth: int,
                  prefix: str = "", suffix: str = "") -> DataFrame:
     """Distinct candidate files of recent day partitions, with their largest size.

@@ -99,3 +99,17 @@ def test_with_url_params_column(spark):
     df = spark.createDataFrame([("/x?a=1&a=2",)], "u string")
     row = with_url_params(df, "u").first()
     assert [(e["name"], e["value"]) for e in row["params"]] == [("a", "2")]
+
+
+def test_list_recent_files_lists_only_the_window(spark, tmp_path):
+    from adtally.sources import list_recent_files
+    for day, name in [("20240312", "a.tsv.gz"), ("20240314", "b.tsv.gz"), ("20240301", "c.tsv.gz"),
+                      ("20240313", "d.txt")]:
+        folder = tmp_path / "ssp" / f"dt={day}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(b"12345")
+    got = list_recent_files(spark, str(tmp_path / "ssp"), "20240314", 3, suffix=".tsv.gz")
+    assert sorted(os.path.basename(r["path"]) for r in got.collect()) == ["a.tsv.gz", "b.tsv.gz"]
+    assert list_recent_files(spark, str(tmp_path / "ssp"), "20230101", 1).count() == 0
+    everything = list_recent_files(spark, str(tmp_path / "ssp"), "20240314", 3, partitioned=False)
+    assert everything.count() == 4
