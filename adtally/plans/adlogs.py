@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import adlogs as A
 from adtally.operators.urls import url_params
 from adtally.plans import sql_snippets as S
-from adtally.sources import read_table
+from adtally.sources import read_table, spread_small_scan
 
 LOG_TABLES = {
     "requests": "ad_requests",
@@ -81,7 +81,7 @@ def approx_unique_users_per_zone_daily(spark: SparkSession, data_dir: str) -> Da
 
 def tracking_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded query parameters of every click tracking URL."""
-    return url_params(_log(spark, data_dir, "clicks"), "click_id", "click_url")
+    return url_params(spread_small_scan(_log(spark, data_dir, "clicks")), "click_id", "click_url")
 
 
 def hourly_counts(spark: SparkSession, data_dir: str, log: str) -> DataFrame:

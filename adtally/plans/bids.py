@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import bids as B
 from adtally.plans import sql_snippets as S
-from adtally.sources import read_table
+from adtally.sources import read_table, spread_small_scan
 
 
 def _bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def _bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_bid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed 43-column bid table, one row per raw line."""
-    return B.parse_bid_log(_bids(spark, data_dir))
+    return B.parse_bid_log(spread_small_scan(_bids(spark, data_dir)))
 
 
 def deal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def deal_spend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrer_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded referrer-URL query parameters, one row per line and parameter."""
-    return B.referrer_url_params(_bids(spark, data_dir))
+    return B.referrer_url_params(spread_small_scan(_bids(spark, data_dir)))
 
 
 def bid_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

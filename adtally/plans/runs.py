@@ -28,7 +28,7 @@ from adtally.operators.funnel import explode_funnel_deals
 from adtally.plans.adlogs import LOG_TABLES
 from adtally.plans import sql_snippets as SQL
 from adtally.plans.funnel import HISTORY_DEPTH, RUN_DATE
-from adtally.sources import name_request_cells, read_table, table_path
+from adtally.sources import name_request_cells, read_table, spread_small_scan, table_path
 from adtally.storage import run_database, run_dir
 from adtally.streaming import jobs as S
 from adtally.streaming.sources import parquet_stream, table_schema
@@ -134,14 +134,15 @@ def hourly_complete_event_counts_job(spark: SparkSession, data_dir: str) -> Data
 def bid_log_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed bid table as Parquet by day; return it read back."""
     run = run_dir(spark, "bid_log_to_parquet")
-    write_bid_table(read_table(spark, data_dir, "bid_log"), f"{run}/bid_table")
+    write_bid_table(spread_small_scan(read_table(spark, data_dir, "bid_log")), f"{run}/bid_table")
     return read_bid_table(spark, f"{run}/bid_table")
 
 
 def bid_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing bid lines and store clean ones typed; return the quarantine."""
     run = run_dir(spark, "bid_log_quarantine")
-    _bid_quarantine_job(read_table(spark, data_dir, "bid_log"), f"{run}/quarantine",
+    _bid_quarantine_job(spread_small_scan(read_table(spark, data_dir, "bid_log")),
+                        f"{run}/quarantine",
                         f"{run}/bid_table")
     return read_quarantine(spark, f"{run}/quarantine", ["rawid", "src_file", "reason"])
 

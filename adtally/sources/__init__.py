@@ -7,7 +7,7 @@ from adtally.sources.notifications import (
     notifications_to_manifest,
 )
 from adtally.sources.privacy import name_request_cells, read_privacy_requests
-from adtally.sources.tables import read_table, scan_dates, table_path
+from adtally.sources.tables import read_table, scan_dates, spread_small_scan, table_path
 from adtally.sources.tsv import BID_LOG_COLUMNS, read_bid_tsv, read_tsv
 
 __all__ = [
@@ -25,5 +25,6 @@ __all__ = [
     "read_tsv",
     "recent_files",
     "scan_dates",
+    "spread_small_scan",
     "table_path",
 ]
