@@ -131,3 +131,20 @@ def test_incremental_deal_rollup_over_gzip_landing(spark, tmp_path):
     whole = deal_rollup(read_bid_tsv(spark, str(tmp_path / "landing")))
     assert _rows(got) == _rows(whole)
     assert read_bid_tsv(spark, str(tmp_path / "landing")).count() == 2 * len(FILE_ROWS[0])
+
+
+def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
+    landing = tmp_path / "landing" / "dt=20240302"
+    for i in range(3):
+        _write_bid_file(landing, f"f{i}.tsv", FILE_ROWS[i])
+    out, cp = str(tmp_path / "out"), tmp_path / "cp"
+    S.run_until_done(S.deal_rollup_stream(
+        bid_tsv_stream(spark, str(tmp_path / "landing"), "*.tsv", 1), out, str(cp)))
+    before = _rows(S.read_stream_rollup(spark, out))
+    # Forget that the last batch finished, as after a crash between its write and its commit.
+    (cp / "commits" / "2").unlink()
+    (cp / "commits" / ".2.crc").unlink(missing_ok=True)
+    S.run_until_done(S.deal_rollup_stream(
+        bid_tsv_stream(spark, str(tmp_path / "landing"), "*.tsv", 1), out, str(cp)))
+    assert (cp / "commits" / "2").exists()
+    assert _rows(S.read_stream_rollup(spark, out)) == before
