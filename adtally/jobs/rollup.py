@@ -174,8 +174,11 @@ def deal_totals_upsert(spark: SparkSession, bids: DataFrame, ledger_paths: Seque
         return BatchResult([], version)
     applied_path = f"{totals_root}/_applied"
     applied = read_parquet_if_exists(spark, applied_path, APPLIED_SCHEMA)
+    pending_df = spark.createDataFrame([(p,) for p in pending], "path string")
+    if len(pending) <= MAX_BROADCAST_FILES:
+        pending_df = F.broadcast(pending_df)
     applied_pending = {r["path"] for r in
-                       applied.where(F.col("path").isin(pending)).select("path").collect()}
+                       applied.join(pending_df, "path", "left_semi").select("path").collect()}
     to_apply = [p for p in pending if p not in applied_pending]
     result = BatchResult(pending, version)
     if to_apply:
