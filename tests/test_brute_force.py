@@ -168,3 +168,20 @@ def test_duplicate_batches_against_python(spark, sf_small):
                           r["lines_counted_twice"])
            for r in duplicate_batches(ledger, bids_df).collect()}
     assert got == want == {20: (5, 2, 10, lines[files[2]] + lines[files[3]])}
+
+
+def test_rollup_laws(spark, sf_small, odd_dir):
+    from adtally.operators.bids import banner_col, deal_col, is_valid_deal, result_col
+    from adtally.operators.bids import deal_rollup, sum_rollups
+    for d in (sf_small, odd_dir):
+        raw = read_table(spark, d, "bid_log")
+        rollup = deal_rollup(raw)
+        totals = rollup.agg(F.sum("totalRequests"), F.sum("totalResponses")).first()
+        with_result = raw.where(is_valid_deal(banner_col(), deal_col())
+                                & result_col().isNotNull()).count()
+        assert totals[0] == with_result
+        assert rollup.where(F.col("totalResponses") > F.col("totalRequests")).count() == 0
+        by_file = deal_rollup(raw, by=["src_file"]).drop("src_file")
+        a = sorted((r[0], r[2], round(r[1], 6), r[3], r[4]) for r in sum_rollups(by_file).collect())
+        b = sorted((r[0], r[2], round(r[1], 6), r[3], r[4]) for r in rollup.collect())
+        assert a == b
