@@ -42,23 +42,30 @@ def query_params(url: Column | str) -> Column:
     at its first ``=``; without one the value is NULL. Names and values are
     form-decoded (``+`` is a space). A value with a bad escape is NULL, a piece
     whose name has a bad escape is dropped, and a repeated name keeps its last
-    occurrence, in the order the names last appear.
+    occurrence. Entries come out ordered by name.
+
+    The last occurrence is found by sorting the entries on (name, position) and
+    keeping the final entry of each run of equal names: O(k log k) in the number
+    of parameters, so very long URLs stay cheap.
     """
     pieces = F.filter(F.split(query_text(url), "[&;]"), lambda p: p != "")
     decoded = F.transform(
         pieces,
         lambda p, i: F.struct(
             form_decode(F.substring_index(p, "=", 1)).alias("name"),
+            i.alias("pos"),
             F.when(
                 F.instr(p, "=") > 0,
                 form_decode(F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1)),
             ).alias("value"),
-            i.alias("pos"),
         ),
     )
-    named = F.filter(decoded, lambda e: e["name"].isNotNull())
-    last = F.filter(
-        named,
-        lambda e: ~F.exists(named, lambda o: (o["name"] == e["name"]) & (o["pos"] > e["pos"])),
-    )
-    return F.transform(last, lambda e: F.struct(e["name"].alias("name"), e["value"].alias("value")))
+    ordered = F.array_sort(F.filter(decoded, lambda e: e["name"].isNotNull()))
+    # Pair each entry with the next entry's name; lambdas below refer only to
+    # their own element, so no array is rebuilt per element.
+    following = F.slice(F.transform(ordered, lambda e: e["name"]), 2, F.size(ordered))
+    pairs = F.arrays_zip(ordered.alias("entry"), following.alias("next_name"))
+    last = F.filter(pairs, lambda z: z["next_name"].isNull()
+                    | (z["next_name"] != z["entry"]["name"]))
+    return F.transform(last, lambda z: F.struct(z["entry"]["name"].alias("name"),
+                                                z["entry"]["value"].alias("value")))
