@@ -185,3 +185,13 @@ def test_rollup_laws(spark, sf_small, odd_dir):
         a = sorted((r[0], r[2], round(r[1], 6), r[3], r[4]) for r in sum_rollups(by_file).collect())
         b = sorted((r[0], r[2], round(r[1], 6), r[3], r[4]) for r in rollup.collect())
         assert a == b
+
+
+def test_long_urls_with_many_repeated_names(spark):
+    from adtally.operators.urls import url_params
+    # Made-up tracking URLs with thousands of parameters and repeated names.
+    urls = [(str(i), "/t?" + "&".join(f"k{j % (300 + i)}=v{j}" for j in range(3000)))
+            for i in range(8)]
+    df = spark.createDataFrame(urls, "id string, u string")
+    got = Counter(tuple(r) for r in url_params(df, "id", "u").collect())
+    assert got == Counter((i, n, v) for i, u in urls for n, v in python_params(u))
