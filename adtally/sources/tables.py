@@ -41,7 +41,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     shuffle is added at scale. Aggregations do not need this: they combine
     rows inside each scan task before their shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (remote clients) keep the scan as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
