@@ -226,19 +226,34 @@ def deal_spend_hourly(raw: DataFrame) -> DataFrame:
     return t.select("hour_start", "deal_id", "requests", "responses", "spend")
 
 
-def top_deals_by_spend_daily(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Per day, the ``k`` deals with the highest spend (rounded to cents); ties kept.
-
-    The ranking window runs over one row per (day, deal) after aggregation, so
-    its partitions hold deals, not lines.
+def top_k_per_group(df: DataFrame, group: str, item: str, score: str, k: int,
+                    fanout: int = 64) -> DataFrame:
+    """Rows whose ``rank`` (1 + rows of the group with a strictly higher score) is <= k.
+
+    Exact, in two levels, so no task sorts a whole large group: first rank
+    inside (group, hash bucket of ``item``) and keep each bucket's top ``k`` with
+    ties, then rank those few survivors per group. A row in a group's top ``k``
+    has fewer than ``k`` higher rows in the whole group, so also in its bucket.
     """
+    bucket = F.pmod(F.xxhash64(item), F.lit(fanout))
+    local = Window.partitionBy(group, "_bucket").orderBy(F.col(score).desc())
+    overall = Window.partitionBy(group).orderBy(F.col(score).desc())
+    return (df.withColumn("_bucket", bucket)
+            .withColumn("_local", F.rank().over(local))
+            .where(F.col("_local") <= k)
+            .withColumn("rank", F.rank().over(overall).cast("int"))
+            .where(F.col("rank") <= k)
+            .drop("_bucket", "_local"))
+
+
+def top_deals_by_spend_daily(raw: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` deals with the highest spend (rounded to cents); ties kept."""
     t = _valid_traffic(raw, {"dt": day_col(), "deal_id": deal_col()})
     spend = (t.where(F.col("dt").isNotNull())
              .select("dt", "deal_id", F.round("spend", 2).alias("spend"))
              .where(F.col("spend") != 0))
-    w = Window.partitionBy("dt").orderBy(F.col("spend").desc())
-    return (spend.withColumn("rank", F.rank().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    return top_k_per_group(spend, "dt", "deal_id", "spend", k).select(
+        "dt", "deal_id", "spend", "rank")
 
 
 def bids_below_floor(raw: DataFrame) -> DataFrame:

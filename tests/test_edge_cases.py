@@ -326,3 +326,14 @@ def test_new_files_and_pending(spark):
                                    "path string, job string, version bigint")
     got = rows_of([tuple(r) for r in L.new_files(manifest, ledger).collect()])
     assert got == rows_of([("b", 2), ("c", 1)])
+
+
+def test_top_k_per_group_matches_a_single_ranking(spark):
+    from pyspark.sql import Window
+    rows = [("d1", f"x{i}", float(i % 7)) for i in range(200)] + \
+        [("d2", f"y{i}", 5.0) for i in range(30)] + [("d3", "z", 1.0)]
+    df = spark.createDataFrame(rows, "g string, item string, s double")
+    got = B.top_k_per_group(df, "g", "item", "s", 10, fanout=8)
+    w = Window.partitionBy("g").orderBy(F.col("s").desc())
+    want = df.withColumn("rank", F.rank().over(w).cast("int")).where("rank <= 10")
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in want.collect()])
