@@ -13,7 +13,7 @@ output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,8 +97,8 @@ def read_current_counts(spark: SparkSession, out_root: str) -> DataFrame:
     schema = T.StructType([*COUNT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     updates = spark.read.schema(schema).parquet(out_root)
     keys = ["intervalStart", "zoneId", "bannerId"]
-    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
-    return (updates.withColumn("_n", latest).where(F.col("_n") == 1)
+    return (updates.groupBy(*keys)
+            .agg(F.max_by("count", "batch_id").alias("count"))
             .select(*COUNT_SCHEMA.fieldNames()))
 
 
