@@ -114,3 +114,62 @@ def test_query_params_property(spark, values):
     got = [sorted((e["name"], e["value"]) for e in g) if g else [] for g in got]
     want = [sorted(python_params(v)) for v in values]
     assert got == want
+
+
+def py_bid_hour(s):
+    m = re.match(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})", s) \
+        if s is not None else None
+    if not m:
+        return None
+    mo, d, y, h, mi, se = (int(g) for g in m.groups())
+    try:
+        t = dt.datetime(y, mo, d, h, mi, se, tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    return int(t.replace(minute=0, second=0).timestamp() * 1000)
+
+
+def py_iso_day(s):
+    head = s[:10] if s is not None else None
+    if head is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", head):
+        return None
+    try:
+        return dt.date(int(head[:4]), int(head[5:7]), int(head[8:10])).strftime("%Y%m%d")
+    except ValueError:
+        return None
+
+
+def py_compact_day(s):
+    head = s[:8] if s is not None else None
+    if head is None or not re.fullmatch(r"[0-9]{8}", head):
+        return None
+    try:
+        dt.date(int(head[:4]), int(head[4:6]), int(head[6:8]))
+    except ValueError:
+        return None
+    return head
+
+
+bid_times = st.builds(lambda m, d, h, mi, se, tail: f"{m}/{d}/2024 {h}:{mi}:{se}{tail}",
+                      st.integers(0, 13).map(str), st.integers(0, 32).map(str),
+                      st.integers(0, 25).map(str), st.sampled_from(["00", "59", "60", "5"]),
+                      st.sampled_from(["00", "59", "61"]), st.sampled_from(["", " x"]))
+iso = st.builds(lambda y, mo, d, tail: f"{y}-{mo:02d}-{d:02d}{tail}",
+                st.sampled_from(["2024", "2023"]), st.integers(0, 13), st.integers(0, 32),
+                st.sampled_from(["", " 10:00:00.000", "T1"]))
+
+
+@SETTINGS
+@given(st.lists(st.one_of(bid_times, st.none()), min_size=1, max_size=60))
+def test_bid_hour_property(spark, values):
+    from adtally.functions import bid_hour_millis
+    assert _spark_values(spark, values, bid_hour_millis("s")) == [py_bid_hour(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(iso, hours, st.none()), min_size=1, max_size=60))
+def test_iso_and_compact_day_property(spark, values):
+    from adtally.functions import compact_day_key, iso_day_key
+    assert _spark_values(spark, values, iso_day_key("s")) == [py_iso_day(v) for v in values]
+    assert _spark_values(spark, values, compact_day_key("s")) == \
+        [py_compact_day(v) for v in values]
