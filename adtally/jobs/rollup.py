@@ -32,7 +32,7 @@ from adtally.jobs.ledgers import (
 )
 from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
 from adtally.operators.ledger import ROLLUP_JOB, pending_source_files
-from adtally.sinks import append_json_batch, run_time_path
+from adtally.sinks import append_json_batch
 from adtally.storage import read_parquet_if_exists
 
 ROLLUP_SCHEMA = T.StructType([
@@ -62,11 +62,6 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def batch_output_path(root: str, run_time: _dt.datetime, prefix: str = "deal_rollup") -> str:
-    """``root/prefix/yyyy/MM/dd/HH/mm``: zero-padded from the run time (not event time)."""
-    return run_time_path(root, run_time, prefix)
-
-
 def pending_file_list(bids: DataFrame, ledger: DataFrame, job: str = ROLLUP_JOB) -> list[str]:
     """Sorted (byte order) ``src_file`` paths the job has not marked done."""
     rows = pending_source_files(bids, ledger, job).collect()

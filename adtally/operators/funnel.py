@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from adtally.functions import (
     country_bucket,
-    date_to_day_key,
     day_key_to_date,
     programmatic_flag,
     ratio,
@@ -160,11 +159,6 @@ def funnel_late_loads(funnel: DataFrame) -> DataFrame:
                  .cast("int").alias("max_lag_days")))
 
 
-def request_day_key(ts: Column | str) -> Column:
-    """UTC ``yyyyMMdd`` of a request timestamp."""
-    return date_to_day_key(utc_date(ts))
-
-
 def explode_days(spark: SparkSession, table: str, dates: Sequence[str]) -> DataFrame:
     """Exploded deals of the listed day partitions of a catalog funnel table."""
     return explode_funnel_deals(scan_dates(spark, table, dates))
