@@ -33,7 +33,8 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
                        read_table(spark, data_dir, "file_ledger"))
 
 
-def batch_stats(spark: SparkSession, data_dir: str, normal_gb: float = NORMAL_BATCH_GB) -> DataFrame:
+def batch_stats(spark: SparkSession, data_dir: str,
+                normal_gb: float = NORMAL_BATCH_GB) -> DataFrame:
     """Size of the next batch of new files and the hash-bucket count it calls for."""
     return L.batch_stats(new_files(spark, data_dir), normal_gb)
 
@@ -88,7 +89,8 @@ p AS (
          TRY_CAST(json_extract(rec, '$.s3.object.size') AS BIGINT) AS size
   FROM r WHERE json_extract_string(rec, '$.eventName') = 'ObjectCreated:Put')"""
 
-NOTIFICATION_FILE_MANIFEST_SQL = f"WITH {_RECORDS_CTE}\nSELECT path, size FROM p WHERE path IS NOT NULL"
+NOTIFICATION_FILE_MANIFEST_SQL = (f"WITH {_RECORDS_CTE}\n"
+                                  "SELECT path, size FROM p WHERE path IS NOT NULL")
 
 NEW_FILES_SQL = f"""WITH {_RECORDS_CTE}
 SELECT path, MAX(size) AS size FROM p
@@ -146,4 +148,5 @@ FROM r
 WHERE NOT json_valid(body) OR msg IS NULL OR NOT json_valid(msg)
    OR recs IS NULL OR json_type(recs) <> 'ARRAY' OR json_array_length(recs) = 0
    OR NOT list_bool_or(list_transform(CAST(recs AS JSON[]),
-          lambda x: COALESCE(json_extract_string(x, '$.eventName') = 'ObjectCreated:Put', false)))"""
+          lambda x: COALESCE(json_extract_string(x, '$.eventName') = 'ObjectCreated:Put',
+                             false)))"""

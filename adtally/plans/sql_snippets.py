@@ -47,8 +47,8 @@ def bid_day(ts: str) -> str:
 
 def bid_hour(ts: str) -> str:
     """Epoch ms of the hour of a leading ``M/d/yyyy H:mm:ss``."""
-    prefix = (f"NULLIF(regexp_extract({ts}, "
-              f"'^([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}})', 1), '')")
+    pattern = "^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2})"
+    prefix = f"NULLIF(regexp_extract({ts}, '{pattern}', 1), '')"
     return f"epoch_ms(date_trunc('hour', try_strptime({prefix}, '%m/%d/%Y %H:%M:%S')))"
 
 
