@@ -54,12 +54,13 @@ def deal_rollup_stream(lines: DataFrame, out_root: str, checkpoint: str):
 
 def incremental_deal_rollup(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                             file_glob: str | None = "*.tsv*",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Roll up the bid files that landed since the last run, then stop.
 
-    Reads new TSV files under ``landing`` (gzip included), writes one rollup
-    per micro-batch under its batch id and returns all batches summed per deal
-    and banner.
+    Reads new TSV files under ``landing`` (gzip included) in micro-batches of at
+    most ``max_files_per_trigger`` files, so a large backlog is worked off in
+    bounded batches; writes one rollup per batch under its batch id and returns
+    all batches summed per deal and banner.
     """
     lines = bid_tsv_stream(spark, landing, file_glob, max_files_per_trigger)
     run_until_done(deal_rollup_stream(lines, out_root, checkpoint))
