@@ -410,6 +410,25 @@ def bid_file_summary(raw: DataFrame) -> DataFrame:
                  F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")))
 
 
+def bid_request_fanout_daily(raw: DataFrame) -> DataFrame:
+    """Per bid day: requests, their buyer lines and how widely requests fan out.
+
+    A request is a cleaned, non-empty ``request_id``; its buyer lines are counted
+    by distinct ``rawid`` so redelivered copies count once. ``max_buyers`` is the
+    largest fan-out of a request that day and ``multi_buyer_requests`` the
+    requests sent to more than one buyer. Lines without a request id are left out.
+    """
+    req = clean_text("request_id")
+    per_request = (raw.where(req.isNotNull() & (req != ""))
+                   .select(day_col().alias("dt"), req.alias("request_id"), "rawid")
+                   .groupBy("dt", "request_id")
+                   .agg(F.count_distinct("rawid").alias("buyers")))
+    return (per_request.groupBy("dt")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("buyers").alias("buyer_lines"),
+                 F.max("buyers").alias("max_buyers"),
+                 F.count_if(F.col("buyers") > 1).alias("multi_buyer_requests")))
+
+
 # --------------------------------------------------------------- referrers
 
 def referrer_url_params(raw: DataFrame) -> DataFrame:

@@ -129,6 +129,14 @@ def deal_floor_summary(exploded: DataFrame) -> DataFrame:
                  F.max(resolved).alias("max_floor")))
 
 
+def deal_selection_rate_daily(exploded: DataFrame) -> DataFrame:
+    """Per day and deal: offers, offers where the deal was the selected one, and the rate."""
+    chosen = F.coalesce(F.col("selected_deal") == F.col("deal_id"), F.lit(False))
+    return (exploded.groupBy("dt", "deal_id")
+            .agg(F.count(F.lit(1)).alias("offers"), F.count_if(chosen).alias("selected"))
+            .withColumn("selection_rate", ratio("selected", "offers")))
+
+
 def viewability_by_deal_daily(exploded: DataFrame) -> DataFrame:
     """In-view and measured impressions and the viewable rate per day and deal."""
     return (exploded.groupBy("dt", "deal_id")

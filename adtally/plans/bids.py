@@ -117,6 +117,11 @@ def referrer_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.referrer_url_params(spread_small_scan(_bids(spark, data_dir)))
 
 
+def bid_request_fanout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bid day: requests, buyer lines, largest fan-out and multi-buyer requests."""
+    return B.bid_request_fanout_daily(_bids(spark, data_dir))
+
+
 def bid_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: lines, late lines, lines failing validation, span of bid days."""
     return B.bid_file_summary(_bids(spark, data_dir))
@@ -275,3 +280,13 @@ q AS (
               WHEN result IS NULL THEN 'no_result' END AS reason
   FROM b)
 SELECT * FROM q WHERE reason IS NOT NULL"""
+
+BID_REQUEST_FANOUT_DAILY_SQL = f"""WITH r AS (
+  SELECT {S.bid_day(S.clean('time_stamp'))} AS dt, {S.clean('request_id')} AS request_id,
+         COUNT(DISTINCT rawid) AS buyers
+  FROM bid_log
+  WHERE {S.clean('request_id')} IS NOT NULL AND {S.clean('request_id')} <> ''
+  GROUP BY 1, 2)
+SELECT dt, COUNT(*) AS requests, CAST(SUM(buyers) AS BIGINT) AS buyer_lines,
+       MAX(buyers) AS max_buyers, COUNT(*) FILTER (WHERE buyers > 1) AS multi_buyer_requests
+FROM r GROUP BY 1"""

@@ -44,6 +44,11 @@ def viewability_by_deal_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fn.viewability_by_deal_daily(Fn.explode_funnel_deals(_funnel(spark, data_dir)))
 
 
+def deal_selection_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and deal: offers, how often the deal was selected, and the rate."""
+    return Fn.deal_selection_rate_daily(Fn.explode_funnel_deals(_funnel(spark, data_dir)))
+
+
 def programmatic_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and impressions per day, country bucket and programmatic flag."""
     return Fn.programmatic_share_daily(_funnel(spark, data_dir))
@@ -154,3 +159,9 @@ HAVING MAX(version) FILTER (WHERE job = 'request_funnel') IS NOT NULL
 DAILY_DEAL_EXPLOSION_SQL = f"""WITH d AS ({DIRTY_DATES_SQL}),
 {_EXPLODED_CTE}
 SELECT * FROM x WHERE dt IN (SELECT dt FROM d)"""
+
+DEAL_SELECTION_RATE_DAILY_SQL = f"""WITH {_EXPLODED_CTE},
+g AS (SELECT dt, deal_id, COUNT(*) AS offers,
+             COUNT(*) FILTER (WHERE selected_deal = deal_id) AS selected
+      FROM x GROUP BY 1, 2)
+SELECT *, {S.ratio('selected', 'offers')} AS selection_rate FROM g"""

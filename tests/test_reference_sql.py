@@ -89,6 +89,10 @@ PAIRS = {
     "rollup_catchup": (runs.rollup_catchup, runs.ROLLUP_CATCHUP_SQL),
     "bid_file_summary": (bids.bid_file_summary, bids.BID_FILE_SUMMARY_SQL),
     "bid_log_quarantine": (runs.bid_log_quarantine, bids.BID_LOG_QUARANTINE_SQL),
+    "bid_request_fanout_daily": (bids.bid_request_fanout_daily,
+                                 bids.BID_REQUEST_FANOUT_DAILY_SQL),
+    "deal_selection_rate_daily": (funnel.deal_selection_rate_daily,
+                                  funnel.DEAL_SELECTION_RATE_DAILY_SQL),
 }
 
 
