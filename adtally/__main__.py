@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.functions import DEFAULT_BUCKETS
 from adtally.jobs import hourly as H
 from adtally.jobs import rollup as R
 from adtally.jobs.bid_table import write_bid_table
@@ -59,10 +60,13 @@ def _parser() -> argparse.ArgumentParser:
 
     s = bid_job("bid-table", "store the typed bid table as Parquet partitioned by day")
     s.add_argument("--out", required=True)
+    s.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS,
+                   help="hash buckets of request ids (see batch_stats for large batches)")
 
     s = bid_job("bid-quarantine", "set aside failing bid lines, store clean ones typed")
     s.add_argument("--quarantine", required=True)
     s.add_argument("--out", required=True)
+    s.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS)
 
     s = sub.add_parser("hourly-counts", help="count a positional ad log per hour, zone, banner")
     s.add_argument("--log", choices=sorted(LAYOUTS), required=True)
@@ -103,9 +107,10 @@ def main(argv: Sequence[str] | None = None) -> dict:
                                  args.ledger, args.totals)
         summary.update(files=len(r.paths), outputs=r.outputs)
     elif args.job == "bid-table":
-        write_bid_table(_bids(spark, args.bids, args.format), args.out)
+        write_bid_table(_bids(spark, args.bids, args.format), args.out, args.buckets)
     elif args.job == "bid-quarantine":
-        bid_log_quarantine_job(_bids(spark, args.bids, args.format), args.quarantine, args.out)
+        bid_log_quarantine_job(_bids(spark, args.bids, args.format), args.quarantine, args.out,
+                               args.buckets)
     elif args.job == "hourly-counts":
         H.hourly_counts_from_files(spark, args.input, LAYOUTS[args.log], args.out,
                                    event_type=COMPLETE_EVENT if args.complete_only else None)
