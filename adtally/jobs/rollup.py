@@ -101,10 +101,12 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
 
     Pending paths are sorted and cut into consecutive rounds (1, 2, ...). The
     backlog is read once: its per-file partial rollups (additive, and far
-    smaller than the lines) are staged as a table partitioned by round under
-    ``output_root/_staged``. Each round then sums only its own partition,
-    writes ``output_root/round=N`` and marks its files done before the next
-    round starts; the run stops when no file is left.
+    smaller than the lines) are staged as a table partitioned by round. Each
+    round then sums only its own partition, writes ``round=N`` and marks its
+    files done before the next round starts; the run stops when no file is
+    left. Everything goes under ``output_root/run=<version>``, so a rerun after
+    a crash (which starts again at round 1 with the files still pending) never
+    overwrites rounds an earlier run committed.
     """
     run_time = run_time or _now()
     base = int(run_time.timestamp())
@@ -117,7 +119,8 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
     rounds = spark.createDataFrame(
         [(p, n) for n, chunk in enumerate(chunks, start=1) for p in chunk],
         "src_file string, round int")
-    staged = f"{output_root.rstrip('/')}/_staged"
+    run_root = run_folder(output_root, base)
+    staged = f"{run_root}/_staged"
     per_file = deal_rollup(lines_of_files(spark, bids, paths), by=["src_file"])
     (per_file.join(F.broadcast(rounds) if len(paths) <= MAX_BROADCAST_FILES else rounds,
                    "src_file")
@@ -125,7 +128,7 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
     staged_schema = T.StructType([T.StructField("src_file", T.StringType()),
                                   *ROLLUP_SCHEMA.fields, T.StructField("round", T.IntegerType())])
     for n, chunk in enumerate(chunks, start=1):
-        out = f"{output_root.rstrip('/')}/round={n}"
+        out = f"{run_root}/round={n}"
         part = spark.read.schema(staged_schema).parquet(staged).where(F.col("round") == n)
         sum_rollups(part.drop("src_file", "round")).write.mode("overwrite").parquet(out)
         mark_files(spark, chunk, ledger_out, job, base + n - 1)
@@ -133,9 +136,14 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
     return result
 
 
-def read_rounds(spark: SparkSession, output_root: str) -> DataFrame:
-    """All rounds written by ``rollup_catchup``, with their round number."""
-    root = output_root.rstrip("/")
+def run_folder(output_root: str, version: int) -> str:
+    """The folder one catch-up run writes its rounds under."""
+    return f"{output_root.rstrip('/')}/run={version}"
+
+
+def read_rounds(spark: SparkSession, run_root: str) -> DataFrame:
+    """The rounds of one catch-up run (its ``run=<version>`` folder), with round numbers."""
+    root = run_root.rstrip("/")
     return (spark.read.schema(ROUND_SCHEMA).option("basePath", root)
             .parquet(f"{root}/round=*")
             .select(*ROUND_SCHEMA.fieldNames()))

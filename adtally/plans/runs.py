@@ -66,7 +66,7 @@ def rollup_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
                               f"{run}/rounds", round_size=20)
     if not result.outputs:
         return spark.createDataFrame([], R.ROUND_SCHEMA)
-    return R.read_rounds(spark, f"{run}/rounds")
+    return R.read_rounds(spark, R.run_folder(f"{run}/rounds", result.version))
 
 
 def deal_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_rollup_catchup_rounds(spark, sf_small, tmp_path):
                               str(tmp_path / "rounds"), round_size=5, run_time=RUN)
     n_rounds = len(result.outputs)
     assert n_rounds == -(-len(result.paths) // 5) and n_rounds >= 2
-    rounds = R.read_rounds(spark, str(tmp_path / "rounds"))
+    rounds = R.read_rounds(spark, R.run_folder(str(tmp_path / "rounds"), result.version))
     assert sorted(r[0] for r in rounds.select("round").distinct().collect()) == \
         list(range(1, n_rounds + 1))
     summed = R.sum_rollups(rounds.drop("round"))
@@ -205,3 +205,19 @@ def test_hourly_counts_from_positional_files(spark, tmp_path):
     H.hourly_counts_from_files(spark, str(tmp_path / "imp.tsv"), A.IMPRESSIONS, out)
     assert _rows(H.read_counts(spark, out)) == rows_of(
         [(1704189600000, 12, 7, 2), (None, 12, 7, 1)])
+
+
+def test_rollup_catchup_reruns_keep_earlier_rounds(spark, sf_small, tmp_path):
+    bids = read_table(spark, sf_small, "bid_log")
+    ledgers = [table_path(sf_small, "file_ledger"), str(tmp_path / "ledger")]
+    pending = R.pending_file_list(bids, read_table(spark, sf_small, "file_ledger"))
+    # The first run only sees half of the backlog, as if the rest landed later.
+    first = R.rollup_catchup(spark, bids.where(F.col("src_file").isin(pending[:7])), ledgers,
+                             str(tmp_path / "ledger"), str(tmp_path / "rounds"), 5, RUN)
+    second = R.rollup_catchup(spark, bids, ledgers, str(tmp_path / "ledger"),
+                              str(tmp_path / "rounds"), 5, RUN + dt.timedelta(hours=1))
+    assert len(first.paths) == 7 and len(second.paths) == len(pending) - 7
+    both = R.read_rounds(spark, R.run_folder(str(tmp_path / "rounds"), first.version)).unionByName(
+        R.read_rounds(spark, R.run_folder(str(tmp_path / "rounds"), second.version)))
+    assert _rows(R.sum_rollups(both.drop("round"))) == \
+        _rows(deal_rollup(_pending_lines(spark, sf_small)))
