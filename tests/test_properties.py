@@ -173,3 +173,57 @@ def test_iso_and_compact_day_property(spark, values):
     assert _spark_values(spark, values, iso_day_key("s")) == [py_iso_day(v) for v in values]
     assert _spark_values(spark, values, compact_day_key("s")) == \
         [py_compact_day(v) for v in values]
+
+
+def py_manifest(body):
+    """Created-object paths and sizes of one notification, by the documented rules."""
+    import json
+    from tests.test_brute_force import _decode
+    try:
+        outer = json.loads(body)
+        inner = json.loads(outer["Message"])
+        records = inner["Records"]
+    except (ValueError, TypeError, KeyError):
+        return []
+    out = []
+    for r in records if isinstance(records, list) else []:
+        if r.get("eventName") != "ObjectCreated:Put":
+            continue
+        obj = r["s3"]["object"]
+        key = _decode(obj["key"])
+        if key is not None:
+            out.append(("s3://" + r["s3"]["bucket"]["name"] + "/" + key, obj["size"]))
+    return out
+
+
+def _body(draw_records, wrap):
+    import json
+    message = json.dumps({"Records": draw_records}) if wrap != "no_records" else json.dumps({})
+    if wrap == "broken_message":
+        message = message[:-1]
+    body = json.dumps({"Type": "Notification", "Message": message})
+    return body if wrap != "broken_body" else body[:-2]
+
+
+records = st.lists(st.fixed_dictionaries({
+    "eventName": st.sampled_from(["ObjectCreated:Put", "ObjectCreated:Copy", "ObjectRemoved"]),
+    "s3": st.fixed_dictionaries({
+        "bucket": st.fixed_dictionaries({"name": st.sampled_from(["b", "landing"])}),
+        "object": st.fixed_dictionaries({
+            "key": st.text(alphabet="ab/=%3D+2F.", max_size=10),
+            "size": st.integers(0, 10**12)}),
+    }),
+}), max_size=3)
+bodies = st.builds(_body, records,
+                   st.sampled_from(["ok", "ok", "ok", "no_records", "broken_message",
+                                    "broken_body"]))
+
+
+@SETTINGS
+@given(st.lists(bodies, min_size=1, max_size=30))
+def test_notification_manifest_property(spark, values):
+    from adtally.sources import notifications_to_manifest
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, body string")
+    got = sorted(tuple(r) for r in notifications_to_manifest(df).collect())
+    want = sorted(row for v in values for row in py_manifest(v))
+    assert got == want
