@@ -164,6 +164,7 @@ def test_ad_quarantine_reasons(spark):
 
 
 def _funnel(spark, deals_and_floor):
+    # Made-up funnel rows: one request per entry, with the given deals and floor.
     base = {
         "request_id": "r", "dt": "20240102",
         "request_po_date": dt.datetime(2024, 1, 2, 5, 6, 7),
@@ -250,6 +251,7 @@ def test_privacy_cases(spark):
 
 
 def test_url_params_example(spark):
+    # Made-up URLs, some with deliberately broken escapes.
     df = _one_col(spark, ["/x?a=1&b=p+q%2Fr&a=2&flag&e=&s=ab==&l=1|2#f", "/x", None,
                           "/y?%zz=1&v=%zz&;&k=1;k=", "/z#frag?a=1", "/s?a=%+0&%-1=2"], "u")
     got = [r[0] for r in df.select(query_params("u")).collect()]
@@ -309,6 +311,7 @@ def test_batch_stats_empty(spark):
 
 
 def test_dirty_dates_cases(spark):
+    # Made-up day ledger rows.
     rows = [("20240110", "request_funnel", 5), ("20240109", "request_funnel", 5),
             ("20240109", "deal_explosion", 5), ("20240108", "deal_explosion", 5),
             ("20240107", "request_funnel", 6), ("20240107", "deal_explosion", 5),
@@ -320,6 +323,7 @@ def test_dirty_dates_cases(spark):
 
 
 def test_new_files_and_pending(spark):
+    # Made-up manifest and ledger rows.
     manifest = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2), ("c", 1)],
                                      "path string, size bigint")
     ledger = spark.createDataFrame([("a", "deal_rollup", 1), ("b", "bid_to_parquet", 1)],
