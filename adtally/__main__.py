@@ -28,6 +28,7 @@ from adtally.jobs.privacy import privacy_access_job
 from adtally.jobs.quarantine import bid_log_quarantine_job
 from adtally.operators.adlogs import COMPLETE_EVENT, LAYOUTS
 from adtally.sources import read_bid_tsv, read_privacy_requests
+from adtally.streaming.jobs import incremental_deal_rollup
 
 
 def _bids(spark: SparkSession, source: str, fmt: str) -> DataFrame:
@@ -83,6 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--run-date", required=True)
     s.add_argument("--history-depth", type=int, required=True)
 
+    s = sub.add_parser("rollup-stream",
+                       help="roll up bid files landed since the last run, then stop")
+    s.add_argument("--landing", required=True, help="folder of landed TSV files")
+    s.add_argument("--out", required=True)
+    s.add_argument("--checkpoint", required=True, help="shared folder for the stream checkpoint")
+    s.add_argument("--max-files-per-batch", type=int, default=1000)
+
     s = sub.add_parser("privacy-access", help="save a request file as a table, print access ids")
     s.add_argument("--input", nargs="+", required=True)
     s.add_argument("--table", required=True)
@@ -119,6 +127,10 @@ def main(argv: Sequence[str] | None = None) -> dict:
                                      args.day_ledger, args.table, args.location,
                                      args.run_date, args.history_depth)
         summary.update(days=r.days, empty_days=r.empty_days, version=r.version)
+    elif args.job == "rollup-stream":
+        totals = incremental_deal_rollup(spark, args.landing, args.out, args.checkpoint,
+                                         max_files_per_trigger=args.max_files_per_batch)
+        summary.update(deal_banner_rows=totals.count())
     elif args.job == "privacy-access":
         ids = privacy_access_job(spark, read_privacy_requests(spark, args.input), args.table)
         summary.update(access_requests=ids.count())

@@ -30,3 +30,15 @@ def test_bid_table_and_hourly_commands(spark, sf_tiny, tmp_path):
           "--out", str(tmp_path / "counts")])
     assert [tuple(r) for r in H.read_counts(spark, str(tmp_path / "counts")).collect()] == [
         (1704189600000, 12, 7, 1)]
+
+
+def test_rollup_stream_command(spark, tmp_path):
+    from tests.test_streaming import FILE_ROWS, _write_bid_file
+    landing = tmp_path / "landing" / "dt=20240302"
+    _write_bid_file(landing, "a.tsv", FILE_ROWS[0])
+    args = ["rollup-stream", "--landing", str(tmp_path / "landing"), "--out",
+            str(tmp_path / "out"), "--checkpoint", str(tmp_path / "cp")]
+    first = main(args)
+    _write_bid_file(landing, "b.tsv", FILE_ROWS[2])
+    second = main(args)
+    assert first["deal_banner_rows"] == 2 and second["deal_banner_rows"] == 3
