@@ -42,3 +42,27 @@ def test_rollup_stream_command(spark, tmp_path):
     _write_bid_file(landing, "b.tsv", FILE_ROWS[2])
     second = main(args)
     assert first["deal_banner_rows"] == 2 and second["deal_banner_rows"] == 3
+
+
+def test_daily_explosion_and_privacy_commands(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from adtally.jobs.ledgers import DAY_LEDGER_SCHEMA
+    from tests.test_edge_cases import _funnel
+    (_funnel(spark, [(["A__1", "B__0"], 0.5)]).withColumn("dt", F.lit("20240110"))
+     .write.partitionBy("dt").saveAsTable("cli_funnel"))
+    ledger = str(tmp_path / "day_ledger")
+    spark.createDataFrame([("20240110", "request_funnel", 5)], DAY_LEDGER_SCHEMA) \
+        .write.parquet(ledger)
+    args = ["daily-explosion", "--funnel-table", "cli_funnel", "--day-ledger", ledger,
+            "--table", "cli_explosion", "--location", str(tmp_path / "explosion"),
+            "--run-date", "20240110", "--history-depth", "3"]
+    assert main(args)["days"] == ["20240110"]
+    assert sorted(r["deal_id"] for r in spark.table("cli_explosion").collect()) == ["A", "B"]
+    assert main(args)["days"] == []
+    # Made-up request file: six tab-separated cells per line.
+    (tmp_path / "req.txt").write_text(
+        "2024-01-02 09:00:00.125\taa\t\tfalse\taccess\ta@example.com\n"
+        "2024-01-02 10:00:00.000\tbb\t\tfalse\tdelete\t\n")
+    out = main(["privacy-access", "--input", str(tmp_path / "req.txt"), "--table", "cli_req"])
+    assert out["access_requests"] == 1
