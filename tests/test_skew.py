@@ -12,7 +12,12 @@ SKEW_SENSITIVE = [
     "deal_rollup", "deal_rollup_by_file", "distinct_users_per_deal", "duplicate_bid_lines",
     "top_deals_by_spend_daily", "bid_file_summary", "deal_spend_by_country",
     "bid_request_fanout_daily", "privacy_user_bid_rows",
+    "hourly_ctr_by_banner", "hourly_counts_all_logs", "request_fill_rate_hourly",
+    "unique_users_daily_requests", "explode_funnel_deals", "deal_daily_delivery",
+    "deal_floor_summary",
 ]
+LOG_ZONES = {"ad_requests": "zone_id", "ad_clicks": "zone_id", "ad_impressions": "zone_id",
+             "ad_events": "zone_id"}
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +38,21 @@ def skewed_dir(spark, sf_small, tmp_path_factory):
     hot.unionByName(copies).write.parquet(str(out / "bid_log.parquet"))
     for t in ("file_ledger", "privacy_requests", "devices"):
         read_table(spark, sf_small, t).write.parquet(str(out / f"{t}.parquet"))
+    # One zone and hour take a third of every ad log.
+    for t, zone in LOG_ZONES.items():
+        log = read_table(spark, sf_small, t)
+        key = log.columns[1]
+        hot_log = log.withColumn(zone, F.when(F.pmod(F.xxhash64(key), F.lit(3)) == 0, F.lit("7"))
+                                 .otherwise(F.col(zone)))
+        hot_log = hot_log.withColumn("ts", F.when(F.col(zone) == "7", F.lit("20240305120000"))
+                                     .otherwise(F.col("ts")))
+        hot_log.write.parquet(str(out / f"{t}.parquet"))
+    # One deal is offered in a third of the requests.
+    funnel = read_table(spark, sf_small, "request_funnel")
+    (funnel.withColumn("request_deals", F.when(
+        F.pmod(F.xxhash64("request_id"), F.lit(3)) == 0, F.array(F.lit("D00042__1.5")))
+        .otherwise(F.col("request_deals")))
+     .write.parquet(str(out / "request_funnel.parquet")))
     return str(out)
 
 
