@@ -22,13 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.functions import DEFAULT_BUCKETS
 from adtally.jobs import hourly as H
 from adtally.jobs import rollup as R
+from adtally.jobs.hourly import layout_width
 from adtally.jobs.bid_table import write_bid_table
 from adtally.jobs.explosion import daily_deal_explosion_job
 from adtally.jobs.privacy import privacy_access_job
 from adtally.jobs.quarantine import bid_log_quarantine_job
 from adtally.operators.adlogs import COMPLETE_EVENT, LAYOUTS
 from adtally.sources import read_bid_tsv, read_privacy_requests
-from adtally.streaming.jobs import incremental_deal_rollup
+from adtally.sources.tsv import positional_schema
+from adtally.streaming.jobs import (
+    hourly_counts_stream,
+    incremental_deal_rollup,
+    read_current_counts,
+    run_until_done,
+)
+from adtally.streaming.sources import tsv_stream
 
 
 def _bids(spark: SparkSession, source: str, fmt: str) -> DataFrame:
@@ -91,6 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True, help="shared folder for the stream checkpoint")
     s.add_argument("--max-files-per-batch", type=int, default=1000)
 
+    s = sub.add_parser("hourly-stream",
+                       help="update hourly counts from log files landed since the last run")
+    s.add_argument("--log", choices=sorted(LAYOUTS), required=True)
+    s.add_argument("--landing", required=True, help="folder of landed TSV files")
+    s.add_argument("--out", required=True)
+    s.add_argument("--checkpoint", required=True, help="shared folder for the stream checkpoint")
+    s.add_argument("--max-files-per-batch", type=int, default=1000)
+
     s = sub.add_parser("privacy-access", help="save a request file as a table, print access ids")
     s.add_argument("--input", nargs="+", required=True)
     s.add_argument("--table", required=True)
@@ -131,6 +147,12 @@ def main(argv: Sequence[str] | None = None) -> dict:
         totals = incremental_deal_rollup(spark, args.landing, args.out, args.checkpoint,
                                          max_files_per_trigger=args.max_files_per_batch)
         summary.update(deal_banner_rows=totals.count())
+    elif args.job == "hourly-stream":
+        layout = LAYOUTS[args.log]
+        lines = tsv_stream(spark, args.landing, positional_schema(layout_width(layout)),
+                           max_files_per_trigger=args.max_files_per_batch)
+        run_until_done(hourly_counts_stream(lines, args.out, args.checkpoint, layout))
+        summary.update(groups=read_current_counts(spark, args.out).count())
     elif args.job == "privacy-access":
         ids = privacy_access_job(spark, read_privacy_requests(spark, args.input), args.table)
         summary.update(access_requests=ids.count())

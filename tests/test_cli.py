@@ -6,6 +6,7 @@ from adtally.__main__ import main
 from adtally.jobs import hourly as H
 from adtally.jobs.bid_table import read_bid_table
 from adtally.sources import read_table, table_path
+from adtally.streaming.jobs import read_current_counts
 
 
 def test_deal_rollup_command_runs_once_per_file(spark, sf_tiny, tmp_path):
@@ -66,3 +67,17 @@ def test_daily_explosion_and_privacy_commands(spark, tmp_path):
         "2024-01-02 10:00:00.000\tbb\t\tfalse\tdelete\t\n")
     out = main(["privacy-access", "--input", str(tmp_path / "req.txt"), "--table", "cli_req"])
     assert out["access_requests"] == 1
+
+
+def test_hourly_stream_command(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up click lines: time, click id, impression id, user, zone, banner.
+    (landing / "a.tsv").write_text("2024010210\tc1\ti\tu\t12\t7\n2024010210\tc2\ti\tu\t12\t7\n")
+    args = ["hourly-stream", "--log", "clicks", "--landing", str(landing), "--out",
+            str(tmp_path / "out"), "--checkpoint", str(tmp_path / "cp")]
+    assert main(args)["groups"] == 1
+    (landing / "b.tsv").write_text("2024010211\tc3\ti\tu\t12\t7\n2024010210\tc4\ti\tu\t12\t7\n")
+    assert main(args)["groups"] == 2
+    got = sorted(tuple(r) for r in read_current_counts(spark, str(tmp_path / "out")).collect())
+    assert got == [(1704189600000, 12, 7, 3), (1704193200000, 12, 7, 1)]
