@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.functions import DEFAULT_BUCKETS
 from adtally.jobs import hourly as H
 from adtally.jobs import rollup as R
-from adtally.jobs.hourly import layout_width
 from adtally.jobs.bid_table import write_bid_table
 from adtally.jobs.explosion import daily_deal_explosion_job
 from adtally.jobs.privacy import privacy_access_job
@@ -149,7 +148,7 @@ def main(argv: Sequence[str] | None = None) -> dict:
         summary.update(deal_banner_rows=totals.count())
     elif args.job == "hourly-stream":
         layout = LAYOUTS[args.log]
-        lines = tsv_stream(spark, args.landing, positional_schema(layout_width(layout)),
+        lines = tsv_stream(spark, args.landing, positional_schema(H.layout_width(layout)),
                            max_files_per_trigger=args.max_files_per_batch)
         run_until_done(hourly_counts_stream(lines, args.out, args.checkpoint, layout))
         summary.update(groups=read_current_counts(spark, args.out).count())
