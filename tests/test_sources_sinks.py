@@ -113,3 +113,16 @@ def test_list_recent_files_lists_only_the_window(spark, tmp_path):
     assert list_recent_files(spark, str(tmp_path / "ssp"), "20230101", 1).count() == 0
     everything = list_recent_files(spark, str(tmp_path / "ssp"), "20240314", 3, partitioned=False)
     assert everything.count() == 4
+
+
+def test_read_tsv_skips_corrupt_files(spark, tmp_path):
+    import gzip as _gzip
+    with _gzip.open(tmp_path / "good.tsv.gz", "wt") as fh:
+        fh.write("a\tb\nc\td\n")
+    # A deliberately truncated gzip object, as left by an interrupted upload.
+    data = (tmp_path / "good.tsv.gz").read_bytes()
+    (tmp_path / "bad.tsv.gz").write_bytes(data[: len(data) // 2])
+    rows = read_tsv(spark, str(tmp_path), 2, skip_corrupt=True).collect()
+    assert sorted(tuple(r) for r in rows) == [("a", "b"), ("c", "d")]
+    with pytest.raises(Exception):
+        read_tsv(spark, str(tmp_path), 2).collect()
