@@ -49,3 +49,14 @@ def test_day_filter_reaches_the_scan(spark, sf_tiny):
 def test_cross_log_counts_use_one_shuffle(spark, sf_tiny):
     plan = _plan(adlogs.hourly_ctr_by_banner(spark, sf_tiny))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_duplicate_lines_first_pass_reads_only_rawid(spark, sf_tiny):
+    plan = _plan(bids.duplicate_bid_lines(spark, sf_tiny))
+    assert "ReadSchema: struct<rawid:string>" in plan
+
+
+def test_typed_table_parse_has_no_shuffle(spark, sf_tiny):
+    from adtally.operators.bids import parse_bid_log
+    plan = _plan(parse_bid_log(read_table(spark, sf_tiny, "bid_log")))
+    assert "Exchange" not in plan
