@@ -57,3 +57,15 @@ def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
 def packed(parts: list[np.ndarray]) -> pa.Array:
     """One binary cell per NumPy array."""
     return pa.array([part.tobytes() for part in parts], pa.binary())
+
+
+def bare_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """Lower-case words (all letters), their offsets per text, and a hash of each without edge punctuation.
+
+    A word of punctuation alone has the hash 0.
+    """
+    offsets, words = ascii_words(pc.utf8_lower(texts))
+    bare = pc.replace_substring_regex(words.dictionary, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    hashes = pd.util.hash_array(bare.to_numpy(zero_copy_only=False), categorize=False)
+    hashes[np.asarray(pc.equal(pc.binary_length(bare), 0), dtype=bool)] = 0
+    return offsets, words, hashes[np.asarray(words.indices)]
