@@ -93,8 +93,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], block: int = 16,
 
     Up to the end of stretch 0 each source is less than one block from its
     target share. Every row is kept exactly once; within a source rows follow
-    a hash of ``key``. The plan grows with the number of sources only. An
-    empty table gives an empty result.
+    a hash of ``key``. The plan grows with the number of sources only, not with
+    their rows, and is broadcast. An empty table gives an empty result.
     """
     if block < 1 or min([default_weight, *weights.values()]) < 1:
         raise ValueError("weights and block size must be whole numbers from 1")
@@ -111,16 +111,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], block: int = 16,
               .join(counts, "src").select("__s", "__firsts", F.col("weight").alias("__weight")))
     round_ = F.floor(F.col("__index") / (F.col("__weight") * block))
     numbered = (number_rows(named, "__src", F.col(key), "__index")
-                .join(firsts, F.col("__src") == F.col("__s"))
+                .join(F.broadcast(firsts), F.col("__src") == F.col("__s"))
                 .withColumn("__round", round_)
                 .withColumn("__stretch", F.array_max(F.filter(
                     "__firsts", lambda s: s["first"] <= F.col("__round")))["stretch"])
                 .withColumn("__nth", F.floor(F.col("__index") % (F.col("__weight") * block) / block)))
     slots = plan.select(*[F.col(c).alias(f"__p_{c}") for c in plan.columns])
-    placed = numbered.join(slots, (F.col("__src") == F.col("__p_src"))
+    placed = numbered.join(F.broadcast(slots), (F.col("__src") == F.col("__p_src"))
                            & (F.col("__stretch") == F.col("__p_stretch")) & (F.col("__nth") == F.col("__p_nth")))
     position = (F.col("__p_start") + (F.col("__round") - F.col("__p_first")) * F.col("__p_round_rows")
                 + F.col("__p_offset") + F.col("__index") % block)
-    return placed.select(*[docs_column for docs_column in map(F.col, map("`{}`".format, docs.columns))],
+    return placed.select(*[F.col(f"`{c}`") for c in docs.columns],
                          position.cast("long").alias("mix_position"),
                          F.col("__stretch").cast("int").alias("mix_stretch"))

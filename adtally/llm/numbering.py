@@ -16,7 +16,8 @@ def number_rows(df: DataFrame, group: str, key: Column, name: str = "index") ->
     in every run; rows with equal keys follow each other in no defined order.
     A null group is a group. Each group is cut into ``PARTS`` ranges of the
     hash; rows are numbered within a part and shifted by the sizes of the parts
-    before it.
+    before it. These sizes, ``PARTS`` numbers per group, are broadcast, so there
+    should be thousands of groups at most.
     """
     hashed, part, before = (f"__{x}_{name}" for x in ("hash", "part", "before"))
     # 2^64 / PARTS hash values per part; the shift keeps the order of the signed hash.
@@ -28,7 +29,7 @@ def number_rows(df: DataFrame, group: str, key: Column, name: str = "index") ->
                        .alias(before)))
     within = F.row_number().over(Window.partitionBy(group, part).orderBy(hashed, key)) - 1
     numbered = marked.withColumn(name, within.cast("long"))
-    return (numbered.join(offsets, F.col(group).eqNullSafe(F.col("__group"))
+    return (numbered.join(F.broadcast(offsets), F.col(group).eqNullSafe(F.col("__group"))
                           & (F.col(part) == F.col("__part")))
             .withColumn(name, F.col(name) + F.col(before))
             .drop(hashed, part, before, "__group", "__part"))

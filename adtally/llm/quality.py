@@ -144,3 +144,16 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(grade, "doc_id long, expected_grade double, top_probability double"))
+
+
+def keep_grade(docs: DataFrame, model: GradeModel, least: float) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose probability of the best grade is at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches):
+        fitted = shared.value
+        for batch in slices(batches, "text"):
+            scores = np.array([fitted.weights[f].sum(dtype=np.float64) for f in features(batch.column("text"))])
+            yield batch.filter(pa.array(fitted.above(scores)[:, -1] >= least))
+
+    return docs.mapInArrow(choose, docs.schema)
