@@ -5,9 +5,10 @@ transpose, cut into blocks of documents:
 
 1. Every document becomes a set of 64-bit shingle hashes. Equal sets are one
    matrix row from here on, however many copies there are.
-2. Shingles are put in one global order, the most frequent ones last. Two sets
-   with Jaccard similarity t share one of their first n - ceil(t * n) + 1
-   shingles in any such order, so only these columns decide which rows can meet.
+2. Shingles are put in one global order: first those of one document only, the
+   most frequent ones last. Two sets with Jaccard similarity t share one of
+   their first n - ceil(t * n) + 1 shingles in any such order, so only these
+   columns decide which rows can meet.
 3. Rows that share such a column, and whose sizes allow the similarity, are laid
    out in blocks of similar documents; the overlap counts of each pair of
    blocks are accumulated by matrix products, which settles every pair exactly.
@@ -16,6 +17,7 @@ transpose, cut into blocks of documents:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from adtally.storage import run_dir
 FREQUENT = 32
 #: ... for the so many most frequent of them; this bounds what each task is sent. Order affects speed only.
 RANKED = 1 << 20
+#: Bits, as a power of two, of the map of shingles that more than one document has.
+MAP_BITS = 27
 #: Documents, and shingles, that a block holds on average at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 256 * 600
 
@@ -66,16 +70,43 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def _by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
-    """Cuts sorted 32-bit keys into equal ranges of their values: range, start, stop."""
-    edges = np.arange(1, ranges, dtype=np.float64) * (2.0 ** 32 / ranges)
-    cuts = [0, *np.searchsorted(keys, edges.astype(np.uint64)), len(keys)]
+    """Cuts sorted 32-bit keys into ``ranges`` (a power of two) equal ranges of values: range, start, stop."""
+    edges = np.arange(1, ranges, dtype=np.uint64) << np.uint64(33 - ranges.bit_length())
+    cuts = [0, *np.searchsorted(keys, edges), len(keys)]
     for r, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:])):
         if stop > start:
             yield r, int(start), int(stop)
 
 
-def _frequent_shingles(docs: DataFrame, words: int, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (upper hash halves) of the most frequent shingles, sorted, with their ranks by frequency."""
+@dataclass(frozen=True)
+class _Order:
+    """The global order of shingles, known by the upper halves of their hashes.
+
+    ``shared`` has a bit for every few keys, set if several documents have one
+    of them; ``keys`` are the most frequent ones, sorted, with their ``ranks``.
+    """
+
+    shared: np.ndarray
+    keys: np.ndarray
+    ranks: np.ndarray
+
+    def place(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number per shingle that rises in the global order, and whether another document may have it."""
+        upper = (shingles >> np.uint64(32)).astype(np.uint32)
+        bit = upper >> np.uint32(32 - MAP_BITS)
+        shared = (self.shared[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
+        order = shingles >> np.uint64(2)
+        order[shared] |= np.uint64(1 << 62)
+        if len(self.keys) and len(shingles):
+            at = np.minimum(np.searchsorted(self.keys, upper), len(self.keys) - 1)
+            late = self.keys[at] == upper
+            order[late] = (np.uint64(1 << 63) | (self.ranks[at[late]] << np.uint64(40))
+                           | (shingles[late] & np.uint64((1 << 40) - 1)))
+        return order, shared
+
+
+def _global_order(docs: DataFrame, words: int, ranges: int, folder: str) -> _Order:
+    """Counts the documents of every shingle, range by range of the hash."""
 
     def count(batches):
         held: list[np.ndarray] = []
@@ -105,34 +136,45 @@ def _frequent_shingles(docs: DataFrame, words: int, ranges: int) -> tuple[np.nda
             counts.append(np.frombuffer(c, np.uint8 if len(c) * 4 == len(k) else np.uint32).astype(np.int64))
         key, at = np.unique(np.concatenate(keys), return_inverse=True)
         n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-        return pa.table({"key": key[n > FREQUENT].astype(np.int64), "n": n[n > FREQUENT]})
-
-    found = (docs.select("text").mapInArrow(count, "r int, keys binary, counts binary")
-             .groupBy("r").applyInArrow(total, "key long, n long")
-             .orderBy(F.desc("n"), "key").limit(RANKED).toArrow())
+        width = (1 << MAP_BITS) // ranges
+        bits = np.zeros(width, bool)
+        bits[(key[n > 1] >> np.uint32(32 - MAP_BITS)) % width] = True
+        often = n > FREQUENT
+        return pa.table({"r": table["r"][:1], "bits": packed([np.packbits(bits, bitorder="little")]),
+                         "keys": packed([key[often]]), "counts": packed([n[often]])})
+
+    def listed(batches):
+        for batch in batches:
+            for k, c in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(k, np.uint32).astype(np.int64)),
+                                                  pa.array(np.frombuffer(c, np.int64))], ["key", "n"])
+
+    (docs.select("text").mapInArrow(count, "r int, keys binary, counts binary")
+     .groupBy("r").applyInArrow(total, "r int, bits binary, keys binary, counts binary")
+     .write.parquet(f"{folder}/frequencies"))
+    ranked = docs.sparkSession.read.parquet(f"{folder}/frequencies")
+    shared = np.zeros((ranges, (1 << MAP_BITS) // ranges // 8), np.uint8)
+    for r, bits in zip(*ranked.select("r", "bits").toArrow().to_pydict().values()):
+        shared[r] = np.frombuffer(bits, np.uint8)
+    found = ranked.mapInArrow(listed, "key long, n long").orderBy(F.desc("n"), "key").limit(RANKED).toArrow()
     keys = found["key"].to_numpy().astype(np.uint32)
     order = np.argsort(keys)
-    return keys[order], (len(keys) - 1 - order).astype(np.uint64)
+    return _Order(shared.ravel(), keys[order], (len(keys) - 1 - order).astype(np.uint64))
 
 
-def _signatures(docs: DataFrame, words: int, percent: int, frequent) -> DataFrame:
-    """Per document its set size, two hashes of the set and its first shingles in the global order."""
+def _signatures(docs: DataFrame, words: int, percent: int, order) -> DataFrame:
+    """Per document its set size, two hashes of the set and those of its first shingles that others may have."""
 
     def sign(batches):
-        keys, ranks = frequent.value
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words)
             prefixes = []
             for s in sets:
-                order = s >> np.uint64(1)
-                if len(keys) and len(s):
-                    upper = (s >> np.uint64(32)).astype(np.uint32)
-                    at = np.minimum(np.searchsorted(keys, upper), len(keys) - 1)
-                    late = keys[at] == upper
-                    order[late] = (np.uint64(1 << 63) | (ranks[at[late]] << np.uint64(40))
-                                   | (s[late] & np.uint64((1 << 40) - 1)))
+                places, shared = order.value.place(s)
                 keep = len(s) - (percent * len(s) + 99) // 100 + 1
-                prefixes.append(np.partition(order, keep - 1)[:keep] if len(s) > keep else order)
+                if len(s) > keep:
+                    shared &= places <= np.partition(places, keep - 1)[keep - 1]
+                prefixes.append(places[shared])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
@@ -152,6 +194,8 @@ def _shared_columns(rows: DataFrame, percent: int, ranges: int) -> DataFrame:
             prefixes = [np.frombuffer(p, np.uint64) for p in batch.column("prefix").to_pylist()]
             counts = [len(p) for p in prefixes]
             keys = np.concatenate(prefixes)
+            if not len(keys):
+                continue
             spread = (_mixed(keys) >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(spread, kind="stable")
             keys, spread = keys[order], spread[order]
@@ -251,10 +295,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     folder = run_dir(spark, "shingle-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ranges = max(8, docs.rdd.getNumPartitions())
+    ranges = 1 << min(15, max(3, (docs.rdd.getNumPartitions() - 1).bit_length()))
 
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, words, ranges))
-    _signatures(docs, words, percent, frequent).write.parquet(f"{folder}/signatures")
+    order = spark.sparkContext.broadcast(_global_order(docs, words, ranges, folder))
+    _signatures(docs, words, percent, order).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
     same = ["n", "f1", "f2"]
