@@ -97,6 +97,7 @@ def train_chain(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 6)
     return model
 
 
+@lru_cache(1)
 def trained_model(pages: int = TRAINING_PAGES) -> ChainModel:
     """The field trained on labelled pages; the same in every run."""
     chains = []

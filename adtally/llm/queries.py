@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.decontamination import find_leaks
+from adtally.llm.html_text import extract_text
+from adtally.llm.language import detect_languages, learn_languages
 from adtally.llm.mixing import mix_sources
+from adtally.llm.near_vectors import near_vectors
 from adtally.llm.numbering import number_rows
 from adtally.llm.quality import grade_documents, train_grades
 from adtally.llm.sharding import assign_shards
 from adtally.llm.shingle_join import similar_documents
 from adtally.llm.token_files import read_token_files, write_token_files
+from adtally.llm.token_prefixes import token_counts
 from adtally.storage import run_dir
 
 #: Blocks per round of the sources that get more than one.
@@ -25,6 +29,8 @@ SOURCE_WEIGHTS = {"src0": 4, "src1": 3, "src2": 2, "src3": 2}
 #: Probability of the best grade from which a document is kept.
 LEAST_QUALITY = 0.5
 SHARDS = 40
+#: Tokens that a training sequence holds.
+TOKEN_LIMIT = 1024
 #: The id that ends a document in token files.
 END_ID = 2
 
@@ -82,3 +88,25 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "token-files")
     write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), END_ID)
     return read_token_files(spark, folder)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training sequence."""
+    return token_counts(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), TOKEN_LIMIT)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return detect_languages(docs, learn_languages(docs.where(~held_out)), held_out)
