@@ -24,10 +24,12 @@ from adtally.jobs import hourly as H
 from adtally.jobs import rollup as R
 from adtally.jobs.bid_table import write_bid_table
 from adtally.jobs.explosion import daily_deal_explosion_job
+from adtally.jobs.ledgers import FILE_LEDGER_SCHEMA, read_ledger
 from adtally.jobs.privacy import privacy_access_job
 from adtally.jobs.quarantine import bid_log_quarantine_job
 from adtally.operators.adlogs import COMPLETE_EVENT, LAYOUTS
 from adtally.sources import read_bid_tsv, read_privacy_requests
+from adtally.sources.files import list_files
 from adtally.sources.tsv import positional_schema
 from adtally.streaming.jobs import (
     hourly_counts_stream,
@@ -118,8 +120,14 @@ def main(argv: Sequence[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"adtally-{args.job}").getOrCreate()
     summary: dict = {"job": args.job}
     if args.job == "deal-rollup":
-        r = R.deal_rollup_job(spark, _bids(spark, args.bids, args.format), [args.ledger],
-                              args.ledger, args.out)
+        manifest = None
+        if args.format == "tsv":  # open only the files that no run has processed
+            manifest = list_files(spark, args.bids).cache()
+            new = R.new_file_list(manifest, read_ledger(spark, [args.ledger], FILE_LEDGER_SCHEMA))
+            bids = read_bid_tsv(spark, new) if new else None
+        else:
+            bids = _bids(spark, args.bids, args.format)
+        r = R.deal_rollup_job(spark, bids, [args.ledger], args.ledger, args.out, manifest=manifest)
         summary.update(files=len(r.paths), outputs=r.outputs, version=r.version)
     elif args.job == "rollup-catchup":
         r = R.rollup_catchup(spark, _bids(spark, args.bids, args.format), [args.ledger],

@@ -18,6 +18,9 @@ NULL_MARKER = "\\N"
 # Optional sign and digits, then an optional fraction that is dropped.
 _LENIENT_INT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 
+# Decimal notation only: no NaN, infinity, type suffix or hexadecimal.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,8 +63,10 @@ def first_digits_int(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """A double, NULL when the text is not a number."""
-    return _col(c).try_cast("double")
+    """A double from decimal text such as ``-2.5``, ``.5`` or ``1e3``; anything else is NULL."""
+    text = F.trim(_col(c))
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

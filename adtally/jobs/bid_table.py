@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions import DEFAULT_BUCKETS
@@ -29,13 +30,12 @@ def write_bid_table(raw: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
                     mode: str = "overwrite") -> None:
     """Parse and write Parquet partitioned by ``dt``; ``hash_partition`` stays a data column.
 
-    No shuffle: each scan task sorts its rows by day and writes one file per day
-    it holds. Raw files arrive per hour, so a task's split covers one or two
-    days and files stay large; a day holding a large share of the lines is
-    spread over as many tasks as its input splits. Lines without a day go to
-    the null partition.
+    The typed lines are rebalanced by day before the write: adaptive execution
+    splits large days over several tasks and merges small ones, so files are
+    large and no day is written by one task alone. Lines without a day go to the
+    null partition.
     """
-    parse_bid_log(raw, buckets).write.mode(mode).partitionBy("dt").parquet(path)
+    parse_bid_log(raw, buckets).hint("rebalance", F.col("dt")).write.mode(mode).partitionBy("dt").parquet(path)
 
 
 def read_bid_table(spark: SparkSession, path: str) -> DataFrame:

@@ -54,17 +54,13 @@ def mark_days(spark: SparkSession, days: Sequence[str], ledger_out: str,
          .coalesce(1).write.mode("append").parquet(ledger_out))
 
 
-# Largest file list shipped to every task; longer lists use a shuffled semi join.
-MAX_BROADCAST_FILES = 100_000
-
-
 def lines_of_files(spark: SparkSession, bids: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Log lines whose ``src_file`` is one of ``paths``.
 
-    The list was gathered on the driver, so its size is known: up to
-    ``MAX_BROADCAST_FILES`` it is broadcast, beyond that it is joined by shuffle.
+    The smallest and largest path are also pushed to the scan, which then skips
+    the row groups of files that landed before or after the batch.
     """
     files = spark.createDataFrame([(p,) for p in paths], "src_file string")
-    if len(paths) <= MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
+    if paths:
+        bids = bids.where(F.col("src_file").between(min(paths), max(paths)))
     return bids.join(files, "src_file", "left_semi")

@@ -34,5 +34,6 @@ def ad_log_quarantine_job(logs: Mapping[str, DataFrame], quarantine_path: str,
 
 
 def read_quarantine(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a quarantine table back with the given columns."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a quarantine table back with the given text columns; empty when no line was set aside."""
+    return (spark.read.schema(", ".join(f"{c} string" for c in columns)).parquet(path)
+            .select(*columns))

@@ -16,6 +16,7 @@ aggregated on the executors.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -25,13 +26,12 @@ from pyspark.sql import types as T
 
 from adtally.jobs.ledgers import (
     FILE_LEDGER_SCHEMA,
-    MAX_BROADCAST_FILES,
     lines_of_files,
     mark_files,
     read_ledger,
 )
 from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
-from adtally.operators.ledger import ROLLUP_JOB, pending_source_files
+from adtally.operators.ledger import ROLLUP_JOB, new_files, pending_source_files, started
 from adtally.sinks import append_json_batch
 from adtally.storage import read_parquet_if_exists
 
@@ -56,6 +56,7 @@ class BatchResult:
     paths: list[str]
     version: int
     outputs: list[str] = field(default_factory=list)
+    folder: str = ""
 
 
 def _now() -> _dt.datetime:
@@ -68,6 +69,11 @@ def pending_file_list(bids: DataFrame, ledger: DataFrame, job: str = ROLLUP_JOB)
     return sorted((r["path"] for r in rows), key=lambda p: p.encode("utf-8"))
 
 
+def new_file_list(manifest: DataFrame, ledger: DataFrame, job: str = ROLLUP_JOB) -> list[str]:
+    """Sorted paths of a listing that the job has not marked done; no file is opened."""
+    return sorted(r.path for r in new_files(manifest, ledger, job).select("path").collect())
+
+
 def read_rollup_json(spark: SparkSession, path: str) -> DataFrame:
     """Read rollup JSON lines back with the rollup schema."""
     return spark.read.schema(ROLLUP_SCHEMA).json(path)
@@ -75,19 +81,27 @@ def read_rollup_json(spark: SparkSession, path: str) -> DataFrame:
 
 def deal_rollup_job(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[str],
                     ledger_out: str, output_root: str, run_time: _dt.datetime | None = None,
-                    job: str = ROLLUP_JOB) -> BatchResult:
+                    job: str = ROLLUP_JOB, manifest: DataFrame | None = None) -> BatchResult:
     """Roll up every pending file, append one gzip JSON file, then mark the files done.
 
-    With no pending file nothing is written or marked. The rollup is small
+    Candidates are the files of ``manifest`` (``path, size``) or else all that the
+    log has lines of. With no pending file nothing is written or marked. The files are also noted
+    as started before the write, which does not count as done: after a crash
+    between the write and the last step, ``duplicate_batches`` so finds the batch
+    that the next run repeats. The rollup is small
     (deals x banners), so it is written as a single file; ``repartition(1)``
     keeps the aggregation itself parallel.
     """
     run_time = run_time or _now()
     version = int(run_time.timestamp())
     ledger = read_ledger(spark, ledger_paths, FILE_LEDGER_SCHEMA)
-    paths = pending_file_list(bids, ledger, job)
+    if manifest is None:
+        paths = pending_file_list(bids, ledger, job)
+    else:
+        paths = new_file_list(manifest, ledger, job)
     if not paths:
         return BatchResult([], version)
+    mark_files(spark, paths, ledger_out, started(job), version)
     out = append_json_batch(deal_rollup(lines_of_files(spark, bids, paths)), output_root,
                             "deal_rollup", run_time)
     mark_files(spark, paths, ledger_out, job, version)
@@ -104,9 +118,9 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
     smaller than the lines) are staged as a table partitioned by round. Each
     round then sums only its own partition, writes ``round=N`` and marks its
     files done before the next round starts; the run stops when no file is
-    left. Everything goes under ``output_root/run=<version>``, so a rerun after
-    a crash (which starts again at round 1 with the files still pending) never
-    overwrites rounds an earlier run committed.
+    left. Everything goes under a new folder of the run's own (``folder`` of the
+    result), so a rerun after a crash, which starts again at round 1 with the
+    files still pending, never overwrites rounds an earlier run committed.
     """
     run_time = run_time or _now()
     base = int(run_time.timestamp())
@@ -119,30 +133,27 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
     rounds = spark.createDataFrame(
         [(p, n) for n, chunk in enumerate(chunks, start=1) for p in chunk],
         "src_file string, round int")
-    run_root = run_folder(output_root, base)
+    # A ledger version and a folder of its own, also for a retry with the same run time.
+    last = ledger.where(F.col("job") == job).agg(F.max("version")).first()[0]
+    base = result.version = max(base, (last or 0) + 1)
+    run_root = result.folder = f"{output_root.rstrip('/')}/run={base}-{uuid.uuid4().hex[:8]}"
     staged = f"{run_root}/_staged"
     per_file = deal_rollup(lines_of_files(spark, bids, paths), by=["src_file"])
-    (per_file.join(F.broadcast(rounds) if len(paths) <= MAX_BROADCAST_FILES else rounds,
-                   "src_file")
-     .write.mode("overwrite").partitionBy("round").parquet(staged))
+    (per_file.join(rounds, "src_file").repartition("round")
+     .write.partitionBy("round").parquet(staged))
     staged_schema = T.StructType([T.StructField("src_file", T.StringType()),
-                                  *ROLLUP_SCHEMA.fields, T.StructField("round", T.IntegerType())])
+                                  *ROLLUP_SCHEMA.fields])
     for n, chunk in enumerate(chunks, start=1):
         out = f"{run_root}/round={n}"
-        part = spark.read.schema(staged_schema).parquet(staged).where(F.col("round") == n)
-        sum_rollups(part.drop("src_file", "round")).write.mode("overwrite").parquet(out)
+        part = read_parquet_if_exists(spark, f"{staged}/round={n}", staged_schema)
+        sum_rollups(part.drop("src_file")).write.mode("overwrite").parquet(out)
         mark_files(spark, chunk, ledger_out, job, base + n - 1)
         result.outputs.append(out)
     return result
 
 
-def run_folder(output_root: str, version: int) -> str:
-    """The folder one catch-up run writes its rounds under."""
-    return f"{output_root.rstrip('/')}/run={version}"
-
-
 def read_rounds(spark: SparkSession, run_root: str) -> DataFrame:
-    """The rounds of one catch-up run (its ``run=<version>`` folder), with round numbers."""
+    """The rounds of one catch-up run (the ``folder`` of its result), with round numbers."""
     root = run_root.rstrip("/")
     return (spark.read.schema(ROUND_SCHEMA).option("basePath", root)
             .parquet(f"{root}/round=*")
@@ -178,8 +189,6 @@ def deal_totals_upsert(spark: SparkSession, bids: DataFrame, ledger_paths: Seque
     applied_path = f"{totals_root}/_applied"
     applied = read_parquet_if_exists(spark, applied_path, APPLIED_SCHEMA)
     pending_df = spark.createDataFrame([(p,) for p in pending], "path string")
-    if len(pending) <= MAX_BROADCAST_FILES:
-        pending_df = F.broadcast(pending_df)
     applied_pending = {r["path"] for r in
                        applied.join(pending_df, "path", "left_semi").select("path").collect()}
     to_apply = [p for p in pending if p not in applied_pending]

@@ -215,8 +215,8 @@ def unique_users_daily(requests: DataFrame, layout: LogLayout = REQUESTS) -> Dat
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("users")))
 
 
-def approx_unique_users_per_zone_daily(impressions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per UTC day and zone, from impressions."""
+def approx_unique_users_per_zone_daily(impressions: DataFrame, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per UTC day and zone, from impressions."""
     imp = with_day(parse_ad_log(impressions, IMPRESSIONS, {"user_id": IMPRESSIONS.user}))
     return (imp.groupBy("day", "zoneId")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_size))), F.lit(0)).alias("approx_users")))

@@ -303,10 +303,11 @@ def distinct_users_per_deal(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("user_id").alias("users")))
 
 
-def approx_distinct_users_per_deal(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per deal (one pass, no exact shuffle)."""
+def approx_distinct_users_per_deal(raw: DataFrame, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per deal; sketches of small deals stay small."""
     return (_deal_users(raw).groupBy("deal_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+            .agg(F.coalesce(F.hll_sketch_estimate(
+                F.hll_sketch_agg("user_id", F.lit(log2_size))), F.lit(0)).alias("approx_users")))
 
 
 # ---------------------------------------------------------------- quantiles

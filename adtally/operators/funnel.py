@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adtally.functions import (
     country_bucket,
     day_key_to_date,
+    lenient_double,
     programmatic_flag,
     ratio,
     utc_date,
@@ -64,7 +65,7 @@ def resolve_floor(token: Column, request_floor: Column) -> Column:
 
     A missing or non-numeric part, or a deferred NULL floor, gives -1.0.
     """
-    p = F.try_element_at(F.split(token, "__"), F.lit(2)).try_cast("double")
+    p = lenient_double(F.try_element_at(F.split(token, "__"), F.lit(2)))
     return F.coalesce(F.when(p == 0, request_floor).otherwise(p), F.lit(UNRESOLVED_FLOOR))
 
 

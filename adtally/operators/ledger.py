@@ -19,6 +19,11 @@ UPSTREAM_JOB = "request_funnel"
 EXPLOSION_JOB = "deal_explosion"
 
 
+def started(job: str) -> str:
+    """The ledger's job name for files that a run of ``job`` took up, whether or not it finished."""
+    return f"{job}:started"
+
+
 def done_paths(ledger: DataFrame, job: str) -> DataFrame:
     """Distinct paths the job has marked done."""
     return ledger.where(F.col("job") == job).select("path").distinct()
@@ -88,12 +93,12 @@ def duplicate_batches(ledger: DataFrame, bids: DataFrame, job: str = ROLLUP_JOB)
     """Batches (ledger versions) that re-marked files an earlier batch already marked.
 
     A rollup batch appended twice, after a crash between its output write and its
-    ledger commit, shows up as files marked by two versions. Per later version:
+    ledger commit, shows up as files that two versions marked as started or done. Per later version:
     ``files`` in the batch, ``repeated_files`` already marked by an earlier
     version, ``first_version`` the earliest such version and ``lines_counted_twice``,
     the log lines of the repeated files that the later batch counted again.
     """
-    marks = ledger.where(F.col("job") == job).select("path", "version").distinct()
+    marks = ledger.where(F.col("job").isin(job, started(job))).select("path", "version").distinct()
     w = Window.partitionBy("path")
     tagged = marks.withColumn("first_version", F.min("version").over(w))
     lines = (bids.groupBy(F.col("src_file").alias("path"))
@@ -107,3 +112,26 @@ def duplicate_batches(ledger: DataFrame, bids: DataFrame, job: str = ROLLUP_JOB)
                  F.coalesce(F.sum(F.when(repeated, F.col("lines"))), F.lit(0))
                  .alias("lines_counted_twice"))
             .where(F.col("repeated_files") > 0))
+
+
+def landing_differences(announced: DataFrame, listed: DataFrame, bids: DataFrame,
+                        prefix: str = "", suffix: str = "") -> DataFrame:
+    """Files that only notifications or only the listing know, or whose sizes differ.
+
+    ``announced`` and ``listed`` have ``path, size``; a path announced more than
+    once counts with its largest size. ``lines`` is how many log lines came from
+    the file. An announcement without a size agrees with any.
+    """
+    def sizes(files: DataFrame, name: str) -> DataFrame:
+        return (files.where(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
+                .groupBy("path").agg(F.max("size").alias(name), F.lit(True).alias(f"is_{name}")))
+
+    finding = (F.when(F.col("is_announced_size").isNull(), "not_announced")
+               .when(F.col("is_listed_size").isNull(), "not_listed")
+               .when(F.col("announced_size") != F.col("listed_size"), "size_differs"))
+    lines = bids.groupBy(F.col("src_file").alias("path")).agg(F.count(F.lit(1)).alias("lines"))
+    return (sizes(announced, "announced_size").join(sizes(listed, "listed_size"), "path", "full")
+            .withColumn("finding", finding).where(F.col("finding").isNotNull())
+            .join(lines, "path", "left")
+            .select("path", "finding", "announced_size", "listed_size",
+                    F.coalesce("lines", F.lit(0)).alias("lines")))

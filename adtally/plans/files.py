@@ -68,6 +68,13 @@ def duplicate_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "bid_log"))
 
 
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid-log files on which notifications and the bucket listing disagree, with their loaded lines."""
+    return L.landing_differences(notification_file_manifest(spark, data_dir),
+                                 read_table(spark, data_dir, "landing_files"),
+                                 read_table(spark, data_dir, "bid_log"), BID_FILE_PREFIX, BID_FILE_SUFFIX)
+
+
 # --------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what each report returns.
 
@@ -150,3 +157,15 @@ WHERE NOT json_valid(body) OR msg IS NULL OR NOT json_valid(msg)
    OR NOT list_bool_or(list_transform(CAST(recs AS JSON[]),
           lambda x: COALESCE(json_extract_string(x, '$.eventName') = 'ObjectCreated:Put',
                              false)))"""
+
+LANDING_RECONCILIATION_SQL = f"""WITH {_RECORDS_CTE},
+a AS (SELECT path, MAX(size) AS announced_size FROM p
+      WHERE starts_with(path, '{BID_FILE_PREFIX}') AND ends_with(path, '{BID_FILE_SUFFIX}') GROUP BY path),
+l AS (SELECT path, size AS listed_size FROM landing_files
+      WHERE starts_with(path, '{BID_FILE_PREFIX}') AND ends_with(path, '{BID_FILE_SUFFIX}')),
+f AS (SELECT path, 'not_announced' AS finding, NULL AS announced_size, listed_size FROM l
+      WHERE path NOT IN (SELECT path FROM a)
+      UNION ALL SELECT path, 'not_listed', announced_size, NULL FROM a WHERE path NOT IN (SELECT path FROM l)
+      UNION ALL SELECT path, 'size_differs', announced_size, listed_size FROM a JOIN l USING (path)
+      WHERE announced_size <> listed_size)
+SELECT f.*, (SELECT COUNT(*) FROM bid_log WHERE src_file = f.path) AS lines FROM f"""

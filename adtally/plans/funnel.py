@@ -97,9 +97,9 @@ x AS (
        publisher_ut_placement_group_id AS ut_placement_group_id,
        response_selected_ad_unit_id AS ad_unit_id,
        {_MEASURES},
-       COALESCE(CASE WHEN TRY_CAST(string_split(token, '__')[2] AS DOUBLE) = 0
+       COALESCE(CASE WHEN {S.dbl("string_split(token, '__')[2]")} = 0
                      THEN request_deal_floor_price
-                     ELSE TRY_CAST(string_split(token, '__')[2] AS DOUBLE) END,
+                     ELSE {S.dbl("string_split(token, '__')[2]")} END,
                 -1.0) AS request_deal_floor_price
   FROM tok)"""
 

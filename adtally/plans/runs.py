@@ -28,7 +28,9 @@ from adtally.operators.funnel import explode_funnel_deals
 from adtally.plans.adlogs import LOG_TABLES
 from adtally.plans import sql_snippets as SQL
 from adtally.plans.funnel import HISTORY_DEPTH, RUN_DATE
-from adtally.sources import name_request_cells, read_table, spread_small_scan, table_path
+from adtally.plans.files import BID_FILE_PREFIX, BID_FILE_SUFFIX
+from adtally.sources import name_request_cells, read_table, table_path
+from adtally.sources.files import recent_files
 from adtally.storage import run_database, run_dir
 from adtally.streaming import jobs as S
 from adtally.streaming.sources import parquet_stream, table_schema
@@ -39,10 +41,13 @@ def _ledger_sources(data_dir: str, run: str, table: str) -> tuple[list[str], str
     return [table_path(data_dir, table), own], own
 
 
-def _stream_of(spark: SparkSession, data_dir: str, table: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = table_schema(spark, table_path(data_dir, table))
-    return parquet_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger)
+def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream a table stored as one file or as a folder of part files.
+
+    A file stream takes a single file only through a pattern, hence ``parque[t]``.
+    """
+    path = table_path(data_dir, table)
+    return parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", table_schema(spark, path))
 
 
 # ------------------------------------------------------------------ rollups
@@ -58,6 +63,19 @@ def deal_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.read_rollup_json(spark, result.outputs[0])
 
 
+def landed_files_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll up the recent files of the landing listing that no run has processed; return the batch."""
+    run = run_dir(spark, "landed_files_rollup_job")
+    ledgers, own = _ledger_sources(data_dir, run, "file_ledger")
+    landed = recent_files(read_table(spark, data_dir, "landing_files"), RUN_DATE, HISTORY_DEPTH,
+                          BID_FILE_PREFIX, BID_FILE_SUFFIX)
+    result = R.deal_rollup_job(spark, read_table(spark, data_dir, "bid_log"), ledgers, own,
+                               f"{run}/out", manifest=landed)
+    if not result.outputs:
+        return spark.createDataFrame([], R.ROLLUP_SCHEMA)
+    return R.read_rollup_json(spark, result.outputs[0])
+
+
 def rollup_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up the pending backlog in rounds of twenty files; return every round."""
     run = run_dir(spark, "rollup_catchup")
@@ -66,7 +84,7 @@ def rollup_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
                               f"{run}/rounds", round_size=20)
     if not result.outputs:
         return spark.createDataFrame([], R.ROUND_SCHEMA)
-    return R.read_rounds(spark, R.run_folder(f"{run}/rounds", result.version))
+    return R.read_rounds(spark, result.folder)
 
 
 def deal_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,15 +152,14 @@ def hourly_complete_event_counts_job(spark: SparkSession, data_dir: str) -> Data
 def bid_log_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed bid table as Parquet by day; return it read back."""
     run = run_dir(spark, "bid_log_to_parquet")
-    write_bid_table(spread_small_scan(read_table(spark, data_dir, "bid_log")), f"{run}/bid_table")
+    write_bid_table(read_table(spark, data_dir, "bid_log"), f"{run}/bid_table")
     return read_bid_table(spark, f"{run}/bid_table")
 
 
 def bid_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing bid lines and store clean ones typed; return the quarantine."""
     run = run_dir(spark, "bid_log_quarantine")
-    _bid_quarantine_job(spread_small_scan(read_table(spark, data_dir, "bid_log")),
-                        f"{run}/quarantine",
+    _bid_quarantine_job(read_table(spark, data_dir, "bid_log"), f"{run}/quarantine",
                         f"{run}/bid_table")
     return read_quarantine(spark, f"{run}/quarantine", ["rawid", "src_file", "reason"])
 
@@ -170,7 +187,7 @@ def privacy_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bid log's files through the rollup; return the batch outputs summed."""
     run = run_dir(spark, "deal_rollup_stream")
-    q = S.deal_rollup_stream(_stream_of(spark, data_dir, "bid_log", 1), f"{run}/out",
+    q = S.deal_rollup_stream(_stream_of(spark, data_dir, "bid_log"), f"{run}/out",
                              f"{run}/checkpoint")
     S.run_until_done(q)
     return S.read_stream_rollup(spark, f"{run}/out")
@@ -179,7 +196,7 @@ def deal_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream request lines into hourly counts kept current; return the counts."""
     run = run_dir(spark, "hourly_request_counts_stream")
-    q = S.hourly_counts_stream(_stream_of(spark, data_dir, "ad_requests", 1), f"{run}/out",
+    q = S.hourly_counts_stream(_stream_of(spark, data_dir, "ad_requests"), f"{run}/out",
                                f"{run}/checkpoint")
     S.run_until_done(q)
     return S.read_current_counts(spark, f"{run}/out")
@@ -188,7 +205,7 @@ def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
 def notification_manifest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream notifications into manifest rows; return the rows written."""
     run = run_dir(spark, "notification_manifest_stream")
-    q = S.notification_manifest_stream(_stream_of(spark, data_dir, "storage_notifications", 1),
+    q = S.notification_manifest_stream(_stream_of(spark, data_dir, "storage_notifications"),
                                        f"{run}/out", f"{run}/checkpoint")
     S.run_until_done(q)
     return S.read_manifest(spark, f"{run}/out")
@@ -197,7 +214,7 @@ def notification_manifest_stream(spark: SparkSession, data_dir: str) -> DataFram
 def privacy_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream request lines into the request table; return the access ids emitted."""
     run = run_dir(spark, "privacy_access_stream")
-    q = S.privacy_access_stream(_stream_of(spark, data_dir, "privacy_requests", 1),
+    q = S.privacy_access_stream(_stream_of(spark, data_dir, "privacy_requests"),
                                 f"{run}/requests", f"{run}/ids", f"{run}/checkpoint")
     S.run_until_done(q)
     return S.read_access_ids(spark, f"{run}/ids")
@@ -220,6 +237,13 @@ SELECT deal AS thirdPartyDealId,
 FROM b WHERE {SQL.VALID_DEAL} AND src_file IN (SELECT path FROM pending)
 GROUP BY deal, banner"""
 
+LANDED_FILES_ROLLUP_SQL = PENDING_FILES_ROLLUP_SQL.replace(_PENDING_CTE, f"""pending AS (
+  SELECT path FROM landing_files
+  WHERE path LIKE '{BID_FILE_PREFIX}%' AND path LIKE '%{BID_FILE_SUFFIX}'
+    AND TRY_STRPTIME(regexp_extract(path, '/dt=([0-9]{{8}})/', 1), '%Y%m%d')
+        BETWEEN DATE '2024-03-07' AND DATE '2024-03-14'
+    AND path NOT IN (SELECT path FROM file_ledger WHERE job = 'deal_rollup'))""")
+
 ROLLUP_CATCHUP_SQL = f"""WITH {_PENDING_CTE},
 rounds AS (
   SELECT path, CAST((ROW_NUMBER() OVER (ORDER BY path) - 1) // 20 + 1 AS INTEGER) AS round

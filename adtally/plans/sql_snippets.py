@@ -36,7 +36,8 @@ def digits_int(x: str) -> str:
 
 def dbl(x: str) -> str:
     """A double, NULL when not numeric."""
-    return f"TRY_CAST({x} AS DOUBLE)"
+    pattern = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+    return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS DOUBLE) END)"
 
 
 def bid_day(ts: str) -> str:

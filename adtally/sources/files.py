@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """A ``(path, size)`` manifest of the files under ``root``, read from the listing only.
 
-    Uses the ``binaryFile`` source and selects ``path`` and ``length`` only, so no
-    file content is read. ``glob`` filters file names (for example ``*.tsv.gz``).
+    Uses the ``binaryFile`` source and selects paths and lengths only, so no
+    file content is read; paths are spelled as in ``src_file``. ``glob`` filters file names (for example ``*.tsv.gz``).
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root).select(F.col("path"), F.col("length").alias("size"))
+    return reader.load(root).select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size"))
 
 
 def day_window(run_date: str, history_depth: int) -> list[str]:

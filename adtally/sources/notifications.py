@@ -28,11 +28,26 @@ _RECORD = T.StructType([
     ])),
 ])
 _MESSAGE = T.StructType([T.StructField("Records", T.ArrayType(_RECORD))])
-_BODY = T.StructType([T.StructField("Message", T.StringType())])
+
+
+def _valid(text: Column) -> Column:
+    """The text if it is one valid JSON value, else NULL.
+
+    The parser stops at the end of the first value and forgives loose quoting
+    there. As the first of exactly two elements of an array, the text has neither
+    of these ways out.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", 0]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNotNull() & F.try_variant_get(
+        parsed, "$[2]", "variant").isNull()
+    return F.when(alone, text)
 
 
 def _message(body: Column) -> Column:
-    return F.from_json(body, _BODY)["Message"]
+    """The ``Message`` of a valid body, if it is a string that holds valid JSON."""
+    parsed = F.try_parse_json(_valid(body))
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.Message", "variant"))
+    return _valid(F.when(kind == "STRING", F.try_variant_get(parsed, "$.Message", "string")))
 
 
 def records(body: Column | str) -> Column:
@@ -70,8 +85,7 @@ def notification_problem(body: Column | str) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     msg = _message(body)
     recs = F.from_json(msg, _MESSAGE)["Records"]
-    bad_json = F.try_parse_json(body).isNull() | msg.isNull() | F.try_parse_json(msg).isNull()
-    return (F.when(bad_json, F.lit("bad_json"))
+    return (F.when(msg.isNull(), F.lit("bad_json"))
             .when(recs.isNull() | (F.size(recs) == 0), F.lit("no_records"))
             .when(~F.exists(recs, lambda r: F.coalesce(r["eventName"] == CREATED_EVENT,
                                                        F.lit(False))),

@@ -30,21 +30,3 @@ def scan_dates(spark: SparkSession, table: str, dates: Sequence[str],
     and read.
     """
     return spark.table(table).where(F.col(column).isin(list(dates)))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when a scan yields fewer partitions than there are cores.
-
-    Row-wise, CPU-heavy steps (typing 43 columns, decoding URLs) then use every
-    core even when the input is one file of a few row groups. A large input
-    already has far more splits than cores and is returned unchanged, so no
-    shuffle is added at scale. Aggregations do not need this: they combine
-    rows inside each scan task before their shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (remote clients) keep the scan as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)

@@ -24,6 +24,7 @@ from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
 from adtally.operators.privacy import request_ids
 from adtally.sources.notifications import notifications_to_manifest
 from adtally.sources.privacy import REQUEST_COLUMNS, name_request_cells
+from adtally.storage import read_parquet_if_exists
 from adtally.streaming.sources import bid_tsv_stream
 
 
@@ -70,7 +71,7 @@ def incremental_deal_rollup(spark: SparkSession, landing: str, out_root: str, ch
 def read_stream_rollup(spark: SparkSession, out_root: str) -> DataFrame:
     """The batch outputs summed per deal and banner."""
     schema = T.StructType([*ROLLUP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    return sum_rollups(spark.read.schema(schema).parquet(out_root)).select(*ROLLUP_COLUMNS)
+    return sum_rollups(read_parquet_if_exists(spark, out_root, schema)).select(*ROLLUP_COLUMNS)
 
 
 # ---------------------------------------------------------- hourly counts
@@ -96,7 +97,7 @@ def hourly_counts_stream(lines: DataFrame, out_root: str, checkpoint: str,
 def read_current_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Each group's count from the latest batch that updated it."""
     schema = T.StructType([*COUNT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    updates = spark.read.schema(schema).parquet(out_root)
+    updates = read_parquet_if_exists(spark, out_root, schema)
     keys = ["intervalStart", "zoneId", "bannerId"]
     return (updates.groupBy(*keys)
             .agg(F.max_by("count", "batch_id").alias("count"))
@@ -147,4 +148,5 @@ def read_request_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 def read_access_ids(spark: SparkSession, ids_root: str) -> DataFrame:
     """Read the streamed access ids back."""
-    return spark.read.schema("Id string").parquet(ids_root).select("Id")
+    schema = T.StructType([T.StructField("Id", T.StringType())])
+    return read_parquet_if_exists(spark, ids_root, schema).select("Id")

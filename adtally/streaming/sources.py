@@ -9,24 +9,24 @@ from pyspark.sql import types as T
 from adtally.sources.tsv import BID_LOG_COLUMNS, string_schema
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                   file_glob: str | None = None,
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream new Parquet files of ``folder`` (optionally only names matching ``file_glob``)."""
+    """Stream new Parquet files of a folder or path pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def tsv_stream(spark: SparkSession, folder: str, schema: T.StructType,
                file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream new headerless TSV files of ``folder`` with a fixed all-string schema."""
+    """Stream new headerless TSV files of ``folder`` with a fixed all-string schema.
+
+    Of a file that cannot be read to its end, the lines before the break are kept.
+    """
     reader = (spark.readStream.schema(schema).option("sep", "\t").option("header", "false")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true"))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -49,8 +49,8 @@ def test_deal_rollup_job_runs_once_per_file(spark, sf_tiny, tmp_path):
     got = R.read_rollup_json(spark, first.outputs[0])
     assert _rows(got) == _rows(deal_rollup(_pending_lines(spark, sf_tiny)))
     marks = spark.read.parquet(str(tmp_path / "ledger"))
-    assert marks.count() == len(first.paths)
-    assert {r["job"] for r in marks.collect()} == {"deal_rollup"}
+    assert sorted((r.job, r.path) for r in marks.collect()) == sorted(
+        (job, path) for job in ("deal_rollup", "deal_rollup:started") for path in first.paths)
     second = R.deal_rollup_job(spark, bids, ledgers, str(tmp_path / "ledger"),
                                str(tmp_path / "out2"), run_time=RUN + dt.timedelta(hours=1))
     assert second.paths == [] and second.outputs == []
@@ -64,7 +64,7 @@ def test_rollup_catchup_rounds(spark, sf_small, tmp_path):
                               str(tmp_path / "rounds"), round_size=5, run_time=RUN)
     n_rounds = len(result.outputs)
     assert n_rounds == -(-len(result.paths) // 5) and n_rounds >= 2
-    rounds = R.read_rounds(spark, R.run_folder(str(tmp_path / "rounds"), result.version))
+    rounds = R.read_rounds(spark, result.folder)
     assert sorted(r[0] for r in rounds.select("round").distinct().collect()) == \
         list(range(1, n_rounds + 1))
     summed = R.sum_rollups(rounds.drop("round"))
@@ -217,7 +217,7 @@ def test_rollup_catchup_reruns_keep_earlier_rounds(spark, sf_small, tmp_path):
     second = R.rollup_catchup(spark, bids, ledgers, str(tmp_path / "ledger"),
                               str(tmp_path / "rounds"), 5, RUN + dt.timedelta(hours=1))
     assert len(first.paths) == 7 and len(second.paths) == len(pending) - 7
-    both = R.read_rounds(spark, R.run_folder(str(tmp_path / "rounds"), first.version)).unionByName(
-        R.read_rounds(spark, R.run_folder(str(tmp_path / "rounds"), second.version)))
+    both = R.read_rounds(spark, first.folder).unionByName(
+        R.read_rounds(spark, second.folder))
     assert _rows(R.sum_rollups(both.drop("round"))) == \
         _rows(deal_rollup(_pending_lines(spark, sf_small)))

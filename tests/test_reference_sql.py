@@ -8,6 +8,8 @@ from adtally.plans import adlogs, bids, files, funnel, privacy, runs
 from tests.compare import diff, duck_rows, duckdb_connection, spark_rows
 
 PAIRS = {
+    "landing_reconciliation": (files.landing_reconciliation, files.LANDING_RECONCILIATION_SQL),
+    "landed_files_rollup": (runs.landed_files_rollup_job, runs.LANDED_FILES_ROLLUP_SQL),
     "deal_rollup": (bids.deal_rollup, bids.DEAL_ROLLUP_SQL),
     "valid_deal_bids": (bids.valid_deal_bids, bids.VALID_DEAL_BIDS_SQL),
     "deal_rollup_daily": (bids.deal_rollup_daily, bids.DEAL_ROLLUP_DAILY_SQL),

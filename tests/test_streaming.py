@@ -81,10 +81,10 @@ def test_hourly_counts_stream_restart(spark, sf_tiny, tmp_path):
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     _land(tmp_path / "parts", landing, ["part0", "part1"])
     S.run_until_done(S.hourly_counts_stream(parquet_stream(spark, str(landing), schema,
-                                                           "*.parquet", 1), out, cp))
+                                                           1), out, cp))
     _land(tmp_path / "parts", landing, ["part2"])
     S.run_until_done(S.hourly_counts_stream(parquet_stream(spark, str(landing), schema,
-                                                           "*.parquet", 1), out, cp))
+                                                           1), out, cp))
     want = A.hourly_counts(A.parse_ad_log(read_table(spark, sf_tiny, "ad_requests"), A.REQUESTS))
     assert _rows(S.read_current_counts(spark, out)) == _rows(want)
 
@@ -95,10 +95,10 @@ def test_notification_stream_restart(spark, sf_small, tmp_path):
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     _land(tmp_path / "parts", landing, ["part0"])
     S.run_until_done(S.notification_manifest_stream(
-        parquet_stream(spark, str(landing), schema, "*.parquet", 1), out, cp))
+        parquet_stream(spark, str(landing), schema, 1), out, cp))
     _land(tmp_path / "parts", landing, ["part1"])
     S.run_until_done(S.notification_manifest_stream(
-        parquet_stream(spark, str(landing), schema, "*.parquet", 1), out, cp))
+        parquet_stream(spark, str(landing), schema, 1), out, cp))
     want = notifications_to_manifest(read_table(spark, sf_small, "storage_notifications"))
     assert _rows(S.read_manifest(spark, out)) == _rows(want)
 
@@ -109,10 +109,10 @@ def test_privacy_stream_restart(spark, sf_small, tmp_path):
     table, ids, cp = str(tmp_path / "table"), str(tmp_path / "ids"), str(tmp_path / "cp")
     _land(tmp_path / "parts", landing, ["part0"])
     S.run_until_done(S.privacy_access_stream(
-        parquet_stream(spark, str(landing), schema, "*.parquet", 1), table, ids, cp))
+        parquet_stream(spark, str(landing), schema, 1), table, ids, cp))
     _land(tmp_path / "parts", landing, ["part1"])
     S.run_until_done(S.privacy_access_stream(
-        parquet_stream(spark, str(landing), schema, "*.parquet", 1), table, ids, cp))
+        parquet_stream(spark, str(landing), schema, 1), table, ids, cp))
     raw = read_table(spark, sf_small, "privacy_requests")
     assert S.read_request_table(spark, table).count() == raw.count()
     want = request_ids(name_request_cells(raw))
