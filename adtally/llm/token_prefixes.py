@@ -9,6 +9,7 @@ truncation has, and how much text fits a budget, without encoding again.
 
 from __future__ import annotations
 
+import gc
 import json
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from adtally.llm.arrow_text import packed, slices
 
 #: Units remembered by a task's process; beyond that it starts anew.
 REMEMBERED_UNITS = 300_000
+#: Bytes of a word's beginning that are looked up.
+_HEAD = 6
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How the vocabulary's own splitter cuts a text.
@@ -60,6 +63,7 @@ class PrefixCounter:
     def _forget(self) -> None:
         self._steps: dict[str, bytes] = {}
         self._pieces: dict[str, list[int]] = {}
+        self._heads: dict[bytes, tuple[list[bytes], list[int]]] = {}
 
     def _merge_leaves(self, left: bytes, right: bytes) -> bool:
         """Whether the tokenizer leaves these two tokens as they are when they follow each other."""
@@ -76,15 +80,20 @@ class PrefixCounter:
         if (known := self._pieces.get(piece)) is not None:
             return known
         data = piece.encode()
-        last, counts = [b""], [0]
+        # Words that begin alike share what is known of their beginnings.
+        head = data[:_HEAD]
+        last, counts = self._heads.get(head, ([b""], [0]))
+        last, counts = last.copy(), counts.copy()
         tokens, stays, longest = self._tokens, self._stays, self._longest
-        for end in range(1, len(data) + 1):
+        for end in range(len(last), len(data) + 1):
             for start in range(end - longest if end > longest else 0, end):
                 token = data[start:end]
                 if token in tokens and stays(last[start], token):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
+            if end == _HEAD:
+                self._heads[head] = last.copy(), counts.copy()
         found = counts[1:]
         if len(data) > len(piece):
             found = [n for i, n in enumerate(found, 1) if i == len(data) or data[i] & 0xC0 != 0x80]
@@ -141,7 +150,11 @@ class PrefixCounter:
         lists = pc.split_pattern(plain, " ")
         words = lists.flatten().dictionary_encode()
         codes = np.asarray(words.indices)
-        steps = [self._known(" " + w) for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        gc.disable()  # many small lists without a cycle among them
+        try:
+            steps = [self._known(" " + w) for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        finally:
+            gc.enable()
         lengths = np.fromiter(map(len, steps), np.int64, len(steps))
         flat = np.frombuffer(b"".join(steps), np.int8)
         firsts = np.concatenate(([0], np.cumsum(lengths)))[codes]
