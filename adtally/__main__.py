@@ -122,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> dict:
     if args.job == "deal-rollup":
         manifest = None
         if args.format == "tsv":  # open only the files that no run has processed
-            manifest = list_files(spark, args.bids).cache()
+            manifest = list_files(spark, args.bids)
             new = R.new_file_list(manifest, read_ledger(spark, [args.ledger], FILE_LEDGER_SCHEMA))
             bids = read_bid_tsv(spark, new) if new else None
         else:

@@ -81,3 +81,22 @@ def test_hourly_stream_command(spark, tmp_path):
     assert main(args)["groups"] == 2
     got = sorted(tuple(r) for r in read_current_counts(spark, str(tmp_path / "out")).collect())
     assert got == [(1704189600000, 12, 7, 3), (1704193200000, 12, 7, 1)]
+
+
+def test_deal_rollup_of_landed_files_opens_only_new_ones(spark, tmp_path):
+    from adtally.jobs.rollup import read_rollup_json
+    from adtally.operators.bids import deal_rollup
+    from adtally.sources import read_bid_tsv
+    from tests.test_streaming import FILE_ROWS, _write_bid_file
+    landing = tmp_path / "landing" / "dt=20240302"
+    args = ["deal-rollup", "--format", "tsv", "--bids", str(tmp_path / "landing"),
+            "--ledger", str(tmp_path / "ledger")]
+    _write_bid_file(landing, "a.tsv", FILE_ROWS[0])
+    assert main([*args, "--out", str(tmp_path / "first")])["files"] == 1
+    _write_bid_file(landing, "a.tsv", FILE_ROWS[1])  # would show if the file were read again
+    _write_bid_file(landing, "b.tsv", FILE_ROWS[2])
+    second = main([*args, "--out", str(tmp_path / "second")])
+    assert second["files"] == 1
+    assert sorted(read_rollup_json(spark, second["outputs"][0]).collect()) == sorted(
+        deal_rollup(read_bid_tsv(spark, str(landing / "b.tsv"))).collect())
+    assert main([*args, "--out", str(tmp_path / "third")])["files"] == 0
