@@ -169,12 +169,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, blocks, texts, last = _layout(batch)
+            words, blocks, texts, _ = _layout(batch)
             kept = weight[words] > 0
             words, blocks = words[kept], blocks[kept]
-            hits = _projected(words, blocks, len(texts), random.value)
-            order = np.argsort(words, kind="stable")
-            out += _projected(blocks[order], words[order], size, hits)
+            step = max(1, (1 << 20) // size)  # passages whose word counts make a small dense matrix
+            cuts = np.searchsorted(blocks, np.arange(0, len(texts) + step, step))
+            for i, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+                cells = (blocks[start:end] - i * step) * size + words[start:end]
+                counts = np.bincount(cells, minlength=step * size).reshape(step, size).astype(np.float32)
+                out += counts.T @ (counts @ random.value)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(0, size, 256)),
                                           packed([out[a:a + 256] for a in range(0, size, 256)])], ["first", "part"])
 
