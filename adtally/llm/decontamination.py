@@ -203,6 +203,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(batches):
         suite, (basis, items) = shared.value, latent.value
+        vocabularies = [frozenset(passage.tolist()) for passage in suite.passages]
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -218,6 +219,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     window += first
                     passage = words[ends[window]:ends[window + 1 if last[window] else window + 2]]
                     wanted, answer = suite.passages[item], suite.answers[item]
+                    # A common subsequence has no more words than the passage has of the item's.
+                    if sum(map(vocabularies[item].__contains__, passage.tolist())) / len(wanted) < LEAST_OVERLAP:
+                        continue
                     telling = wanted[weight[wanted] > 0]  # common words follow each other in any text
                     share = common_subsequence(wanted, passage) / len(wanted)
                     if (share >= LEAST_OVERLAP
