@@ -26,7 +26,7 @@ from adtally.storage import run_dir
 PASSAGE_WORDS = 64
 #: Directions kept of the decomposition, and directions tried beyond them.
 RANK, OVERSAMPLE = 224, 32
-#: Words in more than this share of corpus passages say nothing about a passage's topic.
+#: Words in more than this share of corpus passages do not tell by themselves that an item is there.
 COMMON = 0.1
 #: Cosine from which a passage is compared word by word.
 LEAST_COSINE = 0.25
@@ -157,7 +157,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seen = located.select("words", "sizes").mapInArrow(count, "passages long, counts binary").toArrow()
     passages = 1 + sum(seen["passages"].to_pylist())
     frequency = sum((np.frombuffer(c, np.int64) for c in seen["counts"].to_pylist()), np.zeros(size, np.int64))
-    weight = np.where(frequency > COMMON * passages + 1, 0, np.log(passages / (1 + frequency)) + 1).astype(np.float32)
+    # Frequent words weigh little but never nothing: they may be those of an item that many documents hold.
+    weight = (np.log(np.maximum(1, passages / (1 + frequency))) + 1).astype(np.float32)
+    common = frequency > COMMON * passages + 1
 
     rng = np.random.default_rng(7)
     trial = rng.standard_normal((size, min(size, RANK + OVERSAMPLE))).astype(np.float32) * weight[:, None]
@@ -170,8 +172,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             words, blocks, texts, _ = _layout(batch)
-            kept = weight[words] > 0
-            words, blocks = words[kept], blocks[kept]
             step = max(1, (1 << 20) // size)  # passages whose word counts make a small dense matrix
             cuts = np.searchsorted(blocks, np.arange(0, len(texts) + step, step))
             for i, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -208,8 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             words, blocks, texts, last = _layout(batch)
-            kept = weight[words] > 0
-            vectors = _windows(_projected(words[kept], blocks[kept], len(texts), basis), last)
+            vectors = _windows(_projected(words, blocks, len(texts), basis), last)
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             ends = np.searchsorted(blocks, np.arange(len(texts) + 1))
             found: dict[int, dict[int, float]] = {}
@@ -222,7 +221,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     # A common subsequence has no more words than the passage has of the item's.
                     if sum(map(vocabularies[item].__contains__, passage.tolist())) / len(wanted) < LEAST_OVERLAP:
                         continue
-                    telling = wanted[weight[wanted] > 0]  # common words follow each other in any text
+                    telling = wanted[~common[wanted]]  # common words follow each other in any text
                     share = common_subsequence(wanted, passage) / len(wanted)
                     if (share >= LEAST_OVERLAP
                             and common_subsequence(telling, passage) >= LEAST_OVERLAP * len(telling)

@@ -46,3 +46,21 @@ def test_planted_passages_are_found_and_clean_documents_are_not(spark):
     assert set(got) == set(want)
     assert all(want[d] in r.item_ids and r.overlap >= 0.7 for d, r in got.items())
     assert find_leaks(df.limit(0), suite).count() == find_leaks(df, suite.limit(0)).count() == 0
+
+
+def test_a_passage_in_a_third_of_all_short_documents_is_found(spark):
+    rng = random.Random(8)
+    def prose(n):
+        return [rng.choice(["the", "of", "and"]) if rng.random() < 0.3 else f"w{int(rng.random() ** 3 * 8000)}"
+                for _ in range(n)]
+    items = [(i, " ".join(prose(rng.randint(15, 60)))) for i in range(200)]
+    docs = []
+    for i in range(1500):
+        words = prose(rng.randint(20, 90))
+        if i % 3 == 0:
+            at = rng.randint(0, len(words))
+            words[at:at] = items[7][1].split()
+        docs.append((i, " ".join(words)))
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
+                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id for r in got if 7 in r.item_ids} == set(range(0, 1500, 3))
