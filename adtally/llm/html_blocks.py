@@ -6,10 +6,12 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
-#: A comment, an element whose content is no text, or a tag with its attributes.
+#: A comment, an empty drawing (only there does a slash close the element), an element whose content is no text,
+#: or a tag with its attributes.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|title|textarea|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|<svg(?:\s(?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+(?=[\s>])))*)?/>"
+    r"|<(script|style|template|noscript|svg|iframe|title|textarea|select|object)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)

@@ -48,3 +48,13 @@ def test_odd_rows(spark, model):
                                   "page_id long, url string, html string")
     assert {(r.text, r.n_chars) for r in extract_text(pages, model).collect()} <= {("", 0), ("\0<a", 3), ("\0", 1)}
     assert extract_text(pages.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize("before", [
+    "<svg-icon></svg-icon>", "<svg-icon name='x'/>", "<select-box>", "<template-view></template-view>", "<svg/>",
+    "<svg viewBox='0 0 1 1' />", "<svg class=\"a>b\"/>", "<svg><path d='M0'/><title>no</title></svg>",
+    "<svg><svg/><text>no</text></svg>", "<script src=x />no</script>",
+    "<svg data-x=a/>no</svg>"])
+def test_text_behind_icons_and_custom_elements(before):
+    page = f"<body>{before}<article><p>Rain fell all day.</p></article><svg></svg><p>It stopped.</p></body>"
+    assert [b.text for b in blocks(page)] == ["Rain fell all day.", "It stopped."]
