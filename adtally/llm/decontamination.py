@@ -3,8 +3,9 @@
 Retrieval is latent semantic: passages are TF-IDF vectors over the benchmark's
 vocabulary, a randomised singular value decomposition, computed over all
 passages of the corpus and the benchmark, gives their main directions, and
-passages close to a benchmark item by cosine there are its candidates. A
-candidate counts when the item's words follow each other in it in the item's
+passages close to a benchmark item by cosine there are its candidates. Short
+items are sought in short passages too, where other words do not outweigh them,
+and the directions grow in number with the benchmark. A candidate counts when the item's words follow each other in it in the item's
 order (longest common subsequence) and the item's answer, its last sentence, is
 there too.
 """
@@ -24,8 +25,10 @@ from adtally.storage import run_dir
 
 #: Longest passage of a benchmark item, in words; longer items are cut into several.
 PASSAGE_WORDS = 64
-#: Directions kept of the decomposition, and directions tried beyond them.
-RANK, OVERSAMPLE = 224, 32
+#: Words in the smallest blocks; items are also sought in windows of two of these, or of two twice as long.
+BLOCK_WORDS = 16
+#: Directions kept of the decomposition for up to so many benchmark passages, and directions tried beyond them.
+RANK, RANK_PASSAGES, OVERSAMPLE = 224, 256, 32
 #: Words in more than this share of corpus passages do not tell by themselves that an item is there.
 COMMON = 0.1
 #: Cosine from which a passage is compared word by word.
@@ -92,17 +95,49 @@ def _projected(words: np.ndarray, blocks: np.ndarray, count: int, basis: np.ndar
 def _windows(blocks: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Adds to each block its successor in the same text: passages that overlap by half."""
     windows = blocks.copy()
-    windows[:-1] += np.where(last[:-1, None], 0, blocks[1:])
+    windows[:-1] += blocks[1:]
+    windows[last] = blocks[last]
     return windows
 
 
-def _layout(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of a batch of located texts, their blocks, and per block its text and whether it is the last."""
+def _layout(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a batch of located texts, their smallest blocks, and the text of each passage's worth of blocks."""
     sizes = [np.frombuffer(s, np.uint8) for s in batch.column("sizes").to_pylist()]
     words = np.concatenate([np.frombuffer(w, np.int32) for w in batch.column("words").to_pylist()])
     texts = np.repeat(np.arange(len(sizes)), [len(s) for s in sizes])
-    last = np.append(texts[1:] != texts[:-1], True)[:len(texts)]
-    return words, np.repeat(np.arange(len(texts)), np.concatenate(sizes)), texts, last
+    return words, np.repeat(np.arange(len(texts)), np.concatenate(sizes)), texts[::PASSAGE_WORDS // BLOCK_WORDS]
+
+
+def _near_passages(blocks: np.ndarray, texts: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sorted numbers ``passage * len(items) + item`` of the candidates.
+
+    ``blocks`` are the vectors of the smallest blocks. A passage is two
+    neighbours of the ``len(texts)`` long blocks; an item close to a shorter
+    window has every passage around that window as a candidate.
+    """
+    found = [np.empty(0, np.int64)]
+    words, joined = BLOCK_WORDS, PASSAGE_WORDS // BLOCK_WORDS
+    ends = np.append(texts[1:] != texts[:-1], True)[:len(texts)]
+    while joined:
+        chosen = np.flatnonzero(lengths <= words)
+        last = np.zeros(len(blocks), bool)
+        last[joined - 1::joined] = ends
+        for first in range(0, len(blocks) if len(chosen) else 0, 4096):
+            # One block more, as a window needs its successor.
+            windows = _windows(blocks[first:first + 4097], last[first:first + 4097])[:4096]
+            least = LEAST_COSINE * np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)
+            window, item = np.nonzero(windows @ items[chosen].T >= least[:, None])
+            window, item = window + first, chosen[item]
+            passage = window // joined
+            found.append(passage * len(items) + item)
+            if joined > 1:
+                # A window within one long block also lies in the passage that begins a block earlier.
+                inner = ((window % joined < joined - 1) | last[window]) & (passage > 0)
+                inner[inner] = ~ends[passage[inner] - 1]
+                found.append((passage[inner] - 1) * len(items) + item[inner])
+        blocks = blocks[::2] + blocks[1::2] if joined > 1 else blocks
+        words, joined = 2 * words, joined // 2
+    return np.unique(np.concatenate(found))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -134,7 +169,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             found, sizes = [], []
             for start, end in zip(offsets[:-1], offsets[1:]):
                 found.append(at[start:end][known[start:end]])
-                cuts = np.minimum(np.arange(start, end + PASSAGE_WORDS, PASSAGE_WORDS), end)
+                blocks = -(-(end - start) // PASSAGE_WORDS) * (PASSAGE_WORDS // BLOCK_WORDS)
+                cuts = np.minimum(start + BLOCK_WORDS * np.arange(blocks + 1), end)
                 sizes.append(np.diff(before[cuts]).astype(np.uint8))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed(found), packed(sizes)],
                                              ["doc_id", "words", "sizes"])
@@ -148,7 +184,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         total, passages = np.zeros(size, np.int64), 0
         for batch in batches:
             if batch.num_rows:
-                words, blocks, texts, _ = _layout(batch)
+                words, blocks, texts = _layout(batch)
+                blocks //= PASSAGE_WORDS // BLOCK_WORDS
                 total += np.bincount(np.unique(blocks * size + words) % size, minlength=size)
                 passages += len(texts)
         yield pa.RecordBatch.from_arrays([pa.array([passages]), packed([total])], ["passages", "counts"])
@@ -162,7 +199,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     common = frequency > COMMON * passages + 1
 
     rng = np.random.default_rng(7)
-    trial = rng.standard_normal((size, min(size, RANK + OVERSAMPLE))).astype(np.float32) * weight[:, None]
+    rank = int(RANK * max(1, len(suite.items) / RANK_PASSAGES) ** 0.5)
+    trial = rng.standard_normal((size, min(size, rank + OVERSAMPLE))).astype(np.float32) * weight[:, None]
     random = spark.sparkContext.broadcast(trial)
 
     def sketch(batches):
@@ -171,7 +209,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, blocks, texts, _ = _layout(batch)
+            words, blocks, texts = _layout(batch)
+            blocks //= PASSAGE_WORDS // BLOCK_WORDS
             step = max(1, (1 << 20) // size)  # passages whose word counts make a small dense matrix
             cuts = np.searchsorted(blocks, np.arange(0, len(texts) + step, step))
             for i, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -195,7 +234,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     own *= weight[:, None]
     # The benchmark weighs as much as the whole corpus, so its topics are among the main directions.
     both = own / (np.linalg.norm(own) or 1) + corpus / (np.linalg.norm(corpus) or 1)
-    directions = np.linalg.svd(both, full_matrices=False)[0][:, :RANK]
+    directions = np.linalg.svd(both, full_matrices=False)[0][:, :rank]
     basis = (directions * weight[:, None]).astype(np.float32)
     items = np.array([basis[p].sum(axis=0) for p in suite.passages])
     items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
@@ -203,30 +242,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(batches):
         suite, (basis, items) = shared.value, latent.value
-        vocabularies = [frozenset(passage.tolist()) for passage in suite.passages]
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            words, blocks, texts, last = _layout(batch)
-            vectors = _windows(_projected(words, blocks, len(texts), basis), last)
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            ends = np.searchsorted(blocks, np.arange(len(texts) + 1))
+        lengths = np.array([len(passage) for passage in suite.passages])
+        # Items as rows of equal length, filled up with a word that no passage has.
+        padded = np.full((len(items), PASSAGE_WORDS), size)
+        padded[np.arange(PASSAGE_WORDS) < lengths[:, None]] = np.concatenate(suite.passages)
+        present = np.zeros(size + 1, bool)
+        for batch in slices(batches, "sizes", 1 << 15):
+            words, blocks, texts = _layout(batch)
+            joined = PASSAGE_WORDS // BLOCK_WORDS
+            near = _near_passages(_projected(words, blocks, len(texts) * joined, basis), texts, items, lengths)
+            ends = np.searchsorted(blocks, np.arange(len(texts) + 1) * joined)
+            passages, starts = np.unique(near // len(items), return_index=True)
             found: dict[int, dict[int, float]] = {}
-            for first in range(0, len(texts), 4096):
-                near = vectors[first:first + 4096] @ items.T >= LEAST_COSINE
-                for window, item in zip(*np.nonzero(near)):
-                    window += first
-                    passage = words[ends[window]:ends[window + 1 if last[window] else window + 2]]
+            for first, candidates in zip(passages, np.split(near % len(items), starts[1:])):
+                alone = first + 1 == len(texts) or texts[first + 1] != texts[first]
+                passage = words[ends[first]:ends[first + (1 if alone else 2)]]
+                # A common subsequence has no more words than the item has of the passage's.
+                present[passage] = True
+                held_words = present[padded[candidates]].sum(axis=1)
+                present[passage] = False
+                for item in candidates[held_words >= LEAST_OVERLAP * lengths[candidates]]:
                     wanted, answer = suite.passages[item], suite.answers[item]
-                    # A common subsequence has no more words than the passage has of the item's.
-                    if sum(map(vocabularies[item].__contains__, passage.tolist())) / len(wanted) < LEAST_OVERLAP:
-                        continue
                     telling = wanted[~common[wanted]]  # common words follow each other in any text
                     share = common_subsequence(wanted, passage) / len(wanted)
                     if (share >= LEAST_OVERLAP
                             and common_subsequence(telling, passage) >= LEAST_OVERLAP * len(telling)
                             and common_subsequence(answer, passage) >= LEAST_ANSWER * len(answer)):
-                        held = found.setdefault(int(texts[window]), {})
+                        held = found.setdefault(int(texts[first]), {})
                         held[int(suite.items[item])] = max(share, held.get(int(suite.items[item]), 0))
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays([

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from adtally.llm.decontamination import common_subsequence, find_leaks
+from adtally.llm.decontamination import _near_passages, common_subsequence, find_leaks
 
 
 def test_common_subsequence_equals_the_table_method():
@@ -64,3 +64,29 @@ def test_a_passage_in_a_third_of_all_short_documents_is_found(spark):
     got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
                      spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {r.doc_id for r in got if 7 in r.item_ids} == set(range(0, 1500, 3))
+
+
+def test_short_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(9)
+    def prose(n):
+        return [rng.choice(["the", "of", "and"]) if rng.random() < 0.5 else f"w{int(rng.random() ** 2 * 3000)}"
+                for _ in range(n)]
+    items = [(i, " ".join(prose(rng.randint(15, 20) if i % 2 else rng.randint(21, 60)))) for i in range(3000)]
+    docs = []
+    for i, item in items:
+        words = prose(300)
+        at = rng.randint(0, len(words))
+        words[at:at] = item.split()
+        docs.append((i, " ".join(words)))
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
+                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    missing = {i for i, _ in items} - {r.doc_id for r in got if r.doc_id in r.item_ids}
+    assert not missing, f"{len(missing)} of {len(items)} planted items are missing"
+
+
+def test_a_short_item_that_a_whole_passage_outweighs_is_a_candidate():
+    blocks = 3 * np.eye(12, dtype=np.float32)
+    blocks[5, 5] = 1  # the cosine with the item is 0.13 in the passage of eight blocks, 0.32 in two of them
+    item, texts = np.eye(12, dtype=np.float32)[5:6], np.array([0, 0, 1])
+    assert _near_passages(blocks, texts, item, np.array([16])).tolist() == [0, 1]
+    assert _near_passages(blocks, texts, item, np.array([64])).tolist() == []
