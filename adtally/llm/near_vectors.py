@@ -22,12 +22,14 @@ from adtally.llm.arrow_text import packed
 from adtally.llm.components import connected_components
 from adtally.storage import run_dir
 
-#: Vectors in a leaf on average, cuts made at the start and for each further attempt.
-LEAF, CUTS = 96, 24
+#: Vectors in a leaf on average, and the chance that some cut keeps a pair at the threshold together.
+LEAF, LEAF_RECALL = 96, 0.999
 #: Neighbours through which others are sought, and rounds of that.
 NEIGHBOURS, ROUNDS = 8, 2
-#: Vectors compared with the whole table, and the share of their links that must have been found.
-AUDITED, RECALL = 512, 0.99
+#: Vectors compared with the whole table: the next number is taken while fewer than ``LINKED`` of them have links.
+AUDITED, LINKED = (512, 4096, 32768), 128
+#: The share of its links that must have been found for such a vector on average.
+RECALL = 0.99
 #: Attempts before the result is refused.
 ATTEMPTS = 8
 
@@ -75,9 +77,16 @@ def _compare(least: float, best: int):
     return compare
 
 
-def _leaves(points: DataFrame, count: int, seed: int) -> DataFrame:
+def _cuts(bits: int, least: float) -> int:
+    """Cuts by ``bits`` hyperplanes each after which a pair at the cosine ``least`` has shared a leaf."""
+    together = (1 - np.arccos(least) / np.pi) ** bits
+    return 1 if together >= LEAF_RECALL else int(np.ceil(np.log(1 - LEAF_RECALL) / np.log1p(-together)))
+
+
+def _leaves(points: DataFrame, count: int, seed: int, least: float) -> DataFrame:
     """Each vector once per cut, with the leaf that ``seed`` and the cut's hyperplanes put it in."""
     bits = max(0, int(np.ceil(np.log2(max(1, count / LEAF)))))
+    cuts = _cuts(bits, least)
 
     def cut(batches):
         for batch in batches:
@@ -86,7 +95,7 @@ def _leaves(points: DataFrame, count: int, seed: int) -> DataFrame:
                 rows = [i for i, u in enumerate(units) if len(u) == dim]
                 vectors = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(len(rows), -1)
                 part = batch.take(pa.array(rows))
-                for k in range(CUTS):
+                for k in range(cuts):
                     planes = np.random.default_rng((seed, k, dim)).standard_normal((vectors.shape[1], bits))
                     side = (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
                     yield pa.RecordBatch.from_arrays(
@@ -144,8 +153,21 @@ def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int) -> Da
 
 
 def _missed(points: DataFrame, edges: DataFrame, least: float) -> float:
-    """The share of the audited vectors' links, found by comparing them with all, that ``edges`` lacks."""
-    chosen = points.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow().to_pydict()
+    """The share of its links that ``edges`` lacks for an audited vector that has any, on average.
+
+    Every vector counts alike, so a crowded neighbourhood does not hide lost
+    pairs. Where links are rare, more vectors are audited.
+    """
+    for size in AUDITED:
+        linked, missed = _audit(points, edges, least, size)
+        if linked >= LINKED:
+            break
+    return missed or 0.0
+
+
+def _audit(points: DataFrame, edges: DataFrame, least: float, size: int) -> tuple[int, float | None]:
+    """How many of ``size`` vectors have links, by comparing them with all, and the mean share that is missing."""
+    chosen = points.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(size).toArrow().to_pydict()
     audited = points.sparkSession.sparkContext.broadcast((np.array(chosen["id"], np.int64), chosen["unit"]))
 
     def search(batches):
@@ -153,17 +175,18 @@ def _missed(points: DataFrame, edges: DataFrame, least: float) -> float:
         for batch in batches:
             others = batch.column("unit").to_pylist()
             for dim in {len(u) for u in others} & {len(u) for u in units}:
-                a, b = ([i for i, u in enumerate(x) if len(u) == dim] for x in (units, others))
-                cosines = (np.frombuffer(b"".join(units[i] for i in a), np.float64).reshape(len(a), -1)
-                           @ np.frombuffer(b"".join(others[i] for i in b), np.float64).reshape(len(b), -1).T)
-                x, y = np.nonzero(cosines >= least)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[np.array(a)[x]]), pa.array(
-                    batch.column("id").to_numpy()[np.array(b)[y]])], ["a", "b"])
+                a, b = (np.array([i for i, u in enumerate(x) if len(u) == dim]) for x in (units, others))
+                table = np.frombuffer(b"".join(others[i] for i in b), np.float64).reshape(len(b), -1)
+                for part in np.split(a, range(512, len(a), 512)):
+                    own = np.frombuffer(b"".join(units[i] for i in part), np.float64).reshape(len(part), -1)
+                    x, y = np.nonzero(own @ table.T >= least)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[part[x]]), pa.array(batch.column("id").to_numpy()[b[y]])], ["a", "b"])
 
     true = points.select("id", "unit").mapInArrow(search, "a long, b long").where("a <> b")
-    total, found = (true.join(edges.select("a", "b", F.lit(1).alias("found")), ["a", "b"], "left")
-                    .agg(F.count("*"), F.count("found")).first())
-    return 1 - found / total if total else 0.0
+    return (true.join(edges.select("a", "b", F.lit(1).alias("found")), ["a", "b"], "left")
+            .groupBy("a").agg((1 - F.count("found") / F.count("*")).alias("missed"))
+            .agg(F.count("*"), F.avg("missed")).first())
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -195,7 +218,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     edges = spark.createDataFrame([], _EDGES)
     for attempt in range(ATTEMPTS):
-        grown = (_leaves(points, count, attempt).groupBy("cut", "side")
+        grown = (_leaves(points, count, attempt, least).groupBy("cut", "side")
                  .applyInArrow(_compare(least, 2 if attempt == 0 else 0), _EDGES))
         edges = _merged(edges.union(grown), f"{folder}/edges-{attempt}")
         for turn in range(ROUNDS):
@@ -204,7 +227,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         if missed <= 1 - RECALL:
             break
     else:
-        raise RuntimeError(f"{missed:.1%} of the audited links are still missing")
+        raise RuntimeError(f"{missed:.1%} of the links of an audited vector are still missing on average")
 
     links = edges.where(F.col("cosine") >= least)
     # A link may have been seen from one end only.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from adtally.llm.near_vectors import near_vectors
+from adtally.llm.near_vectors import LEAF_RECALL, _cuts, _missed, near_vectors
 
 
 def _made_up_vectors():
@@ -43,3 +43,22 @@ def test_odd_vectors(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(df).collect()}
     assert got == {**{i: (0, i) for i in (1, 2, 3, 4, 5, 6, 10, 12)}, **{i: (3, 7) for i in (7, 8, 9, 11)}}
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_cuts_keep_their_recall_as_leaves_get_smaller():
+    for least in (0.8, 0.9, 0.99):
+        for bits in range(25):
+            together = (1 - np.arccos(least) / np.pi) ** bits
+            assert 1 - (1 - together) ** _cuts(bits, least) >= LEAF_RECALL
+
+
+def test_audit_sees_lost_pairs_beside_a_family(spark):
+    rng = np.random.default_rng(6)
+    family = rng.standard_normal(64) + rng.standard_normal((100, 64)) * 0.05
+    singles = rng.standard_normal((100, 64))
+    rows = np.concatenate([family, singles, singles + rng.standard_normal((100, 64)) * 0.05])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(rows)], "id long, unit binary")
+    edges = spark.createDataFrame([(i, j, 1.0) for i in range(100) for j in range(100) if i != j],
+                                  "a long, b long, cosine double")
+    assert abs(_missed(points, edges, 0.9) - 2 / 3) < 1e-9
