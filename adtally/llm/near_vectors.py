@@ -6,6 +6,10 @@ vector with each other, as neighbours of neighbours are likely neighbours. A
 list keeps its best entries and grows by every further one above the threshold,
 so a crowded neighbourhood is never cut short. An audit compares some vectors
 with the whole table; while it misses links, more leaves and rounds are added.
+
+Dense families would have too many links to list. They are found first, in a
+sample; a member lies close to its family's centre, so all its links lie within
+twice that angle. These are counted block by block, and only the counts kept.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ NEIGHBOURS, ROUNDS = 8, 2
 AUDITED, LINKED = (512, 4096, 32768), 128
 #: The share of its links that must have been found for such a vector on average.
 RECALL = 0.99
+#: One vector in so many is sampled for families, up to a number; a family has so many sampled members.
+SAMPLED, LARGEST_SAMPLE, MEMBERS = 64, 1 << 16, 16
+#: Vectors on each side of a comparison that one task makes.
+BLOCK = 8192
 #: Attempts before the result is refused.
 ATTEMPTS = 8
 
@@ -53,12 +61,18 @@ def _unit_vectors(column: pa.Array) -> list[bytes | None]:
     return found
 
 
-def _close_pairs(ids: np.ndarray, units: np.ndarray, least: float, best: int) -> Iterator[pa.RecordBatch]:
-    """Compares all vectors given; yields every pair from ``least`` on and each one's ``best`` others."""
+def _close_pairs(ids: np.ndarray, units: np.ndarray, least: float, best: int,
+                 blocks: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Compares all vectors given, or those of different ``blocks``.
+
+    Yields every pair from ``least`` on and each one's ``best`` others.
+    """
     for start in range(0, len(ids), 1024):
         cosines = units[start:start + 1024] @ units.T
         rows = np.arange(len(cosines))
         cosines[rows, rows + start] = -2
+        if blocks is not None:
+            cosines[blocks[start:start + 1024, None] == blocks] = -2
         keep = cosines >= least
         if best and len(ids) > 1:
             top = np.argpartition(cosines, -min(best, len(ids) - 1), axis=1)[:, -min(best, len(ids) - 1):]
@@ -72,11 +86,98 @@ def _compare(least: float, best: int):
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["id"].to_numpy(), return_index=True)
         units = np.frombuffer(b"".join(table["unit"].take(pa.array(first)).to_pylist()), np.float64)
-        batches = list(_close_pairs(ids, units.reshape(len(ids), -1), least, best))
+        blocks = None if table["x"][0] == table["y"][0] else table["block"].to_numpy()[first]
+        batches = list(_close_pairs(ids, units.reshape(len(ids), -1), least, best, blocks))
         return pa.Table.from_batches(batches)
     return compare
 
 
+def _matrix(units: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
+
+
+def _centres(points: DataFrame, count: int, least: float) -> list[tuple[int, bytes]]:
+    """Sampled vectors, no two of them linked, that have many others of the sample around them."""
+    every = max(SAMPLED, -(-count // LARGEST_SAMPLE))
+    sample = points.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id", "unit").toArrow().to_pydict()
+    centres = []
+    for dim in {len(u) for u in sample["unit"]}:
+        at = [i for i, u in enumerate(sample["unit"]) if len(u) == dim]
+        units = _matrix([sample["unit"][i] for i in at])
+        around = np.concatenate([(units[a:a + 256] @ units.T >= least).sum(axis=1) for a in range(0, len(at), 256)])
+        free = around >= MEMBERS
+        for i in np.argsort(-around, kind="stable")[:free.sum()]:
+            if free[i]:
+                free &= units @ units[i] < least
+                centres.append((sample["id"][at[i]], sample["unit"][at[i]]))
+    return centres
+
+
+def _place(points: DataFrame, centres: list[tuple[int, bytes]], least: float) -> DataFrame:
+    """Adds to each vector its ``family``, the nearest centre if linked, and all centres whose members it may link."""
+    shared = points.sparkSession.sparkContext.broadcast(centres)
+    reach = 2 * least * least - 1 - 1e-9 if least > 0 else -2
+
+    def place(batches):
+        for batch in batches:
+            units = batch.column("unit").to_pylist()
+            family, near = [None] * len(units), [[] for _ in units]
+            for dim in {len(u) for u in units} & {len(u) for _, u in shared.value}:
+                own = [c for c in shared.value if len(c[1]) == dim]
+                ids, middle = np.array([c[0] for c in own]), _matrix([c[1] for c in own])
+                rows = [i for i, u in enumerate(units) if len(u) == dim]
+                for a in range(0, len(rows), 512):
+                    part = rows[a:a + 512]
+                    cosines = _matrix([units[i] for i in part]) @ middle.T
+                    for i, nearest, line in zip(part, cosines.argmax(axis=1), cosines):
+                        family[i] = int(ids[nearest]) if line[nearest] >= least else None
+                        near[i] = ids[line >= reach].tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("unit"), batch.column("copies"), pa.array(family, pa.int64()),
+                 pa.array(near, pa.list_(pa.int64()))], ["id", "unit", "copies", "family", "near"])
+
+    return points.select("id", "unit", "copies").mapInArrow(
+        place, "id long, unit binary, copies long, family long, near array<long>")
+
+
+def _family_links(placed: DataFrame, least: float) -> DataFrame:
+    """``id, centre, others``: parts of the number of links that have a family's member at one end or both.
+
+    Members are linked with their centre, so whoever links a member is joined with the centre.
+    """
+    around = placed.select("id", "unit", "copies", "family", F.explode("near").alias("centre"))
+    member = F.coalesce(F.col("family") == F.col("centre"), F.lit(False))
+    sizes = around.groupBy("centre").agg(F.ceil(F.count_if(member) / BLOCK).alias("rows"),
+                                         F.ceil(F.count("*") / BLOCK).alias("columns"))
+    around = around.join(sizes, "centre").withColumn("member", member)
+    part = lambda n: F.pmod(F.xxhash64("id", F.lit(1)), n)
+    kept = ["centre", "id", "unit", "copies", "family"]
+    rows = around.where("member").select(*kept, F.lit(True).alias("row"), part("rows").alias("x"),
+                                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("y"))
+    columns = around.where("rows > 0").select(
+        *kept, F.lit(False).alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("x"),
+        part("columns").alias("y")).select(*rows.columns)
+
+    def count(table):
+        row = table["row"].to_numpy()
+        ids, copies, units = table["id"].to_numpy(), table["copies"].to_numpy(), _matrix(table["unit"].to_pylist())
+        others = np.zeros(len(ids), np.int64)
+        linked = np.zeros(len(ids), bool)
+        a, b = np.flatnonzero(row), np.flatnonzero(~row)
+        for first in range(0, len(a), 512):
+            x = a[first:first + 512]
+            close = (units[x] @ units[b].T >= least) & (ids[x][:, None] != ids[b])
+            others[x] = close @ copies[b]
+            others[b] += copies[x] @ close
+            linked[b] |= close.any(axis=0)
+        linked[a] = others[a] > 0
+        # A member of any family has its links counted as a row, among all that is near its own centre.
+        others[~row & np.asarray(table["family"].is_valid())] = 0
+        return pa.table({"id": ids[linked], "centre": table["centre"].to_numpy()[linked], "others": others[linked]})
+
+    return rows.union(columns).groupBy("centre", "x", "y").applyInArrow(count, "id long, centre long, others long")
+
+
 def _cuts(bits: int, least: float) -> int:
     """Cuts by ``bits`` hyperplanes each after which a pair at the cosine ``least`` has shared a leaf."""
     together = (1 - np.arccos(least) / np.pi) ** bits
@@ -84,25 +185,52 @@ def _cuts(bits: int, least: float) -> int:
 
 
 def _leaves(points: DataFrame, count: int, seed: int, least: float) -> DataFrame:
-    """Each vector once per cut, with the leaf that ``seed`` and the cut's hyperplanes put it in."""
+    """Each vector once per cut, with the leaf that ``seed`` and the cut's hyperplanes put it in.
+
+    A large leaf is dealt over blocks, and its vectors are repeated for every
+    pair ``x, y`` of blocks, so that no task compares a whole crowd.
+    """
     bits = max(0, int(np.ceil(np.log2(max(1, count / LEAF)))))
     cuts = _cuts(bits, least)
 
-    def cut(batches):
+    def sides(batch):
+        units = batch.column("unit").to_pylist()
+        for dim in {len(u) for u in units}:
+            rows = np.array([i for i, u in enumerate(units) if len(u) == dim])
+            vectors = _matrix([units[i] for i in rows])
+            for k in range(cuts):
+                planes = np.random.default_rng((seed, k, dim)).standard_normal((vectors.shape[1], bits))
+                yield k * 1_000_003 + dim, rows, (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+
+    def tally(batches):
         for batch in batches:
-            units = batch.column("unit").to_pylist()
-            for dim in {len(u) for u in units}:
-                rows = [i for i, u in enumerate(units) if len(u) == dim]
-                vectors = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(len(rows), -1)
-                part = batch.take(pa.array(rows))
-                for k in range(cuts):
-                    planes = np.random.default_rng((seed, k, dim)).standard_normal((vectors.shape[1], bits))
-                    side = (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+            for cut, _, side in sides(batch):
+                found, n = np.unique(side.astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([cut] * len(found), pa.int64()), pa.array(found), pa.array(n)],
+                                                 ["cut", "side", "n"])
+
+    crowded = (points.select("unit").mapInArrow(tally, "cut long, side long, n long").groupBy("cut", "side")
+               .agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")).where("blocks > 1").collect())
+    large = {(leaf.cut, leaf.side): leaf.blocks for leaf in crowded}
+
+    def deal(batches):
+        for batch in batches:
+            ids = batch.column("id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+            for cut, rows, side in sides(batch):
+                side = side.astype(np.int64)
+                blocks = np.array([large.get((cut, x), 1) for x in side.tolist()]) if large else np.ones(len(side), int)
+                block = ids[rows].astype(np.int64) % blocks
+                for other in range(blocks.max()):
+                    kept = np.flatnonzero(blocks > other)
+                    part = batch.take(pa.array(rows[kept]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([k * 1_000_003 + dim] * len(rows), pa.int64()), pa.array(side.astype(np.int64)),
-                         part.column("id"), part.column("unit")], ["cut", "side", "id", "unit"])
+                        [pa.array([cut] * len(kept), pa.int64()), pa.array(side[kept]),
+                         pa.array(np.minimum(block[kept], other)), pa.array(np.maximum(block[kept], other)),
+                         pa.array(block[kept]), part.column("id"), part.column("unit")],
+                        ["cut", "side", "x", "y", "block", "id", "unit"])
 
-    return points.select("id", "unit").mapInArrow(cut, "cut long, side long, id long, unit binary")
+    return points.select("id", "unit").mapInArrow(
+        deal, "cut long, side long, x long, y long, block long, id long, unit binary")
 
 
 def _merged(edges: DataFrame, path: str) -> DataFrame:
@@ -216,9 +344,18 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     points = spark.read.parquet(f"{folder}/points")
     count = points.count()
 
+    everything, families = points, spark.createDataFrame([], "id long, centre long, others long")
+    if centres := _centres(points, count, least):
+        _place(points, centres, least).write.parquet(f"{folder}/placed")
+        placed = spark.read.parquet(f"{folder}/placed")
+        _family_links(placed, least).write.parquet(f"{folder}/families")
+        families = spark.read.parquet(f"{folder}/families")
+        points = placed.where("family is null").select("id", "unit", "copies")
+        count = points.count()
+
     edges = spark.createDataFrame([], _EDGES)
     for attempt in range(ATTEMPTS):
-        grown = (_leaves(points, count, attempt, least).groupBy("cut", "side")
+        grown = (_leaves(points, count, attempt, least).groupBy("cut", "side", "x", "y")
                  .applyInArrow(_compare(least, 2 if attempt == 0 else 0), _EDGES))
         edges = _merged(edges.union(grown), f"{folder}/edges-{attempt}")
         for turn in range(ROUNDS):
@@ -233,9 +370,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     # A link may have been seen from one end only.
     links = links.select("a", "b").union(links.select("b", "a")).distinct()
     degree = (links.join(points.select(F.col("id").alias("b"), "copies"), "b")
-              .groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others")))
-    joined = connected_components(links, folder).withColumnRenamed("node", "id")
-    found = (points.join(degree, "id", "left").join(joined, "id", "left")
+              .select(F.col("a").alias("id"), F.col("copies").alias("others")).union(families.select("id", "others"))
+              .groupBy("id").agg(F.sum("others").alias("others")))
+    joined = connected_components(links.union(families.select("id", "centre")), folder).withColumnRenamed("node", "id")
+    found = (everything.join(degree, "id", "left").join(joined, "id", "left")
              .select("unit", F.coalesce("component", "id").alias("component"),
                      (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links")))
     return (units.join(found, "unit", "left")

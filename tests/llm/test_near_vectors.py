@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from adtally.llm import near_vectors as module
 from adtally.llm.near_vectors import LEAF_RECALL, _cuts, _missed, near_vectors
 
 
@@ -62,3 +63,31 @@ def test_audit_sees_lost_pairs_beside_a_family(spark):
     edges = spark.createDataFrame([(i, j, 1.0) for i in range(100) for j in range(100) if i != j],
                                   "a long, b long, cosine double")
     assert abs(_missed(points, edges, 0.9) - 2 / 3) < 1e-9
+
+
+def test_a_dense_family_is_counted_without_listing_its_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(module, "BLOCK", 1000)
+    rng = np.random.default_rng(11)
+    rows = np.concatenate([rng.standard_normal(32) + rng.standard_normal((2500, 32)) * rng.uniform(0.1, 0.5, (2500, 1)),
+                           rng.standard_normal((1500, 32))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors(df.repartition(4)).collect()}
+    assert np.mean([got[i] == n for i, n in enumerate(links)]) > 0.99
+    listed = spark.read.parquet(str(tmp_path / "edges-0-1")).where("cosine >= 0.9").count()
+    assert listed < links.sum() / 10
+
+
+def test_a_large_leaf_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 50)
+    rng = np.random.default_rng(12)
+    rows = 1 + rng.standard_normal((400, 16)) * 0.01  # so close that every cut leaves most of them together
+    points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(rows)], "id long, unit binary")
+    leaves = module._leaves(points, 400, 0, 0.9).where("cut % 1000003 = 128 and cut < 1000003")
+    groups = leaves.groupBy("side", "x", "y").count().collect()
+    assert max(g["count"] for g in groups) < 400 / 2
+    pairs = leaves.groupBy("cut", "side", "x", "y").applyInArrow(module._compare(-1.0, 0), module._EDGES)
+    sizes = [r["count"] for r in leaves.select("side", "id").distinct().groupBy("side").count().collect()]
+    assert pairs.count() == pairs.select("a", "b").distinct().count() == sum(n * (n - 1) for n in sizes)
