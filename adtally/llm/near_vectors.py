@@ -240,9 +240,14 @@ def _merged(edges: DataFrame, path: str) -> DataFrame:
 
 
 def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int) -> DataFrame:
-    """Compares the neighbours of every vector with each other; lists longer than usual are met in parts."""
+    """Compares the neighbours of every vector with each other; lists longer than usual are met in parts.
+
+    A list that is full of links doubles with each turn, to see beyond close copies.
+    """
     nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("b", F.lit(turn)))
-    lists = edges.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= NEIGHBOURS)
+    links = F.count_if(F.col("cosine") >= least).over(Window.partitionBy("a"))
+    lists = (edges.withColumns({"n": F.row_number().over(nearest), "links": links})
+             .where(F.col("n") <= F.greatest(F.lit(NEIGHBOURS), F.least("links", F.lit(NEIGHBOURS << turn)))))
     both = lists.select("a", "b").union(lists.select("b", "a")).distinct()
     sizes = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * NEIGHBOURS)).alias("parts"))
     met = both.join(sizes, "a").select("a", F.pmod(F.xxhash64("b", F.lit(turn)), "parts").alias("part"),
@@ -358,7 +363,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         grown = (_leaves(points, count, attempt, least).groupBy("cut", "side", "x", "y")
                  .applyInArrow(_compare(least, 2 if attempt == 0 else 0), _EDGES))
         edges = _merged(edges.union(grown), f"{folder}/edges-{attempt}")
-        for turn in range(ROUNDS):
+        for turn in range(attempt * ROUNDS, (attempt + 1) * ROUNDS):
             edges = _merged(edges.union(_descend(edges, points, least, turn)), f"{folder}/edges-{attempt}-{turn}")
         missed = _missed(points, edges, least)
         if missed <= 1 - RECALL:

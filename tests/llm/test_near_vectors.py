@@ -91,3 +91,12 @@ def test_a_large_leaf_is_compared_in_blocks(spark, monkeypatch):
     pairs = leaves.groupBy("cut", "side", "x", "y").applyInArrow(module._compare(-1.0, 0), module._EDGES)
     sizes = [r["count"] for r in leaves.select("side", "id").distinct().groupBy("side").count().collect()]
     assert pairs.count() == pairs.select("a", "b").distinct().count() == sum(n * (n - 1) for n in sizes)
+
+
+def test_a_list_full_of_links_grows(spark):
+    angles = [0.0, *(0.001 * i for i in range(1, 13)), 0.3]
+    rows = np.array([[np.cos(x), np.sin(x)] for x in angles])
+    points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(rows)], "id long, unit binary")
+    edges = spark.createDataFrame([(0, i, float(np.cos(x))) for i, x in enumerate(angles) if i], module._EDGES)
+    seen = [{b for a, b, _ in module._descend(edges, points, 0.9, turn).collect()} for turn in (0, 1)]
+    assert 13 not in seen[0] and 13 in seen[1]
