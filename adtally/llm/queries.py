@@ -18,6 +18,7 @@ from adtally.llm.mixing import mix_sources
 from adtally.llm.near_vectors import near_vectors
 from adtally.llm.numbering import number_rows
 from adtally.llm.quality import grade_documents, train_grades
+from adtally.llm.repeated_lines import drop_repeated_lines
 from adtally.llm.sharding import assign_shards
 from adtally.llm.shingle_join import similar_documents
 from adtally.llm.token_files import read_token_files, write_token_files
@@ -110,3 +111,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     return detect_languages(docs, learn_languages(docs.where(~held_out)), held_out)
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that earlier documents hold."""
+    return (drop_repeated_lines(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
