@@ -4,9 +4,10 @@ Words one edit apart are found through pivotal grams. The bigrams of a word are
 ordered from rare to frequent; its first three are its prefix, and the two of
 them that share no letter and are rarest together are its pivots. One edit
 spoils at most one pivot, so the other one stands in the prefix of each near
-word whose prefix reaches at least as far in that order. As the edit lies on
-one side of that bigram, the other side is the same in both words, up to the
-word's start or end: that limits positions to one and makes the join selective.
+word whose prefix reaches at least as far in that order. The edit lies in one
+half of the letters before or after that bigram, and all other letters are the
+same and equally far from the word's start or end. Words meet only if these
+agree, so few pairs are left to verify.
 """
 
 from __future__ import annotations
@@ -71,39 +72,53 @@ def pivotal_grams(word: str, rank: dict[str, int]) -> tuple[list[int], tuple[int
     return prefix, pair[1:], last
 
 
-def _near_words(words: DataFrame) -> DataFrame:
+def unchanged_parts(word: str, place: int, longer: int = 0) -> set[str]:
+    """What one edit may leave of a word besides its bigram at ``place``, with a bar for the letters left out.
+
+    The edit lies in either half of the letters before or after the bigram.
+    Halves are cut as in a word with so many letters more.
+    """
+    end, size = place + 2, len(word)
+    before, after = max(0, place + longer), max(0, size - end + longer)
+    return {word[:end + after // 2] + "|", word[:end] + "|" + word[size - (after - after // 2):],
+            word[:before // 2] + "|" + word[place:], "|" + word[max(0, place - (before - before // 2)):]}
+
+
+def _near_words(words: DataFrame, folder: str) -> DataFrame:
     """``word, near, near_n`` for all pairs of words exactly one edit apart, in both directions."""
     grams = F.transform(F.sequence(F.lit(1), F.char_length("word") - 1), lambda i: F.substring("word", i, 2))
     counts = words.select(F.explode(grams).alias("gram")).groupBy("gram").count().collect()
     rank = {row.gram: i for i, row in enumerate(sorted(counts, key=lambda row: (row["count"], row.gram)))}
 
     def parts(batches):
-        """A word's start up to each bigram and its end from there; ``pivot`` tells the two uses apart."""
+        """One row per unchanged part, for a word's pivots and for its prefix."""
         for batch in batches:
-            rows, starts, sides, pivots, lasts = [], [], [], [], []
+            rows, found, pivots, lasts = [], [], [], []
             for row, word in enumerate(batch.column("word").to_pylist()):
                 prefix, pair, last = pivotal_grams(word, rank)
-                for pivot, places in ((False, prefix), (True, pair)):
-                    for place in places:
-                        starts += word[:place + 2], word[place:]
-                        sides += False, True
-                        rows += row, row
-                        pivots += pivot, pivot
-                        lasts += last, last
+                own = set().union(*(unchanged_parts(word, place) for place in pair))
+                other = set().union(*(unchanged_parts(word, place, n) for place in prefix for n in (-1, 0, 1)))
+                size = len(own) + len(other)
+                found += [*own, *other]
+                pivots += [True] * len(own) + [False] * len(other)
+                rows += [row] * size
+                lasts += [last] * size
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("word", "n")),
-                 pa.array(starts, pa.string()), pa.array(sides, pa.bool_()), pa.array(pivots, pa.bool_()),
-                 pa.array(lasts, pa.int32())], ["word", "n", "part", "at_end", "pivot", "last"])
+                 pa.array(found, pa.string()), pa.array(pivots, pa.bool_()), pa.array(lasts, pa.int32())],
+                ["word", "n", "part", "pivot", "last"])
 
-    found = words.mapInArrow(parts, "word string, n long, part string, at_end boolean, pivot boolean, last int")
+    # Written, so that Spark knows their size: it is many times that of the words.
+    (words.mapInArrow(parts, "word string, n long, part string, pivot boolean, last int")
+     .write.parquet(f"{folder}/parts"))
+    found = words.sparkSession.read.parquet(f"{folder}/parts")
     own = found.where("pivot").drop("pivot")
     other = found.where("not pivot").select(
-        "part", "at_end", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
+        "part", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
     lengths = F.char_length("word") - F.char_length("near")
     # The verifying distance comes last, as it costs most.
-    pairs = own.join(other, (own.part == other.part) & (own.at_end == other.at_end)
-                     & (own["last"] <= other.near_last) & lengths.between(-1, 1)
-                     & (F.levenshtein("word", "near", 1) == 1))
+    pairs = own.join(other, (own.part == other.part) & (own["last"] <= other.near_last)
+                     & lengths.between(-1, 1) & (F.levenshtein("word", "near", 1) == 1))
     there, back = F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"),
                                                                F.col("n").alias("near_n"))
     return pairs.select(F.explode(F.array(there, back)).alias("pair")).select("pair.*").distinct()
@@ -145,7 +160,7 @@ def spelling_variants(docs: DataFrame, least_chars: int = 5, least_count: int =
     (word_counts(docs).where((F.char_length("word") >= least_chars) & (F.col("n") >= least_count))
      .write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words")
-    near = (_near_words(words).groupBy("word")
+    near = (_near_words(words, folder).groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best")))
     frequent = -F.col("best.n") >= F.col("n") * times
     (words.join(near, "word", "left")
