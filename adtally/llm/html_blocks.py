@@ -6,14 +6,16 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
+#: Attributes up to the end of a tag. Only a quote right after an equals sign opens a string, in which ">" is text.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?+)*+"""
 #: A comment, an empty drawing (only there does a slash close the element), an element whose content is no text,
 #: or a tag with its attributes.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<svg(?:\s(?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+(?=[\s>])))*)?/>"
-    r"|<(script|style|template|noscript|svg|iframe|title|textarea|select|object)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    rf"|<(script|style|template|noscript|svg|iframe|title|textarea|select|object)(?=[\s/>]){_ATTRIBUTES}>"
     r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|<[!?][^>]*>",
+    rf"|<(/?)([a-z][a-z0-9-]*)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]+")

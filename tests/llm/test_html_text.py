@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from adtally.llm.html_blocks import blocks
@@ -58,3 +60,24 @@ def test_odd_rows(spark, model):
 def test_text_behind_icons_and_custom_elements(before):
     page = f"<body>{before}<article><p>Rain fell all day.</p></article><svg></svg><p>It stopped.</p></body>"
     assert [b.text for b in blocks(page)] == ["Rain fell all day.", "It stopped."]
+
+
+@pytest.mark.parametrize("page, texts", [
+    ('<a href="x"">link text</a><p class="y">Para one</p><p class="z">Para two</p>', ["link text", "Para one", "Para two"]),
+    ("<p title=it's>Rain fell</p><p>it's late</p>", ["Rain fell", "it's late"]),
+    ("<!--><p>one</p><!---><p>two</p><!-- > no --><p>three</p><!--no--!>four", ["one", "two", "three", "four"]),
+    ('<p title="a > b">one</p><p data-x=a="b>two</p>', ["one", "two"]),
+    ("<script data-x=it's>no</script><p>it's one</p>", ["it's one"]),
+])
+def test_stray_quotes_and_short_comments(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
+def test_a_stray_quote_in_any_tag_loses_no_text():
+    page = labelled_page(10_001)[0]
+    want = [b.text for b in blocks(page)]
+    ends = [m.end() - 1 for m in re.finditer(r"<[a-z][^<>]*>", page) if page[m.end() - 2] != "/"]
+    assert len(ends) > 20
+    for quote in "\"'":
+        for end in ends:
+            assert [b.text for b in blocks(f"{page[:end]} {quote}{page[end:]}")] == want
