@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.array_sums import PARTS, add_up, pieces
 from adtally.llm.arrow_text import bare_words, packed, slices
 from adtally.storage import run_dir
 
@@ -31,6 +32,10 @@ BLOCK_WORDS = 16
 RANK, RANK_PASSAGES, OVERSAMPLE = 224, 256, 32
 #: Words in more than this share of corpus passages do not tell by themselves that an item is there.
 COMMON = 0.1
+#: So many of the most frequent words are multiplied as dense columns, all others one by one.
+DENSE = 1024
+#: Bytes of located words that a task handles at once.
+PIECE_BYTES = 1 << 19
 #: Cosine from which a passage is compared word by word.
 LEAST_COSINE = 0.25
 #: Shares of an item's words, and of its answer's words, that must follow in order.
@@ -81,9 +86,10 @@ def common_subsequence(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
-def _projected(words: np.ndarray, blocks: np.ndarray, count: int, basis: np.ndarray) -> np.ndarray:
-    """Sums the rows of ``basis`` for the words of each block; ``blocks`` ascend."""
-    out = np.zeros((count, basis.shape[1]), np.float32)
+def _projected(words: np.ndarray, blocks: np.ndarray, count: int, basis: np.ndarray,
+               out: np.ndarray | None = None) -> np.ndarray:
+    """Sums the rows of ``basis`` for the words of each block, or adds them to ``out``; ``blocks`` ascend."""
+    out = np.zeros((count, basis.shape[1]), np.float32) if out is None else out
     step = 1 << 15
     for a in range(0, len(words), step):
         part = blocks[a:a + step]
@@ -140,6 +146,53 @@ def _near_passages(blocks: np.ndarray, texts: np.ndarray, items: np.ndarray, len
     return np.unique(np.concatenate(found))
 
 
+@dataclass(frozen=True)
+class _Holders:
+    """The items that hold each word (``items[starts[word]:starts[word + 1]]``) and how many words each item needs."""
+
+    starts: np.ndarray
+    items: np.ndarray
+    needed: np.ndarray
+
+
+def _holders(telling: list[np.ndarray], size: int) -> _Holders:
+    words = np.concatenate([np.unique(t) for t in telling])
+    items = np.repeat(np.arange(len(telling)), [len(np.unique(t)) for t in telling])
+    return _Holders(np.concatenate(([0], np.cumsum(np.bincount(words, minlength=size)))),
+                    items[np.argsort(words, kind="stable")], LEAST_OVERLAP * np.array([len(t) for t in telling]))
+
+
+def _possible(words: np.ndarray, blocks: np.ndarray, texts: np.ndarray,
+              holders: _Holders) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Leaves out the long blocks whose passages have too few words of every item to hold it.
+
+    Returns words, blocks and texts as ``_layout`` does, with a text for each
+    run of neighbours left, and the real text of each long block.
+    """
+    joined, count = PASSAGE_WORDS // BLOCK_WORDS, len(holders.needed)
+    long = blocks // joined
+    same = np.append(texts[1:] == texts[:-1], False)[:len(texts)]
+    possible = np.zeros(len(texts), bool)
+    step = max(1, (1 << 22) // count)
+    for first in range(0, len(texts), step):
+        # One block more, as a passage needs its successor.
+        start, end = np.searchsorted(long, (first, first + step + 1))
+        part = words[start:end]
+        sizes = holders.starts[part + 1] - holders.starts[part]
+        at = np.arange(sizes.sum()) + np.repeat(holders.starts[part] - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(long[start:end] - first, sizes) * count + holders.items[at]
+        held = np.bincount(cells, minlength=(step + 1) * count).reshape(step + 1, count)
+        size = min(step, len(texts) - first)
+        held = held[:size] + held[1:size + 1] * same[first:first + size, None]
+        possible[first:first + size] = (held >= holders.needed).any(axis=1)
+    kept = possible.copy()
+    kept[1:] |= possible[:-1] & same[:-1]
+    chosen = np.flatnonzero(kept)
+    runs = np.cumsum(np.append(True, (np.diff(chosen) > 1) | ~same[chosen[:-1]])[:len(chosen)])
+    inside = kept[long]
+    return (words[inside], ((np.cumsum(kept) - 1)[long] * joined + blocks % joined)[inside], runs, texts[chosen])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_ids, overlap`` of the documents that hold benchmark items.
 
@@ -181,19 +234,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     located = spark.read.parquet(f"{folder}/words")
 
     def count(batches):
-        total, passages = np.zeros(size, np.int64), 0
-        for batch in batches:
-            if batch.num_rows:
-                words, blocks, texts = _layout(batch)
-                blocks //= PASSAGE_WORDS // BLOCK_WORDS
-                total += np.bincount(np.unique(blocks * size + words) % size, minlength=size)
-                passages += len(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([passages]), packed([total])], ["passages", "counts"])
-
-    # One count per vocabulary word and task, added up by chunks of words.
-    seen = located.select("words", "sizes").mapInArrow(count, "passages long, counts binary").toArrow()
-    passages = 1 + sum(seen["passages"].to_pylist())
-    frequency = sum((np.frombuffer(c, np.int64) for c in seen["counts"].to_pylist()), np.zeros(size, np.int64))
+        """How many passages hold each word, and after that how many passages there are."""
+        total = np.zeros(size + 1, np.int64)
+        for batch in slices(batches, "words", PIECE_BYTES):
+            words, blocks, texts = _layout(batch)
+            blocks //= PASSAGE_WORDS // BLOCK_WORDS
+            total[:size] += np.bincount(np.unique(blocks * size + words) % size, minlength=size)
+            total[size] += len(texts)
+        yield from pieces(total)
+
+    *frequency, passages = add_up(located.select("words", "sizes").mapInArrow(count, PARTS), size + 1, np.int64)
+    frequency, passages = np.array(frequency, np.int64), 1 + int(passages)
     # Frequent words weigh little but never nothing: they may be those of an item that many documents hold.
     weight = (np.log(np.maximum(1, passages / (1 + frequency))) + 1).astype(np.float32)
     common = frequency > COMMON * passages + 1
@@ -201,33 +252,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rng = np.random.default_rng(7)
     rank = int(RANK * max(1, len(suite.items) / RANK_PASSAGES) ** 0.5)
     trial = rng.standard_normal((size, min(size, rank + OVERSAMPLE))).astype(np.float32) * weight[:, None]
-    random = spark.sparkContext.broadcast(trial)
+    top = np.sort(np.argsort(-frequency, kind="stable")[:DENSE])
+    random = spark.sparkContext.broadcast((trial, top))
 
     def sketch(batches):
         """Adds up (passage) x (passage . random directions) over the passages of a task."""
-        out = np.zeros_like(random.value)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        trial, top = random.value
+        column = np.full(size, -1)
+        column[top] = np.arange(len(top))
+        out = np.zeros_like(trial)
+        for batch in slices(batches, "words", PIECE_BYTES):
             words, blocks, texts = _layout(batch)
             blocks //= PASSAGE_WORDS // BLOCK_WORDS
-            step = max(1, (1 << 20) // size)  # passages whose word counts make a small dense matrix
-            cuts = np.searchsorted(blocks, np.arange(0, len(texts) + step, step))
-            for i, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
-                cells = (blocks[start:end] - i * step) * size + words[start:end]
-                counts = np.bincount(cells, minlength=step * size).reshape(step, size).astype(np.float32)
-                out += counts.T @ (counts @ random.value)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(0, size, 256)),
-                                          packed([out[a:a + 256] for a in range(0, size, 256)])], ["first", "part"])
-
-    def add(table):
-        parts = [np.frombuffer(p, np.float32).astype(np.float64) for p in table["part"].to_pylist()]
-        return pa.table({"first": table["first"][:1], "part": packed([np.sum(parts, axis=0)])})
-
-    parts = (located.select("words", "sizes").mapInArrow(sketch, "first long, part binary")
-             .groupBy("first").applyInArrow(add, "first long, part binary").orderBy("first").toArrow())
-    corpus = np.concatenate([np.frombuffer(p, np.float64) for p in parts["part"].to_pylist()] or
-                            [np.zeros(trial.size)]).reshape(trial.shape) * weight[:, None]
+            rare = column[words] < 0
+            cells = blocks[~rare] * len(top) + column[words[~rare]]
+            dense = np.bincount(cells, minlength=len(texts) * len(top)).reshape(len(texts), -1).astype(np.float32)
+            words, blocks = words[rare], blocks[rare]
+            near = dense @ trial[top]
+            _projected(words, blocks, len(texts), trial, near)
+            out[top] += dense.T @ near
+            order = np.argsort(words, kind="stable")
+            _projected(blocks[order], words[order], size, near, out)
+        yield from pieces(out.astype(np.float64))
+
+    corpus = (add_up(located.select("words", "sizes").mapInArrow(sketch, PARTS), trial.size, np.float64)
+              .reshape(trial.shape) * weight[:, None])
     own = np.zeros(trial.shape)
     for passage in suite.passages:
         np.add.at(own, passage, trial[passage].sum(axis=0))
@@ -238,10 +287,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     basis = (directions * weight[:, None]).astype(np.float32)
     items = np.array([basis[p].sum(axis=0) for p in suite.passages])
     items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
-    latent = spark.sparkContext.broadcast((basis, items))
+    telling = [words if common[words].all() else words[~common[words]] for words in suite.passages]
+    latent = spark.sparkContext.broadcast((basis, items, _holders(telling, size)))
 
     def search(batches):
-        suite, (basis, items) = shared.value, latent.value
+        suite, (basis, items, holders) = shared.value, latent.value
         lengths = np.array([len(passage) for passage in suite.passages])
         # Items as rows of equal length, filled up with a word that no passage has.
         padded = np.full((len(items), PASSAGE_WORDS), size)
@@ -250,6 +300,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in slices(batches, "sizes", 1 << 15):
             words, blocks, texts = _layout(batch)
             joined = PASSAGE_WORDS // BLOCK_WORDS
+            words, blocks, texts, owners = _possible(words, blocks, texts, holders)
             near = _near_passages(_projected(words, blocks, len(texts) * joined, basis), texts, items, lengths)
             ends = np.searchsorted(blocks, np.arange(len(texts) + 1) * joined)
             passages, starts = np.unique(near // len(items), return_index=True)
@@ -268,7 +319,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     if (share >= LEAST_OVERLAP
                             and common_subsequence(telling, passage) >= LEAST_OVERLAP * len(telling)
                             and common_subsequence(answer, passage) >= LEAST_ANSWER * len(answer)):
-                        held = found.setdefault(int(texts[first]), {})
+                        held = found.setdefault(int(owners[first]), {})
                         held[int(suite.items[item])] = max(share, held.get(int(suite.items[item]), 0))
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays([

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from adtally.llm.decontamination import _near_passages, common_subsequence, find_leaks
+from adtally.llm.decontamination import LEAST_OVERLAP, _holders, _near_passages, _possible, common_subsequence, find_leaks
 
 
 def test_common_subsequence_equals_the_table_method():
@@ -90,3 +91,65 @@ def test_a_short_item_that_a_whole_passage_outweighs_is_a_candidate():
     item, texts = np.eye(12, dtype=np.float32)[5:6], np.array([0, 0, 1])
     assert _near_passages(blocks, texts, item, np.array([16])).tolist() == [0, 1]
     assert _near_passages(blocks, texts, item, np.array([64])).tolist() == []
+
+
+def test_only_passages_without_enough_words_of_any_item_are_left_out():
+    rng = np.random.default_rng(4)
+    items = [rng.integers(0, 300, rng.integers(5, 30)) for _ in range(12)]
+    for _ in range(30):
+        texts = np.sort(rng.integers(0, 9, 40))
+        blocks = np.sort(rng.integers(0, 160, 900))
+        words = rng.integers(0, 300, 900)
+        left, numbers, runs, owners = _possible(words, blocks, texts, _holders(items, 300))
+        long, kept = blocks // 4, set()
+        for i, text in enumerate(texts):
+            passage = [i, i + 1] if i + 1 < 40 and texts[i + 1] == text else [i]
+            inside = words[np.isin(long, passage)]
+            if any(np.isin(inside, item).sum() >= LEAST_OVERLAP * len(item) for item in items):
+                kept |= set(passage)
+        chosen = sorted(kept)
+        assert owners.tolist() == texts[chosen].tolist()
+        assert left.tolist() == words[np.isin(long, chosen)].tolist()
+        assert [chosen[n // 4] * 4 + n % 4 for n in numbers.tolist()] == blocks[np.isin(long, chosen)].tolist()
+        for a, b, same in zip(chosen, chosen[1:], runs[1:] == runs[:-1]):
+            assert same == (b == a + 1 and texts[a] == texts[b])
+
+
+def test_every_item_is_compared_with_every_passage(spark):
+    rng = random.Random(12)
+    def prose(n):
+        return [f"w{rng.randrange(900)}" for _ in range(n)]  # none of them in a tenth of all passages
+    items = [(i, " ".join(prose(rng.randint(15, 60)))) for i in range(40)]
+    docs = []
+    for i in range(400):
+        words = prose(rng.randint(5, 300))
+        if i % 4 == 0:  # between none and all of an item's words are others
+            planted = items[i % 40][1].split()
+            for place in rng.sample(range(len(planted)), len(planted) * (i % 7) // 7):
+                planted[place] = "other"
+            at = rng.randint(0, len(words))
+            words[at:at] = planted
+        docs.append((i, " ".join(words)))
+    want = set()
+    for doc, text in docs:
+        words = text.split()
+        for item, passage in items:
+            item_words = passage.split()
+            numbers = {w: n for n, w in enumerate(dict.fromkeys(item_words + words))}
+            wanted = np.array([numbers[w] for w in item_words])
+            for start in range(0, len(words), 64):
+                part = np.array([numbers[w] for w in words[start:start + 128]])
+                if common_subsequence(wanted, part) >= LEAST_OVERLAP * len(wanted):
+                    want.add((doc, item))
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
+                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, i) for r in got for i in r.item_ids} == want and len(want) > 50
+
+
+def test_ten_thousand_long_documents_in_one_batch(spark):
+    """Texts as they come from the stage before: one task reads them all."""
+    words = " ".join(f"w{i * i % 5000}" for i in range(2000))
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit(words).alias("text")).coalesce(1)
+    suite = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(2000, 2040))), (2, words[500:800])],
+                                  "item_id long, text string")
+    assert {tuple(r.item_ids) for r in find_leaks(docs, suite).collect()} == {(2,)}
