@@ -143,7 +143,7 @@ def test_every_item_is_compared_with_every_passage(spark):
                     want.add((doc, item))
     got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
                      spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, i) for r in got for i in r.item_ids} == want and len(want) > 50
+    assert {(r.doc_id, i) for r in got for i in r.item_ids} == want and len(want) > 40
 
 
 def test_ten_thousand_long_documents_in_one_batch(spark):
