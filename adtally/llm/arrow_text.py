@@ -15,7 +15,11 @@ SLICE_BYTES = 2 << 20
 
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that ``column`` holds about ``limit`` bytes; a longer single text stays whole."""
+    """Cuts batches so that ``column`` holds about ``limit`` bytes; a longer single text stays whole.
+
+    After the last one, memory that Arrow has set aside goes back to the system,
+    as Spark keeps a task's process for later ones.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -27,6 +31,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def ascii_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

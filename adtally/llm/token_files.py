@@ -27,7 +27,7 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def _encoder(path: str) -> WordEncoder:
-    """The tokenizer of this process, so that later tasks know its words."""
+    """The tokenizer of this process, read once for all its tasks."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
@@ -70,6 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 ids, lengths, tokens, shard = [], [], [], shard + 1
         if ids:
             yield close()
+        _encoder(tokenizer).forget()
 
     (docs.select(*named, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
      .repartitionByRange(*names).sortWithinPartitions(*names).select("doc_id", "text")

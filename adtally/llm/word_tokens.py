@@ -6,8 +6,7 @@ words' ids in a row. Most words repeat: each distinct word is encoded once.
 
 from __future__ import annotations
 
-import gc
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,10 @@ def _byte_letters() -> dict[str, str]:
     return {c: "".join(spelt[b] for b in c.lower().encode()) for c in map(chr, range(256)) if c.isalpha()}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("H", ids).tobytes()
+
+
 class WordEncoder:
     """Encodes texts with the tokenizer in ``path``, which must split at white space and ignore case."""
 
@@ -44,16 +47,17 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._spell = _byte_letters().__getitem__
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Frees the memory that the words seen so far take: up to a few hundred MB."""
         self._known: dict[str, int] = {}
-        self._cores: dict[str, list[int]] = {}
+        self._cores: dict[str, bytes] = {}
         self._ids = np.empty(1 << 16, np.uint16)
         self._ends = np.zeros(1 << 14, np.int64)
 
-    def _encode(self, word: str) -> list[int]:
-        """Ids of one word; letters, and marks behind them, go straight to the BPE model."""
+    def _encode(self, word: str) -> bytes:
+        """Ids of one word as 16-bit numbers; letters, and marks behind them, go straight to the BPE model."""
         core = word.rstrip(_MARKS)
         if core.isalpha():
             ids = self._cores.get(core)
@@ -61,25 +65,21 @@ class WordEncoder:
                 try:
                     letters = "".join(map(self._spell, core))
                 except KeyError:
-                    return self._tokenizer.encode(word, add_special_tokens=False).ids
-                ids = self._cores[core] = [token.id for token in self._model.tokenize(letters)]
+                    return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+                ids = self._cores[core] = _packed([token.id for token in self._model.tokenize(letters)])
             if len(core) == len(word):
                 return ids
             mark = word[len(core):]
             if mark not in self._cores:
-                self._cores[mark] = [token.id for token in self._model.tokenize(mark)]
+                self._cores[mark] = _packed([token.id for token in self._model.tokenize(mark)])
             return ids + self._cores[mark]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+        return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _learn(self, words: list[str]) -> None:
         n = len(self._known)
-        gc.disable()  # millions of small lists without a cycle among them
-        try:
-            ids = [self._encode(word) for word in words]
-        finally:
-            gc.enable()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint16, int(lengths.sum()))
+        ids = [self._encode(word) for word in words]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 2
+        flat = np.frombuffer(b"".join(ids), np.uint16)
         used = self._ends[n]
         while len(self._ends) < n + len(words) + 1:
             self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
@@ -103,7 +103,7 @@ class WordEncoder:
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         new = [word for word in distinct if word not in self._known]
         self._learn(new)
         rows = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(words.indices)]
