@@ -8,6 +8,7 @@ so a crash in between re-processes work rather than losing it.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -54,6 +55,28 @@ def mark_days(spark: SparkSession, days: Sequence[str], ledger_out: str,
          .coalesce(1).write.mode("append").parquet(ledger_out))
 
 
+def mark_batch(files: DataFrame, ledger_out: str, job: str, version: int) -> None:
+    """Append ``(path, job, version)`` for each ``path`` of a table; no path passes through the driver."""
+    (files.select("path", F.lit(job).alias("job"), F.lit(version).cast("long").alias("version"))
+     .write.mode("append").parquet(ledger_out))
+
+
+def next_version(ledger: DataFrame, run_time: _dt.datetime | None = None) -> int:
+    """The run time in epoch seconds, or more if the ledger holds that version already."""
+    last = ledger.agg(F.max("version")).first()[0] or 0
+    return max(int((run_time or _dt.datetime.now(_dt.timezone.utc)).timestamp()), last + 1)
+
+
+def lines_of_batch(bids: DataFrame, files: DataFrame) -> DataFrame:
+    """Log lines whose ``src_file`` is a ``path`` of ``files``.
+
+    The smallest and largest path reach the scan, which skips what landed before or after the batch.
+    """
+    first, last = files.agg(F.min("path"), F.max("path")).first()
+    return (bids.where(F.col("src_file").between(first, last))
+            .join(files.select(F.col("path").alias("src_file")), "src_file", "left_semi"))
+
+
 def lines_of_files(spark: SparkSession, bids: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Log lines whose ``src_file`` is one of ``paths``.
 

@@ -27,13 +27,14 @@ from pyspark.sql import types as T
 from adtally.jobs.ledgers import (
     FILE_LEDGER_SCHEMA,
     lines_of_files,
+    mark_batch,
     mark_files,
     read_ledger,
 )
 from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
-from adtally.operators.ledger import ROLLUP_JOB, new_files, pending_source_files, started
-from adtally.sinks import append_json_batch
-from adtally.storage import read_parquet_if_exists
+from adtally.operators.ledger import ROLLUP_JOB, done_paths, new_files, pending_source_files
+from adtally.sinks import RUN_PATH, append_json_batch, run_time_path
+from adtally.storage import count_files, read_parquet_if_exists
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("thirdPartyDealId", T.StringType()),
@@ -47,6 +48,13 @@ APPLIED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("version", T.LongType()),
 ])
+#: Outputs that a run was about to append: where, with how many files there before, and what they sum up.
+BATCH_SCHEMA = T.StructType([
+    T.StructField("output_path", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("files", T.ArrayType(T.StringType())),
+    T.StructField("files_before", T.IntegerType()),
+])
 
 
 @dataclass
@@ -79,21 +87,48 @@ def read_rollup_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ROLLUP_SCHEMA).json(path)
 
 
+def written_batches(spark: SparkSession, output_root: str) -> DataFrame:
+    """``output_path, version, files`` of the batches under ``output_root`` whose output exists."""
+    batches = read_parquet_if_exists(spark, f"{output_root.rstrip('/')}/_batches", BATCH_SCHEMA)
+    places = batches.select("output_path", "files_before").distinct().collect()
+    found = {path: count_files(spark, f"{path}/part-*") for path in {p.output_path for p in places}}
+    there = [(p.output_path, p.files_before) for p in places if found[p.output_path] > p.files_before]
+    keys = spark.createDataFrame(there, "output_path string, files_before int")
+    return batches.join(keys, ["output_path", "files_before"], "left_semi").drop("files_before")
+
+
+def finish_batches(spark: SparkSession, output_root: str, ledger: DataFrame, ledger_out: str,
+                   job: str = ROLLUP_JOB) -> int:
+    """Marks files done that an earlier run wrote but stopped before marking; returns their number."""
+    done = done_paths(ledger, job)
+    held = (written_batches(spark, output_root).select("version", F.explode("files").alias("path"))
+            .join(done, "path", "left_anti"))
+    counts = {row.version: row["count"] for row in held.groupBy("version").count().collect()}
+    for version in counts:
+        mark_batch(held.where(F.col("version") == version), ledger_out, job, version)
+    return sum(counts.values())
+
+
 def deal_rollup_job(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[str],
                     ledger_out: str, output_root: str, run_time: _dt.datetime | None = None,
-                    job: str = ROLLUP_JOB, manifest: DataFrame | None = None) -> BatchResult:
+                    job: str = ROLLUP_JOB, manifest: DataFrame | None = None,
+                    template: str = RUN_PATH) -> BatchResult:
     """Roll up every pending file, append one gzip JSON file, then mark the files done.
 
     Candidates are the files of ``manifest`` (``path, size``) or else all that the
-    log has lines of. With no pending file nothing is written or marked. The files are also noted
-    as started before the write, which does not count as done: after a crash
-    between the write and the last step, ``duplicate_batches`` so finds the batch
-    that the next run repeats. The rollup is small
+    log has lines of. With no pending file nothing is written or marked.
+    ``template`` names the output folder from the run time (see ``RUN_PATH``).
+
+    The batch is noted under the output's ``_batches`` before the write. A run
+    that follows one which stopped after its write so finds the output there,
+    marks its files and does not append them again. The rollup is small
     (deals x banners), so it is written as a single file; ``repartition(1)``
-    keeps the aggregation itself parallel.
+    keeps the aggregation itself parallel. Runs must not overlap.
     """
     run_time = run_time or _now()
     version = int(run_time.timestamp())
+    if finish_batches(spark, output_root, read_ledger(spark, ledger_paths, FILE_LEDGER_SCHEMA), ledger_out, job):
+        ledger_paths = [*dict.fromkeys([*ledger_paths, ledger_out])]
     ledger = read_ledger(spark, ledger_paths, FILE_LEDGER_SCHEMA)
     if manifest is None:
         paths = pending_file_list(bids, ledger, job)
@@ -101,9 +136,10 @@ def deal_rollup_job(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence
         paths = new_file_list(manifest, ledger, job)
     if not paths:
         return BatchResult([], version)
-    mark_files(spark, paths, ledger_out, started(job), version)
-    out = append_json_batch(deal_rollup(lines_of_files(spark, bids, paths)), output_root,
-                            "deal_rollup", run_time)
+    out = run_time_path(output_root, run_time, "deal_rollup", template)
+    (spark.createDataFrame([(out, version, paths, count_files(spark, f"{out}/part-*"))], BATCH_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(f"{output_root.rstrip('/')}/_batches"))
+    append_json_batch(deal_rollup(lines_of_files(spark, bids, paths)), output_root, "deal_rollup", run_time, template)
     mark_files(spark, paths, ledger_out, job, version)
     return BatchResult(paths, version, [out])
 

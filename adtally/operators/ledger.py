@@ -89,28 +89,24 @@ def dirty_dates(day_ledger: DataFrame, run_date: str, history_depth: int,
                       | (F.col("own_version") < F.col("upstream_version")))))
 
 
-def duplicate_batches(ledger: DataFrame, bids: DataFrame, job: str = ROLLUP_JOB) -> DataFrame:
-    """Batches (ledger versions) that re-marked files an earlier batch already marked.
-
-    A rollup batch appended twice, after a crash between its output write and its
-    ledger commit, shows up as files that two versions marked as started or done. Per later version:
-    ``files`` in the batch, ``repeated_files`` already marked by an earlier
-    version, ``first_version`` the earliest such version and ``lines_counted_twice``,
-    the log lines of the repeated files that the later batch counted again.
+def duplicate_batches(batches: DataFrame, bids: DataFrame) -> DataFrame:
+    """Rollup outputs that hold files which an earlier output holds too, so that their lines count twice.
+
+    ``batches`` lists the outputs that exist: ``output_path, version, files``.
+    Of outputs with one version, the first by path is the earlier one. Per later
+    output: its ``files``, the ``repeated_files`` among them, ``first_version``,
+    the earliest version that holds one of these, and ``lines_counted_twice``.
     """
-    marks = ledger.where(F.col("job").isin(job, started(job))).select("path", "version").distinct()
-    w = Window.partitionBy("path")
-    tagged = marks.withColumn("first_version", F.min("version").over(w))
-    lines = (bids.groupBy(F.col("src_file").alias("path"))
-             .agg(F.count(F.lit(1)).alias("lines")))
-    per_file = tagged.join(lines, "path", "left")
-    repeated = F.col("version") > F.col("first_version")
-    return (per_file.groupBy("version")
-            .agg(F.count(F.lit(1)).alias("files"),
-                 F.count_if(repeated).alias("repeated_files"),
-                 F.min(F.when(repeated, F.col("first_version"))).alias("first_version"),
-                 F.coalesce(F.sum(F.when(repeated, F.col("lines"))), F.lit(0))
-                 .alias("lines_counted_twice"))
+    held = (batches.select("output_path", "version", F.explode(F.array_distinct("files")).alias("path"))
+            .where(F.col("path").isNotNull()))
+    first = F.min(F.struct("version", "output_path")).over(Window.partitionBy("path"))
+    lines = bids.groupBy(F.col("src_file").alias("path")).agg(F.count(F.lit(1)).alias("lines"))
+    repeated = F.struct("version", "output_path") > F.col("first")
+    return (held.withColumn("first", first).join(lines, "path", "left")
+            .groupBy("output_path", "version")
+            .agg(F.count(F.lit(1)).alias("files"), F.count_if(repeated).alias("repeated_files"),
+                 F.min(F.when(repeated, F.col("first.version"))).alias("first_version"),
+                 F.coalesce(F.sum(F.when(repeated, F.col("lines"))), F.lit(0)).alias("lines_counted_twice"))
             .where(F.col("repeated_files") > 0))
 
 

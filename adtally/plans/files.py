@@ -63,8 +63,8 @@ def malformed_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rollup batches that re-processed files an earlier batch had already marked."""
-    return L.duplicate_batches(read_table(spark, data_dir, "file_ledger"),
+    """Rollup outputs appended twice: by a run that repeated one which stopped before it marked its files."""
+    return L.duplicate_batches(read_table(spark, data_dir, "rollup_batches"),
                                read_table(spark, data_dir, "bid_log"))
 
 
@@ -169,3 +169,16 @@ f AS (SELECT path, 'not_announced' AS finding, NULL AS announced_size, listed_si
       UNION ALL SELECT path, 'size_differs', announced_size, listed_size FROM a JOIN l USING (path)
       WHERE announced_size <> listed_size)
 SELECT f.*, (SELECT COUNT(*) FROM bid_log WHERE src_file = f.path) AS lines FROM f"""
+
+DUPLICATE_BATCH_DETECTION_SQL = """WITH held AS (
+  SELECT DISTINCT output_path, version, unnest(files) AS path FROM rollup_batches),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY path ORDER BY version, output_path) > 1 AS repeated,
+         MIN(version) OVER (PARTITION BY path) AS first_version
+  FROM held WHERE path IS NOT NULL),
+lines AS (SELECT src_file AS path, COUNT(*) AS lines FROM bid_log GROUP BY src_file)
+SELECT output_path, version, COUNT(*) AS files, COUNT(*) FILTER (WHERE repeated) AS repeated_files,
+       MIN(first_version) FILTER (WHERE repeated) AS first_version,
+       CAST(COALESCE(SUM(lines) FILTER (WHERE repeated), 0) AS BIGINT) AS lines_counted_twice
+FROM ranked LEFT JOIN lines USING (path)
+GROUP BY output_path, version HAVING COUNT(*) FILTER (WHERE repeated) > 0"""

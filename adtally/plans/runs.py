@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.jobs import hourly as H
 from adtally.jobs import rollup as R
-from adtally.jobs.bid_table import read_bid_table, write_bid_table
+from adtally.jobs.bid_table import BID_TABLE_SCHEMA, read_bid_table, write_bid_table
+from adtally.jobs.day_refresh import read_daily_totals, refresh_bid_days
+from adtally.jobs.erasure import USER_TABLES, current_tables, erase_users, remaining_rows
 from adtally.jobs.explosion import daily_deal_explosion_job as _explosion_job
 from adtally.jobs.explosion import rebuilt_rows
+from adtally.jobs.landed_bids import add_landed_bids, table_lines
 from adtally.jobs.privacy import privacy_access_job as _privacy_job
 from adtally.jobs.quarantine import ad_log_quarantine_job as _ad_quarantine_job
 from adtally.jobs.quarantine import bid_log_quarantine_job as _bid_quarantine_job
@@ -36,6 +39,10 @@ from adtally.streaming import jobs as S
 from adtally.streaming.sources import parquet_stream, table_schema
 
 
+#: Bytes in GiB up to which a landed batch gets the least number of hash buckets.
+LANDED_BATCH_GB = 0.002
+
+
 def _ledger_sources(data_dir: str, run: str, table: str) -> tuple[list[str], str]:
     own = f"{run}/{table}"
     return [table_path(data_dir, table), own], own
@@ -97,6 +104,14 @@ def deal_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.current_totals(spark, f"{run}/totals")
 
 
+def bid_day_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the daily totals of every bid day that unprocessed files touch; return these days' totals."""
+    run = run_dir(spark, "bid_day_refresh")
+    ledgers, own = _ledger_sources(data_dir, run, "file_ledger")
+    refresh_bid_days(spark, read_table(spark, data_dir, "bid_log"), ledgers, own, f"{run}/daily_totals")
+    return read_daily_totals(spark, f"{run}/daily_totals")
+
+
 # ----------------------------------------------------------- daily rebuild
 
 def daily_deal_explosion_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +171,19 @@ def bid_log_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bid_table(spark, f"{run}/bid_table")
 
 
+def landed_bids_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add recently landed files that no run has taken to the typed bid table; return the lines added."""
+    run = run_dir(spark, "landed_bids_to_parquet")
+    ledgers, own = _ledger_sources(data_dir, run, "file_ledger")
+    landed = recent_files(read_table(spark, data_dir, "landing_files"), RUN_DATE, HISTORY_DEPTH,
+                          BID_FILE_PREFIX, BID_FILE_SUFFIX)
+    bids = spark.read.option("ignoreCorruptFiles", "true").parquet(table_path(data_dir, "bid_log"))
+    added = add_landed_bids(spark, landed, table_lines(bids), ledgers, own, f"{run}/bid_table", LANDED_BATCH_GB)
+    if not added.batches:
+        return spark.createDataFrame([], BID_TABLE_SCHEMA)
+    return read_bid_table(spark, f"{run}/bid_table")
+
+
 def bid_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing bid lines and store clean ones typed; return the quarantine."""
     run = run_dir(spark, "bid_log_quarantine")
@@ -182,6 +210,14 @@ def privacy_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _privacy_job(spark, requests, table)
 
 
+def privacy_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the logs and devices without the users who asked for deletion; return all remaining rows."""
+    root = run_dir(spark, "privacy_erasure")
+    requests = name_request_cells(read_table(spark, data_dir, "privacy_requests"))
+    erase_users(spark, requests, {name: read_table(spark, data_dir, name) for name in USER_TABLES}, root)
+    return remaining_rows(current_tables(spark, root))
+
+
 # ---------------------------------------------------------------- streaming
 
 def deal_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,3 +293,20 @@ SELECT r.round, deal AS thirdPartyDealId,
 FROM b JOIN rounds r ON b.src_file = r.path
 WHERE {SQL.VALID_DEAL}
 GROUP BY r.round, deal, banner"""
+
+BID_DAY_REFRESH_SQL = f"""WITH {_PENDING_CTE}, {SQL.BIDS_CTE},
+touched AS (SELECT DISTINCT dt FROM b WHERE src_file IN (SELECT path FROM pending))
+SELECT b.dt, deal AS thirdPartyDealId,
+       SUM(CASE WHEN resp THEN bid ELSE 0.0 END) AS accumulatingPrice,
+       banner AS bannerId,
+       CAST(COUNT(result) AS INTEGER) AS totalRequests,
+       CAST(COUNT(*) FILTER (WHERE resp) AS INTEGER) AS totalResponses
+FROM b JOIN touched ON b.dt IS NOT DISTINCT FROM touched.dt
+WHERE {SQL.VALID_DEAL}
+GROUP BY b.dt, deal, banner"""
+
+PRIVACY_ERASURE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS log, {line} AS line_id, {user} AS user_id FROM {name}
+WHERE COALESCE(trim({user}), '') IN ('', '\\N') OR trim({user}) NOT IN (
+  SELECT id FROM privacy_requests WHERE action = 'delete' AND id IS NOT NULL AND id NOT IN ('', 'N/A'))"""
+    for name, (line, user) in USER_TABLES.items())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +25,25 @@ def write_json_ranged(df: DataFrame, path: str, key: str, mode: str = "overwrite
     parts.write.mode(mode).json(path, compression="gzip")
 
 
-def run_time_path(root: str, run_time: _dt.datetime, prefix: str) -> str:
-    """``root/prefix/yyyy/MM/dd/HH/mm``, zero-padded from the run time in UTC."""
+#: Where a batch goes below its root: fields of the run time in UTC, zero-padded, and the batch's prefix.
+RUN_PATH = "$Prefix/$Year/$Month/$Day/$Hour/$Minute"
+
+
+def run_time_path(root: str, run_time: _dt.datetime, prefix: str, template: str = RUN_PATH) -> str:
+    """``template`` below ``root``, with its fields filled in; an unknown field is an error."""
     t = run_time.astimezone(_dt.timezone.utc)
-    return f"{root.rstrip('/')}/{prefix}/{t:%Y}/{t:%m}/{t:%d}/{t:%H}/{t:%M}"
+    filled = Template(template).substitute(
+        Prefix=prefix, Year=f"{t:%Y}", Month=f"{t:%m}", Day=f"{t:%d}", Hour=f"{t:%H}", Minute=f"{t:%M}")
+    return f"{root.rstrip('/')}/{filled.strip('/')}"
 
 
-def append_json_batch(df: DataFrame, root: str, prefix: str, run_time: _dt.datetime) -> str:
-    """Append a small result as one gzip JSON-lines file under a run-time path.
+def append_json_batch(df: DataFrame, root: str, prefix: str, run_time: _dt.datetime, template: str = RUN_PATH) -> str:
+    """Append a small result as one gzip JSON-lines file under a path named from the run time.
 
     ``repartition(1)`` (not ``coalesce(1)``) keeps the stage that computes
     ``df`` parallel and moves only the final rows to the single writer task.
     """
-    out = run_time_path(root, run_time, prefix)
+    out = run_time_path(root, run_time, prefix, template)
     df.repartition(1).write.mode("append").json(out, compression="gzip")
     return out
 

@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a Hadoop glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return len(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str,
                            schema: T.StructType) -> DataFrame:
     """A Parquet folder read with ``schema``, or an empty frame when it does not exist yet."""

@@ -11,7 +11,8 @@ import pandas as pd
 
 TABLES = (
     "bid_log", "ad_requests", "ad_clicks", "ad_impressions", "ad_events", "request_funnel",
-    "devices", "privacy_requests", "storage_notifications", "landing_files", "file_ledger", "day_ledger",
+    "devices", "privacy_requests", "storage_notifications", "landing_files", "file_ledger", "rollup_batches",
+    "day_ledger",
 )
 
 

@@ -146,28 +146,23 @@ def test_duplicate_batches_against_python(spark, sf_small):
     from adtally.operators.ledger import duplicate_batches
     bids_df = read_table(spark, sf_small, "bid_log")
     files = [r[0] for r in bids_df.select("src_file").distinct().orderBy("src_file").collect()]
-    # Made-up ledger: batch 20 re-marks two files of batch 10; batch 30 is new; other jobs ignored.
-    ledger_rows = ([(p, "deal_rollup", 10) for p in files[:4]]
-                   + [(p, "deal_rollup", 20) for p in files[2:6]]
-                   + [(p, "deal_rollup", 30) for p in files[6:8]]
-                   + [(files[0], "bid_to_parquet", 40), ("s3://gone/x.tsv.gz", "deal_rollup", 20)])
-    ledger = spark.createDataFrame(ledger_rows, "path string, job string, version bigint")
+    # Made-up outputs: b repeats two files of a, c (a retry with b's version) one of b's and one of a's; d is new.
+    outputs = [("out/a", 10, files[:4]), ("out/b", 20, [*files[2:6], files[2], None]), ("out/c", 20, [files[0], files[5]]),
+               ("out/d", 30, ["s3://gone/x.tsv.gz", *files[6:8]]), ("out/e", 40, ["s3://gone/x.tsv.gz"])]
     lines = Counter(r[0] for r in bids_df.select("src_file").collect())
     first: dict = {}
-    for p, job, v in sorted(ledger_rows, key=lambda r: r[2]):
-        if job == "deal_rollup":
-            first.setdefault(p, v)
     want = {}
-    for v in sorted({r[2] for r in ledger_rows if r[1] == "deal_rollup"}):
-        batch = {p for p, job, ver in ledger_rows if job == "deal_rollup" and ver == v}
-        repeated = [p for p in batch if first[p] < v]
+    for path, version, held in outputs:
+        batch = {p for p in held if p}
+        repeated = [p for p in batch if p in first]
         if repeated:
-            want[v] = (len(batch), len(repeated), min(first[p] for p in repeated),
-                       sum(lines.get(p, 0) for p in repeated))
-    got = {r["version"]: (r["files"], r["repeated_files"], r["first_version"],
-                          r["lines_counted_twice"])
-           for r in duplicate_batches(ledger, bids_df).collect()}
-    assert got == want == {20: (5, 2, 10, lines[files[2]] + lines[files[3]])}
+            want[path] = (version, len(batch), len(repeated), min(first[p] for p in repeated),
+                          sum(lines.get(p, 0) for p in repeated))
+        for p in batch:
+            first.setdefault(p, version)
+    batches = spark.createDataFrame(outputs, "output_path string, version bigint, files array<string>")
+    got = {r[0]: tuple(r)[1:] for r in duplicate_batches(batches, bids_df).collect()}
+    assert got == want and set(want) == {"out/b", "out/c", "out/e"}
 
 
 def test_rollup_laws(spark, sf_small, odd_dir):

@@ -106,23 +106,38 @@ def test_a_stopped_catchup_retried_with_its_run_time_counts_everything_once(spar
     assert marks.groupBy("path").count().where("count > 1").count() == 0
 
 
-def test_a_batch_repeated_after_a_crash_is_found(spark, sf_tiny, tmp_path, monkeypatch):
+@pytest.mark.parametrize("later", [dt.timedelta(0), dt.timedelta(hours=1)])
+@pytest.mark.parametrize("step, repeated", [("append_json_batch", True), ("mark_files", False)])
+def test_a_stopped_rollup_is_written_once(spark, sf_tiny, tmp_path, monkeypatch, step, repeated, later):
+    """A run that stops before its write is repeated; one that stops after it is only marked, also in the same minute."""
     log = spark.read.parquet(f"{sf_tiny}/bid_log.parquet")
-    ledger, out, mark = str(tmp_path / "ledger"), str(tmp_path / "out"), R.mark_files
+    ledger, out = str(tmp_path / "ledger"), str(tmp_path / "out")
 
-    def stop_before_done(spark, paths, where, job, version):
-        if job == "deal_rollup":
-            raise RuntimeError("stopped")
-        mark(spark, paths, where, job, version)
+    def stop(*args, **options):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(R, "mark_files", stop_before_done)
+    monkeypatch.setattr(R, step, stop)
     with pytest.raises(RuntimeError):
         R.deal_rollup_job(spark, log, [ledger], ledger, out, RUN)
     monkeypatch.undo()
-    again = R.deal_rollup_job(spark, log, [ledger], ledger, out, RUN + dt.timedelta(hours=1))
-    found = duplicate_batches(read_ledger(spark, [ledger], FILE_LEDGER_SCHEMA), log).collect()
-    assert [(r.version, r.repeated_files, r.lines_counted_twice) for r in found] == [
-        (again.version, len(again.paths), log.count())]
+    again = R.deal_rollup_job(spark, log, [ledger], ledger, out, RUN + later)
+    assert bool(again.outputs) == repeated
+    assert R.deal_rollup_job(spark, log, [ledger], ledger, out, RUN + later).paths == []
+    outputs = R.written_batches(spark, out)
+    assert duplicate_batches(outputs, log).count() == 0
+    stored = spark.read.schema(R.ROLLUP_SCHEMA).option("recursiveFileLookup", "true").json(f"{out}/deal_rollup")
+    assert spark_rows(stored) == spark_rows(R.deal_rollup(log))
+    marks = read_ledger(spark, [ledger], FILE_LEDGER_SCHEMA)
+    assert marks.count() == log.select("src_file").distinct().count()
+
+
+def test_an_output_that_was_appended_twice_is_found(spark, sf_tiny, tmp_path):
+    log = spark.read.parquet(f"{sf_tiny}/bid_log.parquet")
+    for ledger in ("one", "two"):  # the second run has lost the first one's ledger and notes
+        path = str(tmp_path / ledger)
+        R.deal_rollup_job(spark, log, [path], path, str(tmp_path / f"out-{ledger}"), RUN)
+    outputs = R.written_batches(spark, str(tmp_path / "out-one")).union(R.written_batches(spark, str(tmp_path / "out-two")))
+    assert [r.lines_counted_twice for r in duplicate_batches(outputs, log).collect()] == [log.count()]
 
 
 def test_a_large_day_is_written_as_several_files(spark, sf_small, tmp_path):

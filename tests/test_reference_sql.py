@@ -8,6 +8,9 @@ from adtally.plans import adlogs, bids, files, funnel, privacy, runs
 from tests.compare import diff, duck_rows, duckdb_connection, spark_rows
 
 PAIRS = {
+    "duplicate_batch_detection": (files.duplicate_batch_detection, files.DUPLICATE_BATCH_DETECTION_SQL),
+    "bid_day_refresh": (runs.bid_day_refresh_job, runs.BID_DAY_REFRESH_SQL),
+    "privacy_erasure": (runs.privacy_erasure_job, runs.PRIVACY_ERASURE_SQL),
     "landing_reconciliation": (files.landing_reconciliation, files.LANDING_RECONCILIATION_SQL),
     "landed_files_rollup": (runs.landed_files_rollup_job, runs.LANDED_FILES_ROLLUP_SQL),
     "deal_rollup": (bids.deal_rollup, bids.DEAL_ROLLUP_SQL),
