@@ -287,6 +287,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     basis = (directions * weight[:, None]).astype(np.float32)
     items = np.array([basis[p].sum(axis=0) for p in suite.passages])
     items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
+    del corpus, own, both, directions
+    pa.default_memory_pool().release_unused()
     telling = [words if common[words].all() else words[~common[words]] for words in suite.passages]
     latent = spark.sparkContext.broadcast((basis, items, _holders(telling, size)))
 

@@ -65,18 +65,24 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, top: int, steps: int
     start = np.log((1 - shares) / shares)
     if not n:
         return GradeModel(weights, np.arange(top) - 1e3)  # nothing is known against any document
-    rows = np.repeat(np.arange(n), [len(f) for f in found])
-    cols = np.concatenate(found)
-    count = np.bincount(cols, minlength=BUCKETS)
+    # Documents of each grade that have a feature, counted in parts to save memory.
+    held = np.zeros((top + 1, BUCKETS), np.int64)
+    for grade in range(top + 1):
+        chosen = np.flatnonzero(grades == grade)
+        for part in np.split(chosen, range(500, len(chosen), 500)):
+            if len(part):
+                held[grade] += np.bincount(np.concatenate([found[i] for i in part]), minlength=BUCKETS)
+    count = held.sum(axis=0)
     used = np.zeros(BUCKETS, bool)
     for k in range(top):
-        centred = (grades > k) - np.mean(grades > k)
-        error = np.sqrt(np.maximum(count, 1) * max(centred.var(), 1e-12))
-        used |= np.abs(np.bincount(cols, centred[rows], BUCKETS)) >= LEAST_EVIDENCE * error
+        share = np.mean(grades > k)
+        error = np.sqrt(np.maximum(count, 1) * max(share * (1 - share), 1e-12))
+        used |= np.abs(held[k + 1:].sum(axis=0) - share * count) >= LEAST_EVIDENCE * error
     used &= count >= LEAST_DOCS
     names = np.flatnonzero(used)
-    keep = used[cols]
-    rows, cols = rows[keep], np.searchsorted(names, cols[keep])
+    kept = [f[used[f]] for f in found]
+    rows = np.repeat(np.arange(n), [len(f) for f in kept])
+    cols = np.searchsorted(names, np.concatenate(kept))
     w = np.zeros(len(names))
     gaps = np.append(start[:1], np.log(np.maximum(np.diff(start), 1e-3)))
     moments = [np.zeros_like(w), np.zeros_like(w), np.zeros_like(gaps), np.zeros_like(gaps)]
@@ -123,7 +129,12 @@ def train_grades(docs: DataFrame, graded: DataFrame, top: int) -> GradeModel:
             .select("doc_id", "grade", "text").mapInArrow(extract, "doc_id long, grade int, found binary").toArrow())
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")  # sums then do not depend on the tasks' order
     found = [np.frombuffer(f, np.int32) for f in rows["found"].to_pylist()]
-    return fit_grades([found[i] for i in order], rows["grade"].to_numpy()[order].astype(np.int64), top)
+    grades = rows["grade"].to_numpy()[order].astype(np.int64)
+    del rows
+    model = fit_grades([found[i] for i in order], grades, top)
+    del found
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
