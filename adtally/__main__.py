@@ -24,12 +24,13 @@ from adtally.jobs import hourly as H
 from adtally.jobs import rollup as R
 from adtally.jobs.bid_table import write_bid_table
 from adtally.jobs.explosion import daily_deal_explosion_job
+from adtally.jobs.landed_bids import add_landed_bids, landed_lines
 from adtally.jobs.ledgers import FILE_LEDGER_SCHEMA, read_ledger
 from adtally.jobs.privacy import privacy_access_job
 from adtally.jobs.quarantine import bid_log_quarantine_job
 from adtally.operators.adlogs import COMPLETE_EVENT, LAYOUTS
 from adtally.sources import read_bid_tsv, read_privacy_requests
-from adtally.sources.files import list_files
+from adtally.sources.files import list_files, list_recent_files
 from adtally.sources.tsv import positional_schema
 from adtally.streaming.jobs import (
     hourly_counts_stream,
@@ -73,6 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS,
                    help="hash buckets of request ids (see batch_stats for large batches)")
 
+    s = sub.add_parser("landed-bids", help="add newly landed TSV files to the typed bid table")
+    s.add_argument("--landing", required=True, help="folder with day partitions dt=yyyyMMdd")
+    s.add_argument("--run-date", required=True, help="yyyyMMdd")
+    s.add_argument("--history-depth", type=int, required=True, help="days before the run date to list")
+    s.add_argument("--ledger", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--normal-gb", type=float, required=True,
+                   help="batch size up to which the least number of hash buckets is used")
+
     s = bid_job("bid-quarantine", "set aside failing bid lines, store clean ones typed")
     s.add_argument("--quarantine", required=True)
     s.add_argument("--out", required=True)
@@ -139,6 +149,10 @@ def main(argv: Sequence[str] | None = None) -> dict:
         summary.update(files=len(r.paths), outputs=r.outputs)
     elif args.job == "bid-table":
         write_bid_table(_bids(spark, args.bids, args.format), args.out, args.buckets)
+    elif args.job == "landed-bids":
+        landed = list_recent_files(spark, args.landing, args.run_date, args.history_depth)
+        added = add_landed_bids(spark, landed, landed_lines(spark), [args.ledger], args.ledger, args.out, args.normal_gb)
+        summary.update(batches=[vars(batch) for batch in added.batches])
     elif args.job == "bid-quarantine":
         bid_log_quarantine_job(_bids(spark, args.bids, args.format), args.quarantine, args.out,
                                args.buckets)
