@@ -33,6 +33,7 @@ from adtally.sources import read_bid_tsv, read_privacy_requests
 from adtally.sources.files import list_files, list_recent_files
 from adtally.sources.tsv import positional_schema
 from adtally.streaming.jobs import (
+    compact_counts,
     hourly_counts_stream,
     incremental_deal_rollup,
     read_current_counts,
@@ -46,6 +47,15 @@ def _bids(spark: SparkSession, source: str, fmt: str) -> DataFrame:
     return spark.read.parquet(source) if fmt == "parquet" else read_bid_tsv(spark, source)
 
 
+def _new_bids(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame | None, DataFrame | None]:
+    """Bid lines and file listing for a rollup; of TSV files only those that no run has processed are opened."""
+    if args.format != "tsv":
+        return _bids(spark, args.bids, args.format), None
+    manifest = list_files(spark, args.bids)
+    new = R.new_file_list(manifest, read_ledger(spark, [args.ledger], FILE_LEDGER_SCHEMA))
+    return (read_bid_tsv(spark, new) if new else None), manifest
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="adtally", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
@@ -130,23 +140,17 @@ def main(argv: Sequence[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"adtally-{args.job}").getOrCreate()
     summary: dict = {"job": args.job}
     if args.job == "deal-rollup":
-        manifest = None
-        if args.format == "tsv":  # open only the files that no run has processed
-            manifest = list_files(spark, args.bids)
-            new = R.new_file_list(manifest, read_ledger(spark, [args.ledger], FILE_LEDGER_SCHEMA))
-            bids = read_bid_tsv(spark, new) if new else None
-        else:
-            bids = _bids(spark, args.bids, args.format)
+        bids, manifest = _new_bids(spark, args)
         r = R.deal_rollup_job(spark, bids, [args.ledger], args.ledger, args.out, manifest=manifest)
         summary.update(files=len(r.paths), outputs=r.outputs, version=r.version)
     elif args.job == "rollup-catchup":
-        r = R.rollup_catchup(spark, _bids(spark, args.bids, args.format), [args.ledger],
-                             args.ledger, args.out, args.round_size)
-        summary.update(files=len(r.paths), rounds=len(r.outputs))
+        bids, manifest = _new_bids(spark, args)
+        r = R.rollup_catchup(spark, bids, [args.ledger], args.ledger, args.out, args.round_size, manifest=manifest)
+        summary.update(files=r.files, rounds=len(r.outputs))
     elif args.job == "totals-upsert":
-        r = R.deal_totals_upsert(spark, _bids(spark, args.bids, args.format), [args.ledger],
-                                 args.ledger, args.totals)
-        summary.update(files=len(r.paths), outputs=r.outputs)
+        bids, manifest = _new_bids(spark, args)
+        r = R.deal_totals_upsert(spark, bids, [args.ledger], args.ledger, args.totals, manifest=manifest)
+        summary.update(files=r.files, outputs=r.outputs)
     elif args.job == "bid-table":
         write_bid_table(_bids(spark, args.bids, args.format), args.out, args.buckets)
     elif args.job == "landed-bids":
@@ -173,6 +177,7 @@ def main(argv: Sequence[str] | None = None) -> dict:
         lines = tsv_stream(spark, args.landing, positional_schema(H.layout_width(layout)),
                            max_files_per_trigger=args.max_files_per_batch)
         run_until_done(hourly_counts_stream(lines, args.out, args.checkpoint, layout))
+        compact_counts(spark, args.out)
         summary.update(groups=read_current_counts(spark, args.out).count())
     elif args.job == "privacy-access":
         ids = privacy_access_job(spark, read_privacy_requests(spark, args.input), args.table)

@@ -9,8 +9,8 @@ Three ways to consume the files the rollup has not processed yet:
 * ``deal_totals_upsert``: each batch merged into a running totals table keyed
   by deal and banner, applied at most once even when a run is retried.
 
-Only file paths (one batch's worth) reach the driver; the lines are read and
-aggregated on the executors.
+Only ``deal_rollup_job`` lists its batch's paths on the driver. Lines are read
+and aggregated on the executors.
 """
 
 from __future__ import annotations
@@ -26,15 +26,17 @@ from pyspark.sql import types as T
 
 from adtally.jobs.ledgers import (
     FILE_LEDGER_SCHEMA,
+    lines_of_batch,
     lines_of_files,
     mark_batch,
     mark_files,
+    next_version,
     read_ledger,
 )
 from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
-from adtally.operators.ledger import ROLLUP_JOB, done_paths, new_files, pending_source_files
+from adtally.operators.ledger import ROLLUP_JOB, done_paths, new_files, number_rounds, pending_source_files
 from adtally.sinks import RUN_PATH, append_json_batch, run_time_path
-from adtally.storage import count_files, read_parquet_if_exists
+from adtally.storage import count_files, read_parquet_if_exists, run_dir
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("thirdPartyDealId", T.StringType()),
@@ -64,6 +66,15 @@ class BatchResult:
     paths: list[str]
     version: int
     outputs: list[str] = field(default_factory=list)
+
+
+@dataclass
+class MergedFiles:
+    """How many files a run processed, the first ledger version it used, and where it wrote."""
+
+    files: int
+    version: int
+    outputs: list[str] = field(default_factory=list)
     folder: str = ""
 
 
@@ -144,12 +155,21 @@ def deal_rollup_job(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence
     return BatchResult(paths, version, [out])
 
 
-def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[str],
+def _pending(bids: DataFrame | None, ledger: DataFrame, job: str, manifest: DataFrame | None) -> DataFrame:
+    """``path`` of the files that ``job`` has not marked done, of ``manifest`` or else of the log's lines."""
+    files = pending_source_files(bids, ledger, job) if manifest is None else new_files(manifest, ledger, job)
+    return files.select("path").where(F.col("path").isNotNull())
+
+
+def rollup_catchup(spark: SparkSession, bids: DataFrame | None, ledger_paths: Sequence[str],
                    ledger_out: str, output_root: str, round_size: int = 20,
-                   run_time: _dt.datetime | None = None, job: str = ROLLUP_JOB) -> BatchResult:
+                   run_time: _dt.datetime | None = None, job: str = ROLLUP_JOB,
+                   manifest: DataFrame | None = None) -> MergedFiles:
     """Work through the backlog in rounds of at most ``round_size`` files.
 
-    Pending paths are sorted and cut into consecutive rounds (1, 2, ...). The
+    Candidates are the files of ``manifest`` (``path, size``) or else all that
+    the log has lines of; ``bids`` may be None if none of them is pending.
+    Pending paths are cut in order into consecutive rounds (1, 2, ...). The
     backlog is read once: its per-file partial rollups (additive, and far
     smaller than the lines) are staged as a table partitioned by round. Each
     round then sums only its own partition, writes ``round=N`` and marks its
@@ -158,32 +178,25 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[
     result), so a rerun after a crash, which starts again at round 1 with the
     files still pending, never overwrites rounds an earlier run committed.
     """
-    run_time = run_time or _now()
-    base = int(run_time.timestamp())
     ledger = read_ledger(spark, ledger_paths, FILE_LEDGER_SCHEMA)
-    paths = pending_file_list(bids, ledger, job)
-    result = BatchResult(paths, base)
-    if not paths:
-        return result
-    chunks = [paths[i:i + round_size] for i in range(0, len(paths), round_size)]
-    rounds = spark.createDataFrame(
-        [(p, n) for n, chunk in enumerate(chunks, start=1) for p in chunk],
-        "src_file string, round int")
+    files = number_rounds(_pending(bids, ledger, job, manifest), round_size, run_dir(spark, "rollup-files"))
+    count, last = files.agg(F.count("*"), F.max("round")).first()
     # A ledger version and a folder of its own, also for a retry with the same run time.
-    last = ledger.where(F.col("job") == job).agg(F.max("version")).first()[0]
-    base = result.version = max(base, (last or 0) + 1)
-    run_root = result.folder = f"{output_root.rstrip('/')}/run={base}-{uuid.uuid4().hex[:8]}"
+    result = MergedFiles(count, next_version(ledger, run_time))
+    if not count:
+        return result
+    run_root = result.folder = f"{output_root.rstrip('/')}/run={result.version}-{uuid.uuid4().hex[:8]}"
     staged = f"{run_root}/_staged"
-    per_file = deal_rollup(lines_of_files(spark, bids, paths), by=["src_file"])
-    (per_file.join(rounds, "src_file").repartition("round")
+    per_file = deal_rollup(lines_of_batch(bids, files), by=["src_file"])
+    (per_file.join(files.withColumnRenamed("path", "src_file"), "src_file").repartition("round")
      .write.partitionBy("round").parquet(staged))
     staged_schema = T.StructType([T.StructField("src_file", T.StringType()),
                                   *ROLLUP_SCHEMA.fields])
-    for n, chunk in enumerate(chunks, start=1):
+    for n in range(1, last + 1):
         out = f"{run_root}/round={n}"
         part = read_parquet_if_exists(spark, f"{staged}/round={n}", staged_schema)
         sum_rollups(part.drop("src_file")).write.mode("overwrite").parquet(out)
-        mark_files(spark, chunk, ledger_out, job, base + n - 1)
+        mark_batch(files.where(F.col("round") == n), ledger_out, job, result.version + n - 1)
         result.outputs.append(out)
     return result
 
@@ -205,40 +218,36 @@ def current_totals(spark: SparkSession, totals_root: str) -> DataFrame:
     return spark.read.schema(ROLLUP_SCHEMA).parquet(f"{totals_root}/v={latest}")
 
 
-def deal_totals_upsert(spark: SparkSession, bids: DataFrame, ledger_paths: Sequence[str],
+def deal_totals_upsert(spark: SparkSession, bids: DataFrame | None, ledger_paths: Sequence[str],
                        ledger_out: str, totals_root: str,
                        run_time: _dt.datetime | None = None,
-                       job: str = ROLLUP_JOB) -> BatchResult:
+                       job: str = ROLLUP_JOB, manifest: DataFrame | None = None) -> MergedFiles:
     """Merge the pending files' rollup into the running totals, then mark the files.
 
-    Commit order: the merged totals are written to a new version folder, then
-    the batch's paths are appended to ``_applied`` (the commit point), then the
-    ledger is marked. A retry after a crash between the last two steps finds
-    the paths already applied and only marks them, so no batch counts twice.
+    Candidates are chosen as in ``rollup_catchup``. Commit order: the merged
+    totals are written to a new version folder, then the batch's paths are
+    appended to ``_applied`` (the commit point, a single file), then the ledger
+    is marked. A retry after a crash between the last two steps finds the paths
+    already applied and only marks them, so no batch counts twice.
     """
-    run_time = run_time or _now()
-    version = int(run_time.timestamp())
     ledger = read_ledger(spark, ledger_paths, FILE_LEDGER_SCHEMA)
-    pending = pending_file_list(bids, ledger, job)
-    if not pending:
-        return BatchResult([], version)
+    staged = run_dir(spark, "totals-files")
+    _pending(bids, ledger, job, manifest).write.parquet(staged)
+    files = spark.read.schema("path string").parquet(staged)
     applied_path = f"{totals_root}/_applied"
     applied = read_parquet_if_exists(spark, applied_path, APPLIED_SCHEMA)
-    pending_df = spark.createDataFrame([(p,) for p in pending], "path string")
-    applied_pending = {r["path"] for r in
-                       applied.join(pending_df, "path", "left_semi").select("path").collect()}
-    to_apply = [p for p in pending if p not in applied_pending]
-    result = BatchResult(pending, version)
-    if to_apply:
-        latest = applied.agg(F.max("version")).first()[0]
-        if latest is not None and latest >= version:
-            version = latest + 1
-        batch = deal_rollup(lines_of_files(spark, bids, to_apply))
+    latest = applied.agg(F.max("version")).first()[0] or 0
+    result = MergedFiles(files.count(), max(int((run_time or _now()).timestamp()), latest + 1))
+    if not result.files:
+        return result
+    to_apply = files.join(applied, "path", "left_anti")
+    if not to_apply.isEmpty():
+        batch = deal_rollup(lines_of_batch(bids, to_apply))
         merged = sum_rollups(current_totals(spark, totals_root).unionByName(batch))
-        out = f"{totals_root}/v={version}"
+        out = f"{totals_root}/v={result.version}"
         merged.select(*ROLLUP_COLUMNS).write.mode("overwrite").parquet(out)
-        (spark.createDataFrame([(p, version) for p in to_apply], APPLIED_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(applied_path))
+        (to_apply.select("path", F.lit(result.version).cast("long").alias("version"))
+         .repartition(1).write.mode("append").parquet(applied_path))
         result.outputs.append(out)
-    mark_files(spark, pending, ledger_out, job, version)
+    mark_batch(files, ledger_out, job, result.version)
     return result

@@ -41,6 +41,25 @@ def pending_source_files(bids: DataFrame, ledger: DataFrame, job: str = ROLLUP_J
     return files.join(done_paths(ledger, job), "path", "left_anti")
 
 
+def number_rounds(files: DataFrame, size: int, folder: str) -> DataFrame:
+    """``path, round``: the paths in order, ``size`` of them to each round, from round 1 on.
+
+    Paths are sorted in ranges, and numbered by their place in the range and the
+    sizes of the ranges before it, so no task sorts them all. Stored in the new ``folder``.
+    """
+    (files.select("path").repartitionByRange("path").withColumn("part", F.spark_partition_id())
+     .write.parquet(f"{folder}/parts"))
+    parts = files.sparkSession.read.parquet(f"{folder}/parts")
+    # One row per range.
+    before = parts.groupBy("part").count().select(
+        "part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("path")) - 1
+    (parts.withColumn("place", place).join(before, "part")
+     .select("path", (F.floor((F.col("place") + F.col("before")) / size) + 1).cast("int").alias("round"))
+     .write.parquet(f"{folder}/rounds"))
+    return files.sparkSession.read.schema("path string, round int").parquet(f"{folder}/rounds")
+
+
 def batch_stats(files: DataFrame, normal_gb: float, base_buckets: int = 200) -> DataFrame:
     """File count, bytes, GiB and the hash-bucket count a batch calls for.
 

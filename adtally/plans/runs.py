@@ -99,7 +99,7 @@ def deal_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "deal_totals_upsert")
     ledgers, own = _ledger_sources(data_dir, run, "file_ledger")
     bids = read_table(spark, data_dir, "bid_log")
-    while R.deal_totals_upsert(spark, bids, ledgers, own, f"{run}/totals").paths:
+    while R.deal_totals_upsert(spark, bids, ledgers, own, f"{run}/totals").files:
         pass
     return R.current_totals(spark, f"{run}/totals")
 

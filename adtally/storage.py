@@ -43,10 +43,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or []]
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """How many paths match a Hadoop glob pattern."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    return len(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or [])
+    return len(list_paths(spark, pattern))
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str,

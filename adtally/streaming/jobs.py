@@ -24,7 +24,7 @@ from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
 from adtally.operators.privacy import request_ids
 from adtally.sources.notifications import notifications_to_manifest
 from adtally.sources.privacy import REQUEST_COLUMNS, name_request_cells
-from adtally.storage import read_parquet_if_exists
+from adtally.storage import list_paths, read_parquet_if_exists
 from adtally.streaming.sources import bid_tsv_stream
 
 
@@ -94,16 +94,45 @@ def hourly_counts_stream(lines: DataFrame, out_root: str, checkpoint: str,
             .trigger(availableNow=True).start())
 
 
+def _newest_batch(spark: SparkSession, root: str) -> int:
+    """The highest batch id with a complete output under ``root``; -1 if there is none."""
+    done = [int(path.rsplit("/", 2)[1].removeprefix("batch_id=")) for path in list_paths(spark, f"{root}/batch_id=*/_SUCCESS")]
+    return max(done, default=-1)
+
+
 def read_current_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Each group's count from the latest batch that updated it."""
+    """Each group's count from the latest batch that updated it: the last snapshot and the updates since."""
+    root = out_root.rstrip("/")
     schema = T.StructType([*COUNT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    updates = read_parquet_if_exists(spark, out_root, schema)
+    snapshot = _newest_batch(spark, f"{root}/_snapshots")
+    # Only the folders of later batches are listed and read.
+    later = [path for path in list_paths(spark, f"{root}/batch_id=*") if int(path.rsplit("=", 1)[1]) > snapshot]
+    counts = spark.createDataFrame([], schema)
+    if later:
+        counts = spark.read.schema(schema).option("basePath", root).parquet(*later)
+    if snapshot >= 0:
+        counts = counts.unionByName(spark.read.schema(COUNT_SCHEMA).parquet(_batch_dir(f"{root}/_snapshots", snapshot))
+                                    .withColumn("batch_id", F.lit(snapshot).cast("long")))
     keys = ["intervalStart", "zoneId", "bannerId"]
-    return (updates.groupBy(*keys)
+    return (counts.groupBy(*keys)
             .agg(F.max_by("count", "batch_id").alias("count"))
             .select(*COUNT_SCHEMA.fieldNames()))
 
 
+def compact_counts(spark: SparkSession, out_root: str) -> int:
+    """Stores the current counts as a snapshot, so that reading them skips all updates up to now.
+
+    Run it between runs of the stream. Returns the last batch that the snapshot
+    covers, or -1 if there is no batch. A snapshot counts once it is complete;
+    updates and older snapshots stay where they are.
+    """
+    root = out_root.rstrip("/")
+    newest = _newest_batch(spark, root)
+    if newest > _newest_batch(spark, f"{root}/_snapshots"):
+        read_current_counts(spark, root).write.mode("overwrite").parquet(_batch_dir(f"{root}/_snapshots", newest))
+    return newest
+
+
 # ------------------------------------------------------ file notifications
 
 def notification_manifest_stream(notifications: DataFrame, out_path: str, checkpoint: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from adtally.__main__ import main
 from adtally.jobs import hourly as H
 from adtally.jobs.bid_table import read_bid_table
@@ -100,3 +102,19 @@ def test_deal_rollup_of_landed_files_opens_only_new_ones(spark, tmp_path):
     assert sorted(read_rollup_json(spark, second["outputs"][0]).collect()) == sorted(
         deal_rollup(read_bid_tsv(spark, str(landing / "b.tsv"))).collect())
     assert main([*args, "--out", str(tmp_path / "third")])["files"] == 0
+
+
+@pytest.mark.parametrize("job, out", [("rollup-catchup", "--out"), ("totals-upsert", "--totals")])
+def test_catchup_and_totals_leave_processed_files_closed(spark, tmp_path, monkeypatch, job, out):
+    from adtally import __main__ as command
+    from tests.test_streaming import FILE_ROWS, _write_bid_file
+    opened, read = [], command.read_bid_tsv
+    monkeypatch.setattr(command, "read_bid_tsv", lambda spark, paths: opened.append(paths) or read(spark, paths))
+    landing = tmp_path / "landing" / "dt=20240302"
+    args = [job, "--format", "tsv", "--bids", str(tmp_path / "landing"), "--ledger", str(tmp_path / "ledger"),
+            out, str(tmp_path / "out")]
+    for name, rows in [("a.tsv", FILE_ROWS[0]), ("b.tsv", FILE_ROWS[2])]:
+        _write_bid_file(landing, name, rows)
+        assert main(args)["files"] == 1
+    assert [[p.rsplit("/", 1)[1] for p in paths] for paths in opened] == [["a.tsv"], ["b.tsv"]]
+    assert main(args)["files"] == 0 and len(opened) == 2

@@ -19,6 +19,7 @@ from adtally.jobs.privacy import privacy_access_job
 from adtally.operators import adlogs as A
 from adtally.operators.bids import deal_rollup, parse_bid_log
 from adtally.operators.funnel import explode_funnel_deals
+from adtally.operators.ledger import number_rounds
 from adtally.sources import BID_LOG_COLUMNS, read_bid_tsv, read_table, table_path
 from adtally.sources.privacy import name_request_cells
 from tests.compare import rows_of
@@ -49,8 +50,9 @@ def test_deal_rollup_job_runs_once_per_file(spark, sf_tiny, tmp_path):
     got = R.read_rollup_json(spark, first.outputs[0])
     assert _rows(got) == _rows(deal_rollup(_pending_lines(spark, sf_tiny)))
     marks = spark.read.parquet(str(tmp_path / "ledger"))
-    assert sorted((r.job, r.path) for r in marks.collect()) == sorted(
-        (job, path) for job in ("deal_rollup", "deal_rollup:started") for path in first.paths)
+    assert sorted((r.job, r.path) for r in marks.collect()) == [("deal_rollup", path) for path in first.paths]
+    noted = R.written_batches(spark, str(tmp_path / "out")).collect()
+    assert [(r.output_path, r.files) for r in noted] == [(first.outputs[0], first.paths)]
     second = R.deal_rollup_job(spark, bids, ledgers, str(tmp_path / "ledger"),
                                str(tmp_path / "out2"), run_time=RUN + dt.timedelta(hours=1))
     assert second.paths == [] and second.outputs == []
@@ -63,7 +65,7 @@ def test_rollup_catchup_rounds(spark, sf_small, tmp_path):
     result = R.rollup_catchup(spark, bids, ledgers, str(tmp_path / "ledger"),
                               str(tmp_path / "rounds"), round_size=5, run_time=RUN)
     n_rounds = len(result.outputs)
-    assert n_rounds == -(-len(result.paths) // 5) and n_rounds >= 2
+    assert n_rounds == -(-result.files // 5) and n_rounds >= 2
     rounds = R.read_rounds(spark, result.folder)
     assert sorted(r[0] for r in rounds.select("round").distinct().collect()) == \
         list(range(1, n_rounds + 1))
@@ -93,7 +95,7 @@ def test_deal_totals_upsert_applies_each_batch_once(spark, sf_small, tmp_path):
     again = R.deal_totals_upsert(spark, bids, [base, str(tmp_path / "l2")],
                                  str(tmp_path / "l2"), totals,
                                  run_time=RUN + dt.timedelta(minutes=2))
-    assert again.paths == []
+    assert again.files == 0
     got = R.current_totals(spark, totals)
     assert _rows(got) == _rows(deal_rollup(_pending_lines(spark, sf_small)))
 
@@ -216,8 +218,16 @@ def test_rollup_catchup_reruns_keep_earlier_rounds(spark, sf_small, tmp_path):
                              str(tmp_path / "ledger"), str(tmp_path / "rounds"), 5, RUN)
     second = R.rollup_catchup(spark, bids, ledgers, str(tmp_path / "ledger"),
                               str(tmp_path / "rounds"), 5, RUN + dt.timedelta(hours=1))
-    assert len(first.paths) == 7 and len(second.paths) == len(pending) - 7
+    assert first.files == 7 and second.files == len(pending) - 7
     both = R.read_rounds(spark, first.folder).unionByName(
         R.read_rounds(spark, second.folder))
     assert _rows(R.sum_rollups(both.drop("round"))) == \
         _rows(deal_rollup(_pending_lines(spark, sf_small)))
+
+
+def test_rounds_follow_the_order_of_paths(spark, tmp_path):
+    paths = [f"s3://logs/dt=202403{i % 28 + 1:02}/part-{i:05}" for i in range(1003)] + ["é", "~"]
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(7)
+    got = {r.path: r.round for r in number_rounds(files, 20, str(tmp_path / "many")).collect()}
+    assert got == {p: i // 20 + 1 for i, p in enumerate(sorted(paths, key=str.encode))}
+    assert number_rounds(files.limit(0), 20, str(tmp_path / "none")).count() == 0

@@ -87,14 +87,14 @@ def test_stream_over_an_empty_and_a_corrupt_landing_folder(spark, tmp_path):
 def test_a_stopped_catchup_retried_with_its_run_time_counts_everything_once(spark, sf_tiny, tmp_path, monkeypatch):
     log = spark.read.parquet(f"{sf_tiny}/bid_log.parquet")
     ledger, out = str(tmp_path / "ledger"), str(tmp_path / "rounds")
-    mark, calls = R.mark_files, []
+    mark, calls = R.mark_batch, []
 
     def mark_once(*args):
         if calls:
             raise RuntimeError("stopped")
         calls.append(mark(*args))
 
-    monkeypatch.setattr(R, "mark_files", mark_once)
+    monkeypatch.setattr(R, "mark_batch", mark_once)
     with pytest.raises(RuntimeError):
         R.rollup_catchup(spark, log, [ledger], ledger, out, 2, RUN)
     monkeypatch.undo()

@@ -89,6 +89,26 @@ def test_hourly_counts_stream_restart(spark, sf_tiny, tmp_path):
     assert _rows(S.read_current_counts(spark, out)) == _rows(want)
 
 
+def test_current_counts_read_only_what_follows_the_snapshot(spark, tmp_path):
+    out = str(tmp_path / "out")
+    schema = "intervalStart long, zoneId int, bannerId int, count long"
+
+    def update(batch, *rows):
+        spark.createDataFrame(rows, schema).write.parquet(f"{out}/batch_id={batch}")
+
+    assert S.compact_counts(spark, out) == -1 and S.read_current_counts(spark, out).count() == 0
+    update(8, (1, 1, 1, 5), (None, 1, 1, 2))
+    update(9, (1, 1, 1, 6))
+    assert S.compact_counts(spark, out) == 9
+    update(10, (1, 1, 1, 7), (2, 1, 1, 1))
+    want = _rows(spark.createDataFrame([(1, 1, 1, 7), (2, 1, 1, 1), (None, 1, 1, 2)], schema))
+    assert _rows(S.read_current_counts(spark, out)) == want
+    read = S.read_current_counts(spark, out).inputFiles()
+    assert len(read) > 0 and not any("/out/batch_id=8/" in f or "/out/batch_id=9/" in f for f in read)
+    assert S.compact_counts(spark, out) == 10 and _rows(S.read_current_counts(spark, out)) == want
+    assert not any("/out/batch_id" in f for f in S.read_current_counts(spark, out).inputFiles())
+
+
 def test_notification_stream_restart(spark, sf_small, tmp_path):
     schema = _split_table(spark, sf_small, "storage_notifications", tmp_path / "parts", 2)
     landing = tmp_path / "landing"
