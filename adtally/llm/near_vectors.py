@@ -1,11 +1,18 @@
 """Links near-duplicate embeddings by NN-descent on a neighbour graph.
 
-The graph starts from leaves of random hyperplane cuts, in which every vector
-is compared with every other one. Rounds then compare the neighbours of each
-vector with each other, as neighbours of neighbours are likely neighbours. A
-list keeps its best entries and grows by every further one above the threshold,
-so a crowded neighbourhood is never cut short. An audit compares some vectors
-with the whole table; while it misses links, more leaves and rounds are added.
+The graph starts from the leaves of a few random hyperplane cuts. Rounds then
+compare the neighbours of each vector with each other, as neighbours of
+neighbours are likely neighbours, until the lists hardly change. A list keeps
+its best entries and grows by every further one above the threshold, so a
+crowded neighbourhood is never cut short.
+
+Some vectors get a made-up partner just above the threshold before the search.
+An audit compares these partners, and other vectors, with the whole table;
+while it misses links, more leaves and rounds are added. Partners count nowhere
+else.
+
+The search moves vectors as 16-bit numbers, whose cosines are off by less than
+``MARGIN``; pairs that close to the threshold are settled in double precision.
 
 Dense families would have too many links to list. They are found first, in a
 sample; a member lies close to its family's centre, so all its links lie within
@@ -14,7 +21,7 @@ twice that angle. These are counted block by block, and only the counts kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +33,18 @@ from adtally.llm.arrow_text import packed
 from adtally.llm.components import connected_components
 from adtally.storage import run_dir
 
-#: Vectors in a leaf on average, and the chance that some cut keeps a pair at the threshold together.
-LEAF, LEAF_RECALL = 96, 0.999
-#: Neighbours through which others are sought, and rounds of that.
-NEIGHBOURS, ROUNDS = 8, 2
-#: Vectors compared with the whole table: the next number is taken while fewer than ``LINKED`` of them have links.
-AUDITED, LINKED = (512, 4096, 32768), 128
-#: The share of its links that must have been found for such a vector on average.
+#: Vectors in a leaf on average, and cuts that the graph starts from.
+LEAF, CUTS = 96, 3
+#: Neighbours through which others are sought, and rounds of that at most.
+NEIGHBOURS, ROUNDS = 16, 12
+#: Rounds end when a smaller share of the neighbours is new.
+CHANGED = 0.01
+#: Vectors that get a partner, and others that are audited with them.
+PARTNERS, AUDITED = 512, 512
+#: The share of its links that must have been found for an audited vector on average.
 RECALL = 0.99
+#: Bound of the error of a cosine of 16-bit vectors.
+MARGIN = 0.0011
 #: One vector in so many is sampled for families, up to a number; a family has so many sampled members.
 SAMPLED, LARGEST_SAMPLE, MEMBERS = 64, 1 << 16, 16
 #: Vectors on each side of a comparison that one task makes.
@@ -42,6 +53,7 @@ BLOCK = 8192
 ATTEMPTS = 8
 
 _EDGES = "a long, b long, cosine double"
+_SHORT = "id long, unit binary"
 
 
 def _unit_vectors(column: pa.Array) -> list[bytes | None]:
@@ -61,37 +73,47 @@ def _unit_vectors(column: pa.Array) -> list[bytes | None]:
     return found
 
 
-def _close_pairs(ids: np.ndarray, units: np.ndarray, least: float, best: int,
-                 blocks: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Compares all vectors given, or those of different ``blocks``.
-
-    Yields every pair from ``least`` on and each one's ``best`` others.
-    """
-    for start in range(0, len(ids), 1024):
-        cosines = units[start:start + 1024] @ units.T
-        rows = np.arange(len(cosines))
-        cosines[rows, rows + start] = -2
-        if blocks is not None:
-            cosines[blocks[start:start + 1024, None] == blocks] = -2
-        keep = cosines >= least
-        if best and len(ids) > 1:
-            top = np.argpartition(cosines, -min(best, len(ids) - 1), axis=1)[:, -min(best, len(ids) - 1):]
-            keep[rows[:, None], top] = True
-        a, b = np.nonzero(keep)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[start + a]), pa.array(ids[b]), pa.array(cosines[a, b])],
-                                         ["a", "b", "cosine"])
+def _edges(a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosines.astype(np.float64))],
+                                      ["a", "b", "cosine"])
 
 
 def _compare(least: float, best: int):
+    """Compares all vectors of a leaf, or those of its two blocks: pairs from ``least`` on, and the ``best`` of each."""
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["id"].to_numpy(), return_index=True)
-        units = np.frombuffer(b"".join(table["unit"].take(pa.array(first)).to_pylist()), np.float64)
+        units = _short_matrix(table["unit"].take(pa.array(first)).to_pylist())
         blocks = None if table["x"][0] == table["y"][0] else table["block"].to_numpy()[first]
-        batches = list(_close_pairs(ids, units.reshape(len(ids), -1), least, best, blocks))
-        return pa.Table.from_batches(batches)
+        found = []
+        for start in range(0, len(ids), 1024):
+            cosines = units[start:start + 1024] @ units.T
+            rows = np.arange(len(cosines))
+            cosines[rows, rows + start] = -2
+            if blocks is not None:
+                cosines[blocks[start:start + 1024, None] == blocks] = -2
+            keep = cosines >= least
+            if best and len(ids) > 1:
+                top = np.argpartition(cosines, -min(best, len(ids) - 1), axis=1)[:, -min(best, len(ids) - 1):]
+                keep[rows[:, None], top] = True
+            a, b = np.nonzero(keep & (cosines > -2))
+            found.append(_edges(ids[start + a], ids[b], cosines[a, b]))
+        return pa.Table.from_batches(found)
     return compare
 
 
+def _short_matrix(units: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(units), np.float16).reshape(len(units), -1).astype(np.float32)
+
+
+def _shortened(points: DataFrame) -> DataFrame:
+    """The vectors as 16-bit numbers."""
+    def shorten(batches):
+        for batch in batches:
+            units = [np.frombuffer(u, np.float64).astype(np.float16).tobytes() for u in batch.column("unit").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(units, pa.binary())], ["id", "unit"])
+    return points.select("id", "unit").mapInArrow(shorten, _SHORT)
+
+
 def _matrix(units: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
 
@@ -178,29 +200,22 @@ def _family_links(placed: DataFrame, least: float) -> DataFrame:
     return rows.union(columns).groupBy("centre", "x", "y").applyInArrow(count, "id long, centre long, others long")
 
 
-def _cuts(bits: int, least: float) -> int:
-    """Cuts by ``bits`` hyperplanes each after which a pair at the cosine ``least`` has shared a leaf."""
-    together = (1 - np.arccos(least) / np.pi) ** bits
-    return 1 if together >= LEAF_RECALL else int(np.ceil(np.log(1 - LEAF_RECALL) / np.log1p(-together)))
-
-
-def _leaves(points: DataFrame, count: int, seed: int, least: float) -> DataFrame:
+def _leaves(points: DataFrame, count: int, seed: int) -> DataFrame:
     """Each vector once per cut, with the leaf that ``seed`` and the cut's hyperplanes put it in.
 
     A large leaf is dealt over blocks, and its vectors are repeated for every
     pair ``x, y`` of blocks, so that no task compares a whole crowd.
     """
     bits = max(0, int(np.ceil(np.log2(max(1, count / LEAF)))))
-    cuts = _cuts(bits, least)
 
     def sides(batch):
         units = batch.column("unit").to_pylist()
         for dim in {len(u) for u in units}:
             rows = np.array([i for i, u in enumerate(units) if len(u) == dim])
-            vectors = _matrix([units[i] for i in rows])
-            for k in range(cuts):
+            vectors = _short_matrix([units[i] for i in rows])
+            for k in range(CUTS):
                 planes = np.random.default_rng((seed, k, dim)).standard_normal((vectors.shape[1], bits))
-                yield k * 1_000_003 + dim, rows, (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                yield k * 1_000_003 + dim, rows, (vectors @ planes.astype(np.float32) > 0) @ (1 << np.arange(bits, dtype=np.int64))
 
     def tally(batches):
         for batch in batches:
@@ -233,29 +248,38 @@ def _leaves(points: DataFrame, count: int, seed: int, least: float) -> DataFrame
         deal, "cut long, side long, x long, y long, block long, id long, unit binary")
 
 
-def _merged(edges: DataFrame, path: str) -> DataFrame:
-    spark = edges.sparkSession
-    edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).write.parquet(path)
-    return spark.read.parquet(path)
+def _limit(turn: int):
+    """Length of a list in a turn: one that is full of links doubles each time, to see beyond close copies."""
+    return F.greatest(F.lit(NEIGHBOURS), F.least("links", F.lit(NEIGHBOURS << max(turn, 0))))
+
+
+def _merged(edges: DataFrame, found: DataFrame, turn: int, least: float, path: str) -> DataFrame:
+    """Adds what a turn found to the lists, stored anew; ``turn`` tells when an entry came in."""
+    nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("b"))
+    (edges.select("a", "b", "cosine", "turn").union(found.withColumn("turn", F.lit(turn))).repartition("a")
+     .groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("turn").alias("turn"))
+     .withColumns({"n": F.row_number().over(nearest),
+                   "links": F.count_if(F.col("cosine") >= least).over(Window.partitionBy("a"))})
+     .where((F.col("n") <= NEIGHBOURS) | (F.col("cosine") >= least)).write.parquet(path))
+    return edges.sparkSession.read.parquet(path)
 
 
 def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int) -> DataFrame:
-    """Compares the neighbours of every vector with each other; lists longer than usual are met in parts.
+    """Compares the neighbours of every vector with each other, unless both were there in the turn before.
 
-    A list that is full of links doubles with each turn, to see beyond close copies.
+    Gives the pairs from ``least`` on and those that are nearer than the last of a list's entries.
     """
-    nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("b", F.lit(turn)))
-    links = F.count_if(F.col("cosine") >= least).over(Window.partitionBy("a"))
-    lists = (edges.withColumns({"n": F.row_number().over(nearest), "links": links})
-             .where(F.col("n") <= F.greatest(F.lit(NEIGHBOURS), F.least("links", F.lit(NEIGHBOURS << turn)))))
-    both = lists.select("a", "b").union(lists.select("b", "a")).distinct()
-    sizes = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * NEIGHBOURS)).alias("parts"))
-    met = both.join(sizes, "a").select("a", F.pmod(F.xxhash64("b", F.lit(turn)), "parts").alias("part"),
-                                       F.col("b").alias("id"))
-    # Many centres share a task's group: their lists are compared one after the other.
-    packed_lists = (met.groupBy("a", "part").agg(F.collect_set("id").alias("ids")).where(F.size("ids") > 1)
-                    .select(F.pmod(F.xxhash64("a", "part"), F.lit(1 << 20)).alias("g"), F.explode("ids").alias("id"),
-                            "a", "part"))
+    new = (F.col("turn") == turn - 1) | (F.col("n") > _limit(turn - 1))
+    lists = edges.where(F.col("n") <= _limit(turn)).withColumn("new", new)
+    both = (lists.select("a", "b", "new").union(lists.select("b", "a", "new"))
+            .groupBy("a", "b").agg(F.max("new").alias("new")))
+    # Long lists are met in parts, dealt anew in every turn.
+    sizes = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * NEIGHBOURS)).alias("parts"), F.max("new").alias("any"))
+    met = (both.join(sizes.where("any"), "a")
+           .select("a", F.pmod(F.xxhash64("b", F.lit(turn)), "parts").alias("part"), F.col("b").alias("id"),
+                   (F.col("new") | (F.col("parts") > 1)).alias("new")))
+    last = edges.where(F.col("n") == NEIGHBOURS).select(F.col("a").alias("id"), F.col("cosine").alias("last"))
+    members = points.join(last, "id", "left").select("id", "unit", F.coalesce("last", F.lit(-1.5)).alias("last"))
 
     def compare(batches):
         held = None
@@ -271,36 +295,51 @@ def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int) -> Da
             yield from lists_of(held, np.array([held.num_rows]))
 
     def lists_of(table, ends):
-        ids, units, out = table["id"].to_numpy(), table["unit"].to_pylist(), []
-        start = 0
+        ids, units, last = table["id"].to_numpy(), table["unit"].to_pylist(), table["last"].to_numpy()
+        fresh, out, start = table["new"].to_numpy(), [], 0
         for end in ends:
             if len({len(u) for u in units[start:end]}) == 1 and end - start > 1:
-                vectors = np.frombuffer(b"".join(units[start:end]), np.float64).reshape(end - start, -1)
-                out += _close_pairs(ids[start:end], vectors, least, 2)
+                vectors, own, is_new = _short_matrix(units[start:end]), ids[start:end], fresh[start:end]
+                cosines = vectors @ vectors.T
+                np.fill_diagonal(cosines, -2)
+                cosines[~(is_new[:, None] | is_new)] = -2
+                a, b = np.nonzero(cosines > np.minimum(last[start:end], least)[:, None])
+                out.append((own[a], own[b], cosines[a, b]))
             start = end
         if out:
-            yield from pa.Table.from_batches(out).combine_chunks().to_batches()
-
-    return (packed_lists.join(points.select("id", "unit"), "id").repartition("g").sortWithinPartitions("a", "part")
-            .select("a", "part", "id", "unit").mapInArrow(compare, _EDGES))
-
-
-def _missed(points: DataFrame, edges: DataFrame, least: float) -> float:
+            a, b, cosines = map(np.concatenate, zip(*out))
+            _, first = np.unique(np.stack((a, b), axis=1), axis=0, return_index=True)
+            yield _edges(a[first], b[first], cosines[first])
+
+    return (met.join(members, "id").repartition("a").sortWithinPartitions("a", "part")
+            .select("a", "part", "id", "new", "last", "unit").mapInArrow(compare, _EDGES))
+
+
+def _partners(points: DataFrame, least: float) -> list[tuple[int, bytearray]]:
+    """Made-up vectors, each linked with one of ``points``; their ids are not in use."""
+    low, high = points.agg(F.min("id"), F.max("id")).first()
+    chosen = points.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(PARTNERS).collect()
+    first = low - PARTNERS if chosen and low - PARTNERS >= -1 << 63 else (high or 0) + 1
+    cosine, made = min(1.0, least + 2 * MARGIN), []
+    for i, row in enumerate(chosen):
+        unit = np.frombuffer(row.unit, np.float64)
+        aside = np.random.default_rng(i).standard_normal(len(unit))
+        aside -= (aside @ unit) * unit
+        if len(unit) > 1:
+            made.append((first + i, bytearray((cosine * unit + np.sqrt(1 - cosine ** 2) * aside
+                                               / np.linalg.norm(aside)).tobytes())))
+    return made
+
+
+def _missed(points: DataFrame, edges: DataFrame, least: float, partners: Sequence[int] = ()) -> float:
     """The share of its links that ``edges`` lacks for an audited vector that has any, on average.
 
-    Every vector counts alike, so a crowded neighbourhood does not hide lost
-    pairs. Where links are rare, more vectors are audited.
+    ``partners`` and as many others as ``AUDITED`` are compared with all. Every
+    vector counts alike, so a crowded neighbourhood does not hide lost pairs.
     """
-    for size in AUDITED:
-        linked, missed = _audit(points, edges, least, size)
-        if linked >= LINKED:
-            break
-    return missed or 0.0
-
-
-def _audit(points: DataFrame, edges: DataFrame, least: float, size: int) -> tuple[int, float | None]:
-    """How many of ``size`` vectors have links, by comparing them with all, and the mean share that is missing."""
-    chosen = points.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(size).toArrow().to_pydict()
+    own = F.col("id").isin(list(partners))
+    chosen = points.select("id", "unit").orderBy(~own, F.xxhash64("id"), "id").limit(len(partners) + AUDITED)
+    chosen = chosen.toArrow().to_pydict()
     audited = points.sparkSession.sparkContext.broadcast((np.array(chosen["id"], np.int64), chosen["unit"]))
 
     def search(batches):
@@ -309,17 +348,32 @@ def _audit(points: DataFrame, edges: DataFrame, least: float, size: int) -> tupl
             others = batch.column("unit").to_pylist()
             for dim in {len(u) for u in others} & {len(u) for u in units}:
                 a, b = (np.array([i for i, u in enumerate(x) if len(u) == dim]) for x in (units, others))
-                table = np.frombuffer(b"".join(others[i] for i in b), np.float64).reshape(len(b), -1)
+                table = _matrix([others[i] for i in b])
                 for part in np.split(a, range(512, len(a), 512)):
-                    own = np.frombuffer(b"".join(units[i] for i in part), np.float64).reshape(len(part), -1)
-                    x, y = np.nonzero(own @ table.T >= least)
+                    x, y = np.nonzero(_matrix([units[i] for i in part]) @ table.T >= least)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[part[x]]), pa.array(batch.column("id").to_numpy()[b[y]])], ["a", "b"])
 
     true = points.select("id", "unit").mapInArrow(search, "a long, b long").where("a <> b")
-    return (true.join(edges.select("a", "b", F.lit(1).alias("found")), ["a", "b"], "left")
-            .groupBy("a").agg((1 - F.count("found") / F.count("*")).alias("missed"))
-            .agg(F.count("*"), F.avg("missed")).first())
+    found = edges.select("a", "b").union(edges.select("b", "a")).distinct().withColumn("found", F.lit(1))
+    return (true.join(found, ["a", "b"], "left").groupBy("a").agg((1 - F.count("found") / F.count("*")).alias("missed"))
+            .agg(F.avg("missed")).first()[0] or 0.0)
+
+
+def _settled(edges: DataFrame, points: DataFrame, least: float) -> DataFrame:
+    """``a, b`` of the edges whose cosine in double precision is ``least`` or more."""
+    def exact(batches):
+        for batch in batches:
+            pairs = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
+            linked = [np.frombuffer(x, np.float64) @ np.frombuffer(y, np.float64) >= least for x, y in pairs]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    close = edges.where(F.col("cosine") >= least - MARGIN)
+    unsure = (close.where(F.col("cosine") < least + MARGIN)
+              .join(points.select(F.col("id").alias("a"), F.col("unit").alias("x")), "a")
+              .join(points.select(F.col("id").alias("b"), F.col("unit").alias("y")), "b"))
+    return (close.where(F.col("cosine") >= least + MARGIN).select("a", "b")
+            .union(unsure.select("a", "b", "x", "y").mapInArrow(exact, "a long, b long")))
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -358,20 +412,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         points = placed.where("family is null").select("id", "unit", "copies")
         count = points.count()
 
-    edges = spark.createDataFrame([], _EDGES)
+    partners = _partners(points, least)
+    audited = points.select("id", "unit").union(spark.createDataFrame(partners, _SHORT))
+    _shortened(audited).write.parquet(f"{folder}/short")
+    short = spark.read.parquet(f"{folder}/short")
+    edges, turn = spark.createDataFrame([], f"{_EDGES}, turn int"), 0
     for attempt in range(ATTEMPTS):
-        grown = (_leaves(points, count, attempt, least).groupBy("cut", "side", "x", "y")
-                 .applyInArrow(_compare(least, 2 if attempt == 0 else 0), _EDGES))
-        edges = _merged(edges.union(grown), f"{folder}/edges-{attempt}")
-        for turn in range(attempt * ROUNDS, (attempt + 1) * ROUNDS):
-            edges = _merged(edges.union(_descend(edges, points, least, turn)), f"{folder}/edges-{attempt}-{turn}")
-        missed = _missed(points, edges, least)
+        grown = (_leaves(short, count, attempt).groupBy("cut", "side", "x", "y")
+                 .applyInArrow(_compare(least - MARGIN, NEIGHBOURS), _EDGES))
+        edges = _merged(edges, grown, turn, least - MARGIN, f"{folder}/edges-{turn}")
+        for turn in range(turn + 1, turn + 1 + ROUNDS):
+            edges = _merged(edges, _descend(edges, short, least - MARGIN, turn), turn, least - MARGIN,
+                            f"{folder}/edges-{turn}")
+            new, every = edges.agg(F.count_if(F.col("turn") == turn), F.count("*")).first()
+            if new <= CHANGED * every:
+                break
+        turn += 1
+        missed = _missed(audited, edges, least, [i for i, _ in partners])
         if missed <= 1 - RECALL:
             break
     else:
         raise RuntimeError(f"{missed:.1%} of the links of an audited vector are still missing on average")
 
-    links = edges.where(F.col("cosine") >= least)
+    if partners:
+        made = partners[0][0], partners[-1][0]
+        edges = edges.where(~F.col("a").between(*made) & ~F.col("b").between(*made))
+    links = _settled(edges, points, least)
     # A link may have been seen from one end only.
     links = links.select("a", "b").union(links.select("b", "a")).distinct()
     degree = (links.join(points.select(F.col("id").alias("b"), "copies"), "b")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from adtally.llm import near_vectors as module
-from adtally.llm.near_vectors import LEAF_RECALL, _cuts, _missed, near_vectors
+from adtally.llm.near_vectors import MARGIN, _missed, _partners, _shortened, near_vectors
 
 
 def _made_up_vectors():
@@ -46,11 +46,30 @@ def test_odd_vectors(spark):
     assert near_vectors(df.limit(0)).count() == 0
 
 
-def test_cuts_keep_their_recall_as_leaves_get_smaller():
-    for least in (0.8, 0.9, 0.99):
-        for bits in range(25):
-            together = (1 - np.arccos(least) / np.pi) ** bits
-            assert 1 - (1 - together) ** _cuts(bits, least) >= LEAF_RECALL
+def test_rounds_find_links_that_the_leaves_missed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda *_: str(tmp_path))
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((12000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = rows[:1500] + rng.standard_normal((1500, 64)) * rng.uniform(0.02, 0.058, (1500, 1))
+    rows = np.concatenate([rows, pairs / np.linalg.norm(pairs, axis=1, keepdims=True)])
+    true = {(i, 12000 + i) for i in range(1500) if rows[i] @ rows[12000 + i] >= 0.9}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in near_vectors(df.repartition(8)).collect()}
+    assert np.mean([got[b] == a for a, b in true]) >= 0.99
+    assert sum(b != a for b, a in got.items()) <= len(true)  # no other two are linked
+    leaves = spark.read.parquet(str(tmp_path / "edges-0")).where(f"cosine >= {0.9 - MARGIN}").select("a", "b").collect()
+    assert len(true & {tuple(r) for r in leaves}) < 0.85 * len(true)
+
+
+def test_partners_are_linked_and_have_ids_of_their_own(spark):
+    rows = np.random.default_rng(7).standard_normal((40, 8))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    for start in (-5, -1 << 63):
+        points = spark.createDataFrame([(start + i, bytearray(v.tobytes())) for i, v in enumerate(rows)], "id long, unit binary")
+        made = _partners(points, 0.9)
+        assert len({i for i, _ in made} | {start + i for i in range(40)}) == 80
+        assert all(abs((rows @ np.frombuffer(v, np.float64)).max() - 0.9) < 0.1 for _, v in made)
 
 
 def test_audit_sees_lost_pairs_beside_a_family(spark):
@@ -63,6 +82,7 @@ def test_audit_sees_lost_pairs_beside_a_family(spark):
     edges = spark.createDataFrame([(i, j, 1.0) for i in range(100) for j in range(100) if i != j],
                                   "a long, b long, cosine double")
     assert abs(_missed(points, edges, 0.9) - 2 / 3) < 1e-9
+    assert _missed(points, edges, 0.9, range(100)) < 2 / 3 + 1e-9
 
 
 def test_a_dense_family_is_counted_without_listing_its_links(spark, tmp_path, monkeypatch):
@@ -76,7 +96,7 @@ def test_a_dense_family_is_counted_without_listing_its_links(spark, tmp_path, mo
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
     got = {r.vec_id: r.n_links for r in near_vectors(df.repartition(4)).collect()}
     assert np.mean([got[i] == n for i, n in enumerate(links)]) > 0.99
-    listed = spark.read.parquet(str(tmp_path / "edges-0-1")).where("cosine >= 0.9").count()
+    listed = spark.read.parquet(str(tmp_path / "edges-1")).where("cosine >= 0.9").count()
     assert listed < links.sum() / 10
 
 
@@ -85,7 +105,7 @@ def test_a_large_leaf_is_compared_in_blocks(spark, monkeypatch):
     rng = np.random.default_rng(12)
     rows = 1 + rng.standard_normal((400, 16)) * 0.01  # so close that every cut leaves most of them together
     points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(rows)], "id long, unit binary")
-    leaves = module._leaves(points, 400, 0, 0.9).where("cut % 1000003 = 128 and cut < 1000003")
+    leaves = module._leaves(_shortened(points), 400, 0).where("cut % 1000003 = 32 and cut < 1000003")
     groups = leaves.groupBy("side", "x", "y").count().collect()
     assert max(g["count"] for g in groups) < 400 / 2
     pairs = leaves.groupBy("cut", "side", "x", "y").applyInArrow(module._compare(-1.0, 0), module._EDGES)
@@ -93,10 +113,12 @@ def test_a_large_leaf_is_compared_in_blocks(spark, monkeypatch):
     assert pairs.count() == pairs.select("a", "b").distinct().count() == sum(n * (n - 1) for n in sizes)
 
 
-def test_a_list_full_of_links_grows(spark):
-    angles = [0.0, *(0.001 * i for i in range(1, 13)), 0.3]
+def test_a_list_full_of_links_grows(spark, tmp_path):
+    angles = [0.0, *(0.001 * i for i in range(1, 29)), 0.3]
     rows = np.array([[np.cos(x), np.sin(x)] for x in angles])
     points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(rows)], "id long, unit binary")
-    edges = spark.createDataFrame([(0, i, float(np.cos(x))) for i, x in enumerate(angles) if i], module._EDGES)
-    seen = [{b for a, b, _ in module._descend(edges, points, 0.9, turn).collect()} for turn in (0, 1)]
-    assert 13 not in seen[0] and 13 in seen[1]
+    found = spark.createDataFrame([(0, i, float(np.cos(x))) for i, x in enumerate(angles) if i], module._EDGES)
+    none = spark.createDataFrame([], module._EDGES + ", turn int")
+    edges = module._merged(none, found, 0, 0.9, str(tmp_path / "edges"))
+    seen = [{b for a, b, _ in module._descend(edges, _shortened(points), 0.9, turn).collect()} for turn in (0, 1)]
+    assert 29 not in seen[0] and 29 in seen[1]
