@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.array_sums import GROUPS
 from adtally.llm.arrow_text import packed, slices
 
 #: Components of a vector, and letter codes: 0 for anything but letters, 1 to 26 for a to z, then shared ones.
@@ -77,7 +78,9 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     schema = "lang string, first int, part binary"
     rows = (docs.where("lang is not null and text is not null").select("text", F.col("lang").cast("string"))
-            .mapInArrow(count, schema).groupBy("lang", "first").applyInArrow(add, schema)
+            .mapInArrow(count, schema).withColumn("some", F.spark_partition_id() % GROUPS)
+            .groupBy("lang", "first", "some").applyInArrow(add, schema)
+            .groupBy("lang", "first").applyInArrow(add, schema)
             .orderBy("lang", "first").toArrow().to_pydict())
     names = sorted(set(rows["lang"]))
     counts = np.frombuffer(b"".join(rows["part"]), np.float64).reshape(len(names), LETTERS ** 3)

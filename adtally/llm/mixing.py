@@ -80,12 +80,14 @@ def _plan(counts: DataFrame, block: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, int], block: int = 16,
-                source: str = "source", key: str = "doc_id", default_weight: int = 1) -> DataFrame:
+                source: str = "source", key: str = "doc_id", default_weight: int = 1,
+                names: tuple[str, str] = ("mix_position", "mix_stretch")) -> DataFrame:
     """Orders all rows so that every prefix follows the target weights.
 
     ``weights`` are whole numbers: a round takes that many blocks of ``block``
     rows from each source. A source that is not named, and rows without a
-    source, which count as one, get ``default_weight``. Adds
+    source, which count as one, get ``default_weight``. Adds two columns, called
+``names``, which ``docs`` must not have:
 
     - ``mix_position``: 0, 1, 2, ... over the whole table,
     - ``mix_stretch``: 0 while all sources last; it grows whenever one runs
@@ -122,5 +124,5 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], block: int = 16,
     position = (F.col("__p_start") + (F.col("__round") - F.col("__p_first")) * F.col("__p_round_rows")
                 + F.col("__p_offset") + F.col("__index") % block)
     return placed.select(*[F.col(f"`{c}`") for c in docs.columns],
-                         position.cast("long").alias("mix_position"),
-                         F.col("__stretch").cast("int").alias("mix_stretch"))
+                         position.cast("long").alias(names[0]),
+                         F.col("__stretch").cast("int").alias(names[1]))

@@ -160,11 +160,14 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
 def keep_grade(docs: DataFrame, model: GradeModel, least: float) -> DataFrame:
     """The rows of ``docs``, unchanged, whose probability of the best grade is at least ``least``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain names, as Spark takes a dot in a column's name for a field of it here.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text = plain.columns[docs.columns.index("text")]
 
     def choose(batches):
         fitted = shared.value
-        for batch in slices(batches, "text"):
-            scores = np.array([fitted.weights[f].sum(dtype=np.float64) for f in features(batch.column("text"))])
+        for batch in slices(batches, text):
+            scores = np.array([fitted.weights[f].sum(dtype=np.float64) for f in features(batch.column(text))])
             yield batch.filter(pa.array(fitted.above(scores)[:, -1] >= least))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return plain.mapInArrow(choose, plain.schema).toDF(*docs.columns)
