@@ -9,14 +9,16 @@ so a crash in between re-processes work rather than losing it.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.storage import read_parquet_if_exists
+from adtally.storage import list_paths, move_path, read_parquet_if_exists
 
 FILE_LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -55,8 +57,37 @@ def mark_days(spark: SparkSession, days: Sequence[str], ledger_out: str,
          .coalesce(1).write.mode("append").parquet(ledger_out))
 
 
-def mark_batch(files: DataFrame, ledger_out: str, job: str, version: int) -> None:
-    """Append ``(path, job, version)`` for each ``path`` of a table; no path passes through the driver."""
+@dataclass(frozen=True)
+class PreparedMarks:
+    """Marks of one round, written to a hidden folder of the ledger, where no reader sees them yet."""
+
+    spark: SparkSession
+    folder: str
+
+
+def prepare_marks(rounds: DataFrame, ledger_out: str, job: str, version: int) -> str:
+    """Writes the marks of all rounds (``path, round``) in one go, hidden; returns their folder.
+
+    Round 1 gets ``version``, each later one the next number. ``mark_batch``
+    shows the marks of one round, found in the subfolder ``round=N``.
+    """
+    folder = f"{ledger_out.rstrip('/')}/_marks-{uuid.uuid4().hex}"
+    (rounds.select("path", F.lit(job).alias("job"), (F.col("round") + F.lit(version - 1).cast("long")).alias("version"),
+                   "round")
+     .repartition("round").write.partitionBy("round").parquet(folder))
+    return folder
+
+
+def mark_batch(files: DataFrame | PreparedMarks, ledger_out: str, job: str, version: int) -> None:
+    """Append ``(path, job, version)`` for each ``path`` of a table; no path passes through the driver.
+
+    Prepared marks hold job and version already. They only move into the
+    ledger, which takes no Spark job.
+    """
+    if isinstance(files, PreparedMarks):
+        for n, part in enumerate(list_paths(files.spark, f"{files.folder}/part-*")):
+            move_path(files.spark, part, f"{ledger_out.rstrip('/')}/part-{version}-{n}-{uuid.uuid4().hex}.parquet")
+        return
     (files.select("path", F.lit(job).alias("job"), F.lit(version).cast("long").alias("version"))
      .write.mode("append").parquet(ledger_out))
 

@@ -4,8 +4,8 @@ Three ways to consume the files the rollup has not processed yet:
 
 * ``deal_rollup_job``: one batch of all pending files, appended as one gzip
   JSON-lines file named from the run time, then the files are marked done.
-* ``rollup_catchup``: the backlog in rounds of a fixed number of files, each
-  round written and marked before the next starts.
+* ``rollup_catchup``: the backlog in rounds of a fixed number of files, summed up
+  together; each round is appended and marked before the next one is.
 * ``deal_totals_upsert``: each batch merged into a running totals table keyed
   by deal and banner, applied at most once even when a run is retried.
 
@@ -26,17 +26,19 @@ from pyspark.sql import types as T
 
 from adtally.jobs.ledgers import (
     FILE_LEDGER_SCHEMA,
+    PreparedMarks,
     lines_of_batch,
     lines_of_files,
     mark_batch,
     mark_files,
     next_version,
+    prepare_marks,
     read_ledger,
 )
 from adtally.operators.bids import ROLLUP_COLUMNS, deal_rollup, sum_rollups
 from adtally.operators.ledger import ROLLUP_JOB, done_paths, new_files, number_rounds, pending_source_files
 from adtally.sinks import RUN_PATH, append_json_batch, run_time_path
-from adtally.storage import count_files, read_parquet_if_exists, run_dir
+from adtally.storage import count_files, move_path, path_exists, read_parquet_if_exists, run_dir
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("thirdPartyDealId", T.StringType()),
@@ -170,11 +172,13 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame | None, ledger_paths: Se
     Candidates are the files of ``manifest`` (``path, size``) or else all that
     the log has lines of; ``bids`` may be None if none of them is pending.
     Pending paths are cut in order into consecutive rounds (1, 2, ...). The
-    backlog is read once: its per-file partial rollups (additive, and far
-    smaller than the lines) are staged as a table partitioned by round. Each
-    round then sums only its own partition, writes ``round=N`` and marks its
-    files done before the next round starts; the run stops when no file is
-    left. Everything goes under a new folder of the run's own (``folder`` of the
+    backlog is read once: one Spark job sums up the lines of every round and
+    stages the sums by round, another one the marks. The rounds are then
+    appended one after the other: ``round=N`` moves into place, then its files
+    are marked done, and only then the next round follows; the run stops when
+    no file is left. A round so costs a few renames, however long the backlog
+    is. Renames must be cheap where ``output_root`` and ``ledger_out`` lie, as
+    they are in HDFS and local file systems. Everything goes under a new folder of the run's own (``folder`` of the
     result), so a rerun after a crash, which starts again at round 1 with the
     files still pending, never overwrites rounds an earlier run committed.
     """
@@ -188,15 +192,16 @@ def rollup_catchup(spark: SparkSession, bids: DataFrame | None, ledger_paths: Se
     run_root = result.folder = f"{output_root.rstrip('/')}/run={result.version}-{uuid.uuid4().hex[:8]}"
     staged = f"{run_root}/_staged"
     per_file = deal_rollup(lines_of_batch(bids, files), by=["src_file"])
-    (per_file.join(files.withColumnRenamed("path", "src_file"), "src_file").repartition("round")
-     .write.partitionBy("round").parquet(staged))
-    staged_schema = T.StructType([T.StructField("src_file", T.StringType()),
-                                  *ROLLUP_SCHEMA.fields])
+    (sum_rollups(per_file.join(files.withColumnRenamed("path", "src_file"), "src_file"), by=["round"])
+     .repartition("round").write.partitionBy("round").parquet(staged))
+    marks = prepare_marks(files, ledger_out, job, result.version)
     for n in range(1, last + 1):
         out = f"{run_root}/round={n}"
-        part = read_parquet_if_exists(spark, f"{staged}/round={n}", staged_schema)
-        sum_rollups(part.drop("src_file")).write.mode("overwrite").parquet(out)
-        mark_batch(files.where(F.col("round") == n), ledger_out, job, result.version + n - 1)
+        if path_exists(spark, f"{staged}/round={n}"):
+            move_path(spark, f"{staged}/round={n}", out)
+        else:  # none of the round's lines counts
+            spark.createDataFrame([], ROLLUP_SCHEMA).write.parquet(out)
+        mark_batch(PreparedMarks(spark, f"{marks}/round={n}"), ledger_out, job, result.version + n - 1)
         result.outputs.append(out)
     return result
 

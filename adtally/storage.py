@@ -55,6 +55,14 @@ def count_files(spark: SparkSession, pattern: str) -> int:
     return len(list_paths(spark, pattern))
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file or folder that this run wrote; ``target`` must be new and in the same file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path(target)) or not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str,
                            schema: T.StructType) -> DataFrame:
     """A Parquet folder read with ``schema``, or an empty frame when it does not exist yet."""

@@ -231,3 +231,27 @@ def test_rounds_follow_the_order_of_paths(spark, tmp_path):
     got = {r.path: r.round for r in number_rounds(files, 20, str(tmp_path / "many")).collect()}
     assert got == {p: i // 20 + 1 for i, p in enumerate(sorted(paths, key=str.encode))}
     assert number_rounds(files.limit(0), 20, str(tmp_path / "none")).count() == 0
+
+
+def test_catchup_runs_no_more_spark_jobs_for_more_rounds(spark, sf_small, tmp_path):
+    """A long backlog has thousands of rounds, so a round must not need Spark jobs of its own."""
+    bids = read_table(spark, sf_small, "bid_log")
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for size in (10, 1):
+        spark.sparkContext.setJobGroup(f"catchup-{size}", "rounds")
+        ledger = str(tmp_path / f"ledger-{size}")
+        result = R.rollup_catchup(spark, bids, [ledger], ledger, str(tmp_path / f"rounds-{size}"), size, RUN)
+        jobs.append(len(tracker.getJobIdsForGroup(f"catchup-{size}")))
+        assert len(result.outputs) == -(-result.files // size) > 2
+        assert R.pending_file_list(bids, read_ledger(spark, [ledger], FILE_LEDGER_SCHEMA)) == []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
+
+
+def test_catchup_rounds_without_usable_lines_are_written_and_marked(spark, sf_tiny, tmp_path):
+    bids = read_table(spark, sf_tiny, "bid_log").withColumn("banner_id", F.lit("0"))
+    ledger = str(tmp_path / "ledger")
+    result = R.rollup_catchup(spark, bids, [ledger], ledger, str(tmp_path / "rounds"), 2, RUN)
+    assert result.outputs and R.read_rounds(spark, result.folder).count() == 0
+    assert all(spark.read.parquet(out).count() == 0 for out in result.outputs)
+    assert R.pending_file_list(bids, read_ledger(spark, [ledger], FILE_LEDGER_SCHEMA)) == []
