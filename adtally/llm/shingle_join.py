@@ -32,8 +32,13 @@ from adtally.storage import run_dir
 FREQUENT = 32
 #: ... for the so many most frequent of them; this bounds what each task is sent. Order affects speed only.
 RANKED = 1 << 20
-#: Bits, as a power of two, of the map of shingles that more than one document has.
-MAP_BITS = 27
+#: Least and most bits, as powers of two, of the map of shingles that more than one document has.
+MAP_BITS = 27, 30
+#: Bytes of text for each bit of that map. A map with more than 80 percent of its bits set no longer
+#: tells documents that share nothing, and all their first shingles are shuffled.
+TEXT_BYTES_PER_BIT = 20
+#: Up to so many documents that may be linked are sent to all tasks, so that the other texts are not shuffled.
+SENT_DOCS = 1 << 20
 #: Documents, and shingles, that a block holds on average at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 256 * 600
 
@@ -69,6 +74,26 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    """Bytes of the steps between sorted 32-bit keys, the lowest bytes of all steps first.
+
+    Steps are small, so the higher bytes are runs of zeros, which the shuffle's compression removes.
+    """
+    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.ravel()
+
+
+def _from_gaps(data: bytes) -> np.ndarray:
+    """The keys that ``_gaps`` encoded."""
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+def _map_bits(docs: DataFrame) -> int:
+    """Size of the map of shared shingles for these texts, as a power of two."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(MAP_BITS[0], (size // TEXT_BYTES_PER_BIT).bit_length()), MAP_BITS[1])
+
+
 def _by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, int, int]]:
     """Cuts sorted 32-bit keys into ``ranges`` (a power of two) equal ranges of values: range, start, stop."""
     edges = np.arange(1, ranges, dtype=np.uint64) << np.uint64(33 - ranges.bit_length())
@@ -83,17 +108,19 @@ class _Order:
     """The global order of shingles, known by the upper halves of their hashes.
 
     ``shared`` has a bit for every few keys, set if several documents have one
-    of them; ``keys`` are the most frequent ones, sorted, with their ``ranks``.
+    of them, 2 ** ``bits`` in all; ``keys`` are the most frequent ones, sorted, with
+    their ``ranks``.
     """
 
     shared: np.ndarray
+    bits: int
     keys: np.ndarray
     ranks: np.ndarray
 
     def place(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A number per shingle that rises in the global order, and whether another document may have it."""
         upper = (shingles >> np.uint64(32)).astype(np.uint32)
-        bit = upper >> np.uint32(32 - MAP_BITS)
+        bit = upper >> np.uint32(32 - self.bits)
         shared = (self.shared[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
         order = shingles >> np.uint64(2)
         order[shared] |= np.uint64(1 << 62)
@@ -107,6 +134,7 @@ class _Order:
 
 def _global_order(docs: DataFrame, words: int, ranges: int, folder: str) -> _Order:
     """Counts the documents of every shingle, range by range of the hash."""
+    map_bits = _map_bits(docs)
 
     def count(batches):
         held: list[np.ndarray] = []
@@ -117,7 +145,7 @@ def _global_order(docs: DataFrame, words: int, ranges: int, folder: str) -> _Ord
             cuts = list(_by_range(keys, ranges))
             return pa.RecordBatch.from_arrays([
                 pa.array([r for r, _, _ in cuts], pa.int32()),
-                packed([keys[a:b] for _, a, b in cuts]),
+                packed([_gaps(keys[a:b]) for _, a, b in cuts]),
                 packed([np.minimum(counts[a:b], 255).astype(np.uint8) if counts[a:b].max() < 256
                         else counts[a:b].astype(np.uint32) for _, a, b in cuts])], ["r", "keys", "counts"])
 
@@ -132,13 +160,13 @@ def _global_order(docs: DataFrame, words: int, ranges: int, folder: str) -> _Ord
     def total(table):
         keys, counts = [], []
         for k, c in zip(table["keys"].to_pylist(), table["counts"].to_pylist()):
-            keys.append(np.frombuffer(k, np.uint32))
+            keys.append(_from_gaps(k))
             counts.append(np.frombuffer(c, np.uint8 if len(c) * 4 == len(k) else np.uint32).astype(np.int64))
         key, at = np.unique(np.concatenate(keys), return_inverse=True)
         n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-        width = (1 << MAP_BITS) // ranges
+        width = (1 << map_bits) // ranges
         bits = np.zeros(width, bool)
-        bits[(key[n > 1] >> np.uint32(32 - MAP_BITS)) % width] = True
+        bits[(key[n > 1] >> np.uint32(32 - map_bits)) % width] = True
         often = n > FREQUENT
         return pa.table({"r": table["r"][:1], "bits": packed([np.packbits(bits, bitorder="little")]),
                          "keys": packed([key[often]]), "counts": packed([n[often]])})
@@ -153,13 +181,13 @@ def _global_order(docs: DataFrame, words: int, ranges: int, folder: str) -> _Ord
      .groupBy("r").applyInArrow(total, "r int, bits binary, keys binary, counts binary")
      .write.parquet(f"{folder}/frequencies"))
     ranked = docs.sparkSession.read.parquet(f"{folder}/frequencies")
-    shared = np.zeros((ranges, (1 << MAP_BITS) // ranges // 8), np.uint8)
+    shared = np.zeros((ranges, (1 << map_bits) // ranges // 8), np.uint8)
     for r, bits in zip(*ranked.select("r", "bits").toArrow().to_pydict().values()):
         shared[r] = np.frombuffer(bits, np.uint8)
     found = ranked.mapInArrow(listed, "key long, n long").orderBy(F.desc("n"), "key").limit(RANKED).toArrow()
     keys = found["key"].to_numpy().astype(np.uint32)
     order = np.argsort(keys)
-    return _Order(shared.ravel(), keys[order], (len(keys) - 1 - order).astype(np.uint64))
+    return _Order(shared.ravel(), map_bits, keys[order], (len(keys) - 1 - order).astype(np.uint64))
 
 
 def _signatures(docs: DataFrame, words: int, percent: int, order) -> DataFrame:
@@ -317,7 +345,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 [batch.column("doc_id"), packed(shingle_sets(batch.column("text"), words))],
                 ["row", "shingles"])
 
-    wanted = shared.select(F.col("row").alias("doc_id")).distinct()
+    shared.select(F.col("row").alias("doc_id")).distinct().write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
+    if wanted.count() <= SENT_DOCS:
+        wanted = F.broadcast(wanted)
     sets = (docs.join(wanted, "doc_id", "left_semi").mapInArrow(resolve, "row long, shingles binary")
             .join(rows.select("row", "copies"), "row"))
     (_meetings(shared).join(sets, "row").groupBy("x", "y")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from adtally.llm import shingle_join
@@ -100,3 +102,20 @@ def test_components_of_a_long_chain_and_a_star(spark, tmp_path):
     found = connected_components(spark.createDataFrame(edges, "x long, y long"), str(tmp_path))
     got = {r.node: r.component for r in found.collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, 7: 7, **{i: 7 for i in range(200, 260)}}
+
+
+def test_the_map_of_shared_shingles_grows_with_the_texts(spark):
+    """A map that fills up lets the first shingles of all documents into the shuffle."""
+    def bits(megabytes):
+        return shingle_join._map_bits(spark.range(megabytes).select(F.repeat(F.lit("x"), 1 << 20).alias("text")))
+
+    assert bits(0) == bits(1000) == 27
+    assert bits(10_000) == 29
+    assert bits(1_000_000) == 30
+
+
+def test_shingle_keys_are_shuffled_as_small_steps():
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 32, 1 << 20).astype(np.uint32))
+    sent = shingle_join._gaps(keys).tobytes()
+    assert (shingle_join._from_gaps(sent) == keys).all()
+    assert len(zlib.compress(sent, 1)) < 0.6 * len(zlib.compress(keys.tobytes(), 1))
