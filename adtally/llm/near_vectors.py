@@ -2,10 +2,14 @@
 
 The graph starts from the leaves of a few random hyperplane cuts. Rounds then
 compare the neighbours of each vector with each other, as neighbours of
-neighbours are likely neighbours, until the lists hardly change. A list keeps
+neighbours are likely neighbours, until hardly any link is new. A list keeps
 its best entries and grows by every further one above the threshold, so a
 crowded neighbourhood is never cut short.
 
+Vectors that are linked, but far from all others, have few neighbours in
+common. So in the first round some vectors serve as hubs: each has many vectors
+from its surroundings on its list, and each vector is on the lists of several.
+
 Some vectors get a made-up partner just above the threshold before the search.
 An audit compares these partners, and other vectors, with the whole table;
 while it misses links, more leaves and rounds are added. Partners count nowhere
@@ -37,7 +41,11 @@ from adtally.storage import run_dir
 LEAF, CUTS = 96, 3
 #: Neighbours through which others are sought, and rounds of that at most.
 NEIGHBOURS, ROUNDS = 16, 12
-#: Rounds end when a smaller share of the neighbours is new.
+#: Neighbours that a vector takes from one comparison, besides all its links.
+BEST = 4
+#: Vectors of a list that are compared at once.
+MET = 1024
+#: Rounds end when a smaller share of the links is new.
 CHANGED = 0.01
 #: Vectors that get a partner, and others that are audited with them.
 PARTNERS, AUDITED = 512, 512
@@ -248,6 +256,40 @@ def _leaves(points: DataFrame, count: int, seed: int) -> DataFrame:
         deal, "cut long, side long, x long, y long, block long, id long, unit binary")
 
 
+def _hubs(points: DataFrame, count: int, seed: int) -> DataFrame:
+    """``a, b``: hubs and the vectors on their lists, which hold the hub itself, too.
+
+    The vectors nearest to the same two of some random directions share a hub,
+    which is one of them. Linked vectors mostly have the same nearest
+    directions, also among many. Other directions give each vector further hubs.
+    """
+    width = max(1, round((count / LEAF) ** 0.5))
+    hubs = int(np.ceil(0.75 * np.log2(max(2, count))))
+    # Directions are seen from the middle, as vectors may all lean to one side.
+    sample = points.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // 1000))) == 0).select("unit").limit(4000).collect()
+    middle = {dim: _short_matrix([r.unit for r in sample if len(r.unit) == dim]).mean(axis=0)
+              for dim in {len(r.unit) for r in sample}}
+
+    def place(batches):
+        for batch in batches:
+            ids, units = batch.column("id").to_numpy(), batch.column("unit").to_pylist()
+            for dim in {len(u) for u in units}:
+                rows = np.array([i for i, u in enumerate(units) if len(u) == dim])
+                vectors = _short_matrix([units[i] for i in rows])
+                vectors -= middle.get(dim, np.float32(0))
+                random = np.random.default_rng((seed, dim))
+                for k in range(hubs):
+                    one, two = ((vectors @ random.standard_normal((vectors.shape[1], width), np.float32)).argmax(axis=1)
+                                for _ in range(2))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), k * 1_000_003 + dim)), pa.array(one * width + two), pa.array(ids[rows])],
+                        ["cut", "side", "b"])
+
+    placed = points.select("id", "unit").mapInArrow(place, "cut long, side long, b long")
+    chosen = placed.groupBy("cut", "side").agg(F.min_by("b", F.xxhash64("b", "cut")).alias("a"))
+    return placed.join(chosen, ["cut", "side"]).select("a", "b")
+
+
 def _limit(turn: int):
     """Length of a list in a turn: one that is full of links doubles each time, to see beyond close copies."""
     return F.greatest(F.lit(NEIGHBOURS), F.least("links", F.lit(NEIGHBOURS << max(turn, 0))))
@@ -264,17 +306,20 @@ def _merged(edges: DataFrame, found: DataFrame, turn: int, least: float, path: s
     return edges.sparkSession.read.parquet(path)
 
 
-def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int) -> DataFrame:
+def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int, hubs: DataFrame | None = None) -> DataFrame:
     """Compares the neighbours of every vector with each other, unless both were there in the turn before.
 
-    Gives the pairs from ``least`` on and those that are nearer than the last of a list's entries.
+    Gives the pairs from ``least`` on and the ``BEST`` of those that are nearer than the last of a list's entries.
+    The lists of ``hubs`` are compared, too.
     """
     new = (F.col("turn") == turn - 1) | (F.col("n") > _limit(turn - 1))
     lists = edges.where(F.col("n") <= _limit(turn)).withColumn("new", new)
-    both = (lists.select("a", "b", "new").union(lists.select("b", "a", "new"))
-            .groupBy("a", "b").agg(F.max("new").alias("new")))
+    both = lists.select("a", "b", "new").union(lists.select("b", "a", "new"))
+    if hubs is not None:
+        both = both.union(hubs.select("a", "b", F.lit(True)))
+    both = both.groupBy("a", "b").agg(F.max("new").alias("new"))
     # Long lists are met in parts, dealt anew in every turn.
-    sizes = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * NEIGHBOURS)).alias("parts"), F.max("new").alias("any"))
+    sizes = both.groupBy("a").agg(F.ceil(F.count("*") / MET).alias("parts"), F.max("new").alias("any"))
     met = (both.join(sizes.where("any"), "a")
            .select("a", F.pmod(F.xxhash64("b", F.lit(turn)), "parts").alias("part"), F.col("b").alias("id"),
                    (F.col("new") | (F.col("parts") > 1)).alias("new")))
@@ -303,7 +348,10 @@ def _descend(edges: DataFrame, points: DataFrame, least: float, turn: int) -> Da
                 cosines = vectors @ vectors.T
                 np.fill_diagonal(cosines, -2)
                 cosines[~(is_new[:, None] | is_new)] = -2
-                a, b = np.nonzero(cosines > np.minimum(last[start:end], least)[:, None])
+                near = cosines > np.minimum(last[start:end], least)[:, None]
+                if len(own) > BEST:
+                    near &= cosines >= np.minimum(np.partition(cosines, -BEST, axis=1)[:, -BEST], least)[:, None]
+                a, b = np.nonzero(near)
                 out.append((own[a], own[b], cosines[a, b]))
             start = end
         if out:
@@ -419,12 +467,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     edges, turn = spark.createDataFrame([], f"{_EDGES}, turn int"), 0
     for attempt in range(ATTEMPTS):
         grown = (_leaves(short, count, attempt).groupBy("cut", "side", "x", "y")
-                 .applyInArrow(_compare(least - MARGIN, NEIGHBOURS), _EDGES))
+                 .applyInArrow(_compare(least - MARGIN, BEST), _EDGES))
         edges = _merged(edges, grown, turn, least - MARGIN, f"{folder}/edges-{turn}")
+        hubs = _hubs(short, count, attempt)
         for turn in range(turn + 1, turn + 1 + ROUNDS):
-            edges = _merged(edges, _descend(edges, short, least - MARGIN, turn), turn, least - MARGIN,
+            edges = _merged(edges, _descend(edges, short, least - MARGIN, turn, hubs), turn, least - MARGIN,
                             f"{folder}/edges-{turn}")
-            new, every = edges.agg(F.count_if(F.col("turn") == turn), F.count("*")).first()
+            hubs = None
+            new, every = (edges.where(F.col("cosine") >= least - MARGIN)
+                          .agg(F.count_if(F.col("turn") == turn), F.count("*")).first())
             if new <= CHANGED * every:
                 break
         turn += 1

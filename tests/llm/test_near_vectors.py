@@ -122,3 +122,17 @@ def test_a_list_full_of_links_grows(spark, tmp_path):
     edges = module._merged(none, found, 0, 0.9, str(tmp_path / "edges"))
     seen = [{b for a, b, _ in module._descend(edges, _shortened(points), 0.9, turn).collect()} for turn in (0, 1)]
     assert 29 not in seen[0] and 29 in seen[1]
+
+
+def test_hubs_bring_isolated_pairs_together_in_few_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda *_: str(tmp_path))
+    rng = np.random.default_rng(13)
+    rows = rng.standard_normal((8000, 64)) + 0.5  # all lean to one side
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = rows[:1000] + rng.standard_normal((1000, 64)) * 0.055
+    rows = np.concatenate([rows, pairs / np.linalg.norm(pairs, axis=1, keepdims=True)])
+    true = [i for i in range(1000) if rows[i] @ rows[8000 + i] >= 0.9]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in near_vectors(df.repartition(8)).collect()}
+    assert len(true) > 500 and np.mean([got[8000 + i] == i for i in true]) >= 0.99
+    assert len(list(tmp_path.glob("edges-*"))) <= 3
